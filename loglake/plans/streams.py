@@ -193,3 +193,21 @@ def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def batch_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: batch hits, hits in written stream windows, and the gap.
+
+    Both counts are tagged and unioned, then summed per address in one
+    aggregation, so a NULL address is matched like any other value.
+    """
+    from loglake.operators.records import parse
+
+    batch = parse(LakeTables(spark, tables_dir).topic()).select("ip", F.lit(1).alias("_b"), F.lit(0).alias("_s"))
+    streamed = stream_counts_by_ip(spark, tables_dir).select("ip", F.lit(0).alias("_b"), F.col("count").alias("_s"))
+    sums = batch.unionByName(streamed).groupBy("ip").agg(
+        F.sum("_b").cast("long").alias("batch_count"), F.sum("_s").cast("long").alias("stream_count")
+    )
+    return sums.where(F.col("batch_count") > 0).select(
+        "ip", "batch_count", "stream_count", (F.col("batch_count") - F.col("stream_count")).alias("not_streamed")
+    )
