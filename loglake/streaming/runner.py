@@ -10,6 +10,7 @@ query that is still running.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,23 +24,41 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time:
     return writer
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait until every query ends; raise the first failure of any of them."""
+def _stop_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        if q.isActive:
+            q.stop()
+
+
+def await_all(
+    spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None, poll_s: float = 5.0
+) -> None:
+    """Wait until every query ends; raise the first failure of any of them.
+
+    On a failure the other queries are stopped, so a job never keeps running
+    with one of its outputs silently stalled.  Terminations are reset before
+    the queries are checked, so one that ends in between is seen next round.
+    """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     pending = {q.id for q in queries}
-    while pending:
-        spark.streams.awaitAnyTermination(timeout_s)
+    while True:
         for q in queries:
             if q.id in pending and not q.isActive:
                 err = q.exception()
                 if err is not None:
-                    for other in queries:
-                        if other.isActive:
-                            other.stop()
+                    _stop_all(queries)
                     raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
                 pending.discard(q.id)
-        spark.streams.resetTerminated()
-        if timeout_s is not None and pending and all(q.isActive for q in queries if q.id in pending):
+        if not pending:
+            return
+        if deadline is not None and time.monotonic() > deadline:
             raise TimeoutError(f"{len(pending)} streaming queries still running after {timeout_s}s")
+        try:
+            spark.streams.awaitAnyTermination(poll_s)
+        except Exception as err:
+            _stop_all(queries)
+            raise RuntimeError(f"a streaming query failed: {err}") from err
+        spark.streams.resetTerminated()
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:
