@@ -24,7 +24,10 @@ class TopicSource:
     ``fmt`` is ``kafka`` for a broker, or ``parquet`` for a directory of
     messages stored in the Kafka source's column layout (exports, replays and
     tests); ``file_pattern`` then selects the directory's message files by
-    name.  There is no fallback from one to the other.
+    name.  There is no fallback from one to the other.  ``min_partitions``
+    spreads each micro-batch over at least that many tasks (Kafka's
+    ``minPartitions``; a round-robin repartition for files), for topics with
+    fewer partitions or files than there are cores.
     """
 
     fmt: str = "kafka"
@@ -35,6 +38,7 @@ class TopicSource:
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
     max_files_per_trigger: int | None = None
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
     def __post_init__(self):

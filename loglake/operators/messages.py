@@ -105,9 +105,14 @@ def retried_message_groups(messages: DataFrame) -> DataFrame:
 
 
 def _lags(messages: DataFrame) -> DataFrame:
-    timed = _parsed(messages, "timestamp").where(F.col(ET).isNotNull())
+    """Arrival day and delay in seconds; NULL delay when the time is NULL.
+
+    Aggregations count ``lag`` (not rows) and drop days without a delay
+    afterwards, so the event-time pattern runs once per message.
+    """
+    parsed = _parsed(messages, "timestamp")
     lag = (F.unix_micros("timestamp") - F.unix_micros(ET)) / F.lit(float(MICROS))
-    return timed.select(_arrival_day().alias("day"), lag.alias("lag"))
+    return parsed.select(_arrival_day().alias("day"), lag.alias("lag"))
 
 
 def arrival_lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -117,8 +122,8 @@ def arrival_lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFr
     is at most n / ``accuracy``.
     """
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
-    out = _lags(messages).groupBy("day").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
-    return out.select(
+    out = _lags(messages).groupBy("day").agg(F.count("lag").alias("messages"), q.alias("_q"))
+    return out.where(F.col("messages") > 0).select(
         "day", "messages", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )
 
@@ -127,10 +132,10 @@ def late_arrival_share(messages: DataFrame, late_after_seconds: int = 600) -> Da
     """Per arrival day: timed messages, late ones and their share."""
     lags = _lags(messages)
     out = lags.groupBy("day").agg(
-        F.count(F.lit(1)).alias("timed"),
+        F.count("lag").alias("timed"),
         F.sum((F.col("lag") > F.lit(float(late_after_seconds))).cast("long")).alias("late"),
     )
-    return out.withColumn("late_share", F.col("late") / F.col("timed"))
+    return out.where(F.col("timed") > 0).withColumn("late_share", F.col("late") / F.col("timed"))
 
 
 def partition_throughput(messages: DataFrame) -> DataFrame:
@@ -143,8 +148,11 @@ def partition_throughput(messages: DataFrame) -> DataFrame:
 
 
 def timed_records(messages: DataFrame) -> DataFrame:
-    """Parsed messages with a non-NULL event time."""
-    return _parsed(messages).where(F.col(ET).isNotNull())
+    """Parsed messages with their event time (NULL when unparseable).
+
+    Callers group first and drop the NULL-time group afterwards.
+    """
+    return _parsed(messages)
 
 
 def hourly_profile(messages: DataFrame) -> DataFrame:
@@ -153,6 +161,7 @@ def hourly_profile(messages: DataFrame) -> DataFrame:
     per_day = timed.groupBy(F.hour(ET).alias("hour"), event_day(F.col(ET)).alias("day")).agg(
         F.count(F.lit(1)).alias("_n")
     )
+    per_day = per_day.where(F.col("hour").isNotNull())
     return per_day.groupBy("hour").agg(
         F.sum("_n").cast("long").alias("messages"), F.count(F.lit(1)).alias("days")
     ).select(F.col("hour").cast("int"), "messages", "days")
@@ -164,6 +173,7 @@ def peak_minute_per_day(messages: DataFrame) -> DataFrame:
     per_minute = timed.groupBy(
         event_day(F.col(ET)).alias("day"), F.date_trunc("minute", ET).alias("minute_start")
     ).agg(F.count(F.lit(1)).alias("messages"))
+    per_minute = per_minute.where(F.col("minute_start").isNotNull())
     # The smallest (-messages, minute) is the busiest minute, earliest on ties.
     best = F.min(F.struct((-F.col("messages")).alias("neg"), F.col("minute_start").alias("m")))
     out = per_minute.groupBy("day").agg(best.alias("_best"), F.sum("messages").cast("long").alias("day_messages"))
@@ -187,6 +197,7 @@ def traffic_spikes(messages: DataFrame, size_seconds: int = 600, min_count: int
     counts = timed.groupBy(start.alias("window_start"), end.alias("window_end")).agg(
         F.count(F.lit(1)).alias("count")
     )
+    counts = counts.where(F.col("window_start").isNotNull())
     day_total = F.sum("count").over(Window.partitionBy(event_day(F.col("window_start"))))
     with_mean = counts.withColumn("day_mean", day_total / F.lit(float(windows_per_day)))
     spikes = with_mean.where(
@@ -202,14 +213,13 @@ def top_agents(messages: DataFrame, n: int = 10) -> DataFrame:
     to disk when needed) followed by a bounded top-``n`` per task, so memory
     per task stays bounded and the stated error bound holds with zero error.
     """
-    parsed = _parsed(messages).where(F.col("agent").isNotNull())
-    counts = parsed.groupBy("agent").agg(F.count(F.lit(1)).alias("approx_count"))
+    counts = _parsed(messages).groupBy("agent").agg(F.count(F.lit(1)).alias("approx_count"))
+    counts = counts.where(F.col("agent").isNotNull())
     return top_n(counts, n, "agent", count_col="approx_count").select("agent", "approx_count")
 
 
 def first_last_seen(messages: DataFrame) -> DataFrame:
     """``ip, first_seen, last_seen, hits`` of topic messages by event time."""
-    timed = timed_records(messages).where(F.col("ip").isNotNull())
-    return timed.groupBy("ip").agg(
-        F.min(ET).alias("first_seen"), F.max(ET).alias("last_seen"), F.count(F.lit(1)).alias("hits")
-    )
+    from loglake.operators.traffic import _first_last
+
+    return _first_last(timed_records(messages))

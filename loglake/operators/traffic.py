@@ -27,9 +27,19 @@ def _dated(records: DataFrame) -> DataFrame:
     return records.withColumn("day", event_day(event_time(F.col("timestamp"))))
 
 
-def _distinct_per_group(df: DataFrame, group: list[str], value: str, rows: str, distinct: str) -> DataFrame:
-    """Rows per group and distinct non-NULL ``value`` count per group."""
+def _distinct_per_group(
+    df: DataFrame, group: list[str], value: str, rows: str, distinct: str, drop_null_group: bool = False
+) -> DataFrame:
+    """Rows per group and distinct non-NULL ``value`` count per group.
+
+    With ``drop_null_group`` a NULL group key is removed after the first
+    aggregation rather than row by row before it: a filter on a derived key
+    would be pushed below its projection and evaluate the key twice.
+    """
     pairs = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    if drop_null_group:
+        for g in group:
+            pairs = pairs.where(F.col(g).isNotNull())
     return pairs.groupBy(*group).agg(
         F.sum("_n").cast("long").alias(rows), F.count(F.col(value)).cast("long").alias(distinct)
     )
@@ -56,15 +66,13 @@ def top_ips(records: DataFrame, n: int = 20) -> DataFrame:
 
 def top_agents_per_day(records: DataFrame, n: int = 5) -> DataFrame:
     """``day, rank, agent, count``: the ``n`` busiest agents of each day."""
-    dated = _dated(records).where(F.col("day").isNotNull() & F.col("agent").isNotNull())
-    counts = count_by(dated, "day", "agent")
+    counts = count_by(_dated(records), "day", "agent").where(F.col("day").isNotNull() & F.col("agent").isNotNull())
     return top_n_per_group(counts, "day", n, "agent").select("day", "rank", "agent", "count")
 
 
 def distinct_ips_per_day(records: DataFrame) -> DataFrame:
     """``day, rows, distinct_ips`` exactly, for each non-NULL day."""
-    dated = _dated(records).where(F.col("day").isNotNull())
-    return _distinct_per_group(dated, ["day"], "ip", "rows", "distinct_ips")
+    return _distinct_per_group(_dated(records), ["day"], "ip", "rows", "distinct_ips", drop_null_group=True)
 
 
 def approx_distinct_ips_per_day(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -73,11 +81,11 @@ def approx_distinct_ips_per_day(records: DataFrame, rsd: float = 0.01) -> DataFr
     Memory per group is fixed by ``rsd`` (relative standard deviation), not
     by the number of addresses.
     """
-    dated = _dated(records).where(F.col("day").isNotNull())
-    return dated.groupBy("day").agg(
+    out = _dated(records).groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_ips_estimate"),
     )
+    return out.where(F.col("day").isNotNull())
 
 
 def _ip_days(records: DataFrame) -> DataFrame:
@@ -86,8 +94,8 @@ def _ip_days(records: DataFrame) -> DataFrame:
     The window is per address over its distinct days, so its size is bounded
     by the number of days, however many hits an address makes.
     """
-    dated = _dated(records).where(F.col("ip").isNotNull() & F.col("day").isNotNull())
-    pairs = dated.groupBy("ip", "day").agg(F.count(F.lit(1)).alias("_hits"))
+    pairs = _dated(records).groupBy("ip", "day").agg(F.count(F.lit(1)).alias("_hits"))
+    pairs = pairs.where(F.col("ip").isNotNull() & F.col("day").isNotNull())
     return pairs.withColumn("first_day", F.min("day").over(Window.partitionBy("ip")))
 
 
@@ -118,12 +126,11 @@ def agent_product_counts(records: DataFrame) -> DataFrame:
 
 def bot_share_by_day(records: DataFrame) -> DataFrame:
     """``day, hits, bot_hits, bot_share`` for self-declared automated clients."""
-    dated = _dated(records).where(F.col("day").isNotNull())
-    out = dated.groupBy("day").agg(
+    out = _dated(records).groupBy("day").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(is_bot(F.col("agent")).cast("long")).alias("bot_hits"),
     )
-    return out.withColumn("bot_share", F.col("bot_hits") / F.col("hits"))
+    return out.where(F.col("day").isNotNull()).withColumn("bot_share", F.col("bot_hits") / F.col("hits"))
 
 
 def subnet_counts(records: DataFrame) -> DataFrame:
@@ -149,10 +156,19 @@ def ip_validity_report(records: DataFrame) -> DataFrame:
 
 def first_last_seen_per_ip(records: DataFrame) -> DataFrame:
     """``ip, first_seen, last_seen, hits`` by event time."""
-    timed = _timed(records).where(F.col("ip").isNotNull() & F.col(ET).isNotNull())
-    return timed.groupBy("ip").agg(
-        F.min(ET).alias("first_seen"), F.max(ET).alias("last_seen"), F.count(F.lit(1)).alias("hits")
+    return _first_last(_timed(records))
+
+
+def _first_last(timed: DataFrame) -> DataFrame:
+    """Per non-NULL ip: first and last event time and hits with a time.
+
+    NULL times are skipped by ``min``, ``max`` and ``count(event_time)``,
+    and addresses without any timed hit are dropped after the aggregation.
+    """
+    out = timed.groupBy("ip").agg(
+        F.min(ET).alias("first_seen"), F.max(ET).alias("last_seen"), F.count(ET).alias("hits")
     )
+    return out.where(F.col("ip").isNotNull() & (F.col("hits") > 0))
 
 
 def ip_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
@@ -167,10 +183,11 @@ def ip_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     slice of the covered time span, independent of the hit volume.
     """
     gap = gap_seconds * 1_000_000
-    timed = _timed(records).where(F.col("ip").isNotNull() & F.col(ET).isNotNull())
+    timed = _timed(records).where(F.col("ip").isNotNull())
     slices = timed.groupBy("ip", F.floor(F.unix_micros(ET) / F.lit(gap)).alias("slice")).agg(
         F.min(ET).alias("first"), F.max(ET).alias("last"), F.count(F.lit(1)).alias("hits")
     )
+    slices = slices.where(F.col("slice").isNotNull())
     w = Window.partitionBy("ip").orderBy("slice")
     gap_before = F.unix_micros("first") - F.unix_micros(F.lag("last").over(w))
     starts = slices.withColumn("_new", F.coalesce(gap_before > F.lit(gap), F.lit(True)).cast("int"))

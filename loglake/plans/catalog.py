@@ -31,10 +31,28 @@ class LakeTables:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
+    def _min_partitions(self, name: str) -> int | None:
+        """Cores to spread a table over when its file gives fewer scan tasks.
+
+        A table stored as one file with few row groups is read by few tasks;
+        parsing its lines would then run on those tasks alone.  A table read
+        by as many tasks as there are cores is left as it is (no shuffle).
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = self.spark.read.parquet(self.path(name)).rdd.getNumPartitions()
+        return cores if tasks < cores else None
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """The table, spread over all cores when its scan has fewer tasks."""
+        df = self.read(name)
+        n = self._min_partitions(name)
+        return df.repartition(n) if n else df
+
     def topic_source(self, topic: str = DEFAULT_TOPIC, **kwargs) -> TopicSource:
+        kwargs.setdefault("min_partitions", self._min_partitions("topic_records"))
         return TopicSource(
             fmt="parquet", topic=topic, path=self.folder, file_pattern="topic_records.parquet", **kwargs
         )
@@ -53,7 +71,7 @@ class LakeTables:
 
     def landing(self) -> DataFrame:
         """The landing table: rows of committed files only."""
-        return committed_landing_rows(self.read("landing_rows"), self.read("landing_files"))
+        return committed_landing_rows(self.read_spread("landing_rows"), self.read("landing_files"))
 
     def landing_with_files(self) -> DataFrame:
-        return landing_rows_with_files(self.read("landing_rows"), self.read("landing_files"))
+        return landing_rows_with_files(self.read_spread("landing_rows"), self.read("landing_files"))

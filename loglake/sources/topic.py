@@ -28,6 +28,8 @@ def _kafka_options(source: TopicSource, streaming: bool) -> dict:
         opts["endingOffsets"] = "latest"
     if streaming and source.max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(source.max_offsets_per_trigger)
+    if source.min_partitions:
+        opts["minPartitions"] = str(source.min_partitions)
     opts.update(source.options)
     return opts
 
@@ -50,7 +52,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     for key, value in source.options.items():
         reader = reader.option(key, value)
-    return reader.parquet(source.path).where(F.col("topic") == F.lit(source.topic)).select(*TOPIC_COLUMNS)
+    df = reader.parquet(source.path).where(F.col("topic") == F.lit(source.topic)).select(*TOPIC_COLUMNS)
+    return df.repartition(source.min_partitions) if source.min_partitions else df
 
 
 def read_topic(spark: SparkSession, source: TopicSource, all_topics: bool = False) -> DataFrame:
@@ -70,4 +73,5 @@ def read_topic(spark: SparkSession, source: TopicSource, all_topics: bool = Fals
     df = reader.parquet(source.path)
     if not all_topics:
         df = df.where(F.col("topic") == F.lit(source.topic))
-    return df.select(*TOPIC_COLUMNS)
+    df = df.select(*TOPIC_COLUMNS)
+    return df.repartition(source.min_partitions) if source.min_partitions else df

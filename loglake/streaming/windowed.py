@@ -22,12 +22,15 @@ ET = "event_time"
 
 
 def timed_stream(parsed: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """Parsed records with their event time (NULL times dropped) and ``day``."""
-    timed = parsed.withColumn(ET, event_time(F.col("timestamp"))).where(F.col(ET).isNotNull())
-    timed = timed.withColumn("day", event_day(F.col(ET)))
+    """Parsed records with their event time (NULL times dropped) and ``day``.
+
+    The NULL filter comes after the watermark, which keeps Catalyst from
+    pushing it below the projection and parsing each time twice.
+    """
+    timed = parsed.withColumn(ET, event_time(F.col("timestamp")))
     if lateness and parsed.isStreaming:
         timed = timed.withWatermark(ET, lateness)
-    return timed
+    return timed.where(F.col(ET).isNotNull()).withColumn("day", event_day(F.col(ET)))
 
 
 def windowed_count(
