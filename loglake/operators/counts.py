@@ -63,3 +63,20 @@ def top_n_per_group(
     """
     w = Window.partitionBy(group).orderBy(F.col(count_col).desc(), F.col(order_key).asc())
     return counts.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
+
+
+def group_without_nulls(df: DataFrame, keys: list, required: list[str], *aggs: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggs)`` keeping only groups where ``required`` keys are not NULL.
+
+    The NULL groups are removed after the aggregation with ``count(key) > 0``
+    rather than with ``key IS NOT NULL``: Catalyst pushes a predicate on a
+    grouping key below the aggregate and then below the projection that
+    derives the key, so a derived key (an event day parsed from text) would be
+    computed twice for every input row.  A predicate on an aggregate result is
+    not pushed.
+    """
+    present = [F.count(F.col(k)).alias(f"_present_{k}") for k in required]
+    out = df.groupBy(*keys).agg(*aggs, *present)
+    for k in required:
+        out = out.where(F.col(f"_present_{k}") > 0)
+    return out.drop(*[f"_present_{k}" for k in required])

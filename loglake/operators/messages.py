@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.lines import comma_count, decode_payload, is_valid_utf8, line_field, split_line
 from loglake.functions.times import event_day, event_time, window_bounds
-from loglake.operators.counts import top_n
+from loglake.operators.counts import group_without_nulls, top_n
 
 ET = "event_time"
 MICROS = 1_000_000
@@ -158,10 +158,8 @@ def timed_records(messages: DataFrame) -> DataFrame:
 def hourly_profile(messages: DataFrame) -> DataFrame:
     """``hour, messages, days``: traffic per hour of day over all days."""
     timed = timed_records(messages)
-    per_day = timed.groupBy(F.hour(ET).alias("hour"), event_day(F.col(ET)).alias("day")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_day = per_day.where(F.col("hour").isNotNull())
+    keyed = timed.select(F.hour(ET).alias("hour"), event_day(F.col(ET)).alias("day"))
+    per_day = group_without_nulls(keyed, ["hour", "day"], ["hour"], F.count(F.lit(1)).alias("_n"))
     return per_day.groupBy("hour").agg(
         F.sum("_n").cast("long").alias("messages"), F.count(F.lit(1)).alias("days")
     ).select(F.col("hour").cast("int"), "messages", "days")
@@ -170,10 +168,8 @@ def hourly_profile(messages: DataFrame) -> DataFrame:
 def peak_minute_per_day(messages: DataFrame) -> DataFrame:
     """Busiest minute of each day (ties to the earliest) and the day total."""
     timed = timed_records(messages)
-    per_minute = timed.groupBy(
-        event_day(F.col(ET)).alias("day"), F.date_trunc("minute", ET).alias("minute_start")
-    ).agg(F.count(F.lit(1)).alias("messages"))
-    per_minute = per_minute.where(F.col("minute_start").isNotNull())
+    keyed = timed.select(event_day(F.col(ET)).alias("day"), F.date_trunc("minute", ET).alias("minute_start"))
+    per_minute = group_without_nulls(keyed, ["day", "minute_start"], ["minute_start"], F.count(F.lit(1)).alias("messages"))
     # The smallest (-messages, minute) is the busiest minute, earliest on ties.
     best = F.min(F.struct((-F.col("messages")).alias("neg"), F.col("minute_start").alias("m")))
     out = per_minute.groupBy("day").agg(best.alias("_best"), F.sum("messages").cast("long").alias("day_messages"))
@@ -194,10 +190,8 @@ def traffic_spikes(messages: DataFrame, size_seconds: int = 600, min_count: int
     windows_per_day = 86_400 // size_seconds
     timed = timed_records(messages)
     start, end = window_bounds(F.col(ET), size_seconds)
-    counts = timed.groupBy(start.alias("window_start"), end.alias("window_end")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    counts = counts.where(F.col("window_start").isNotNull())
+    keyed = timed.select(start.alias("window_start"), end.alias("window_end"))
+    counts = group_without_nulls(keyed, ["window_start", "window_end"], ["window_start"], F.count(F.lit(1)).alias("count"))
     day_total = F.sum("count").over(Window.partitionBy(event_day(F.col("window_start"))))
     with_mean = counts.withColumn("day_mean", day_total / F.lit(float(windows_per_day)))
     spikes = with_mean.where(
@@ -213,8 +207,7 @@ def top_agents(messages: DataFrame, n: int = 10) -> DataFrame:
     to disk when needed) followed by a bounded top-``n`` per task, so memory
     per task stays bounded and the stated error bound holds with zero error.
     """
-    counts = _parsed(messages).groupBy("agent").agg(F.count(F.lit(1)).alias("approx_count"))
-    counts = counts.where(F.col("agent").isNotNull())
+    counts = group_without_nulls(_parsed(messages), ["agent"], ["agent"], F.count(F.lit(1)).alias("approx_count"))
     return top_n(counts, n, "agent", count_col="approx_count").select("agent", "approx_count")
 
 

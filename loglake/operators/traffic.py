@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglake.functions.addresses import ip_kind, ipv4_subnet, is_ipv4
 from loglake.functions.agents import agent_product, is_bot
 from loglake.functions.times import event_day, event_time
-from loglake.operators.counts import count_by, top_n, top_n_per_group
+from loglake.operators.counts import count_by, group_without_nulls, top_n, top_n_per_group
 
 ET = "event_time"
 
@@ -33,13 +33,10 @@ def _distinct_per_group(
     """Rows per group and distinct non-NULL ``value`` count per group.
 
     With ``drop_null_group`` a NULL group key is removed after the first
-    aggregation rather than row by row before it: a filter on a derived key
-    would be pushed below its projection and evaluate the key twice.
+    aggregation (see :func:`group_without_nulls`).
     """
-    pairs = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    if drop_null_group:
-        for g in group:
-            pairs = pairs.where(F.col(g).isNotNull())
+    required = list(group) if drop_null_group else []
+    pairs = group_without_nulls(df, [*group, value], required, F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy(*group).agg(
         F.sum("_n").cast("long").alias(rows), F.count(F.col(value)).cast("long").alias(distinct)
     )
@@ -66,7 +63,7 @@ def top_ips(records: DataFrame, n: int = 20) -> DataFrame:
 
 def top_agents_per_day(records: DataFrame, n: int = 5) -> DataFrame:
     """``day, rank, agent, count``: the ``n`` busiest agents of each day."""
-    counts = count_by(_dated(records), "day", "agent").where(F.col("day").isNotNull() & F.col("agent").isNotNull())
+    counts = group_without_nulls(_dated(records), ["day", "agent"], ["day", "agent"], F.count(F.lit(1)).alias("count"))
     return top_n_per_group(counts, "day", n, "agent").select("day", "rank", "agent", "count")
 
 
@@ -81,11 +78,13 @@ def approx_distinct_ips_per_day(records: DataFrame, rsd: float = 0.01) -> DataFr
     Memory per group is fixed by ``rsd`` (relative standard deviation), not
     by the number of addresses.
     """
-    out = _dated(records).groupBy("day").agg(
+    return group_without_nulls(
+        _dated(records),
+        ["day"],
+        ["day"],
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_ips_estimate"),
     )
-    return out.where(F.col("day").isNotNull())
 
 
 def _ip_days(records: DataFrame) -> DataFrame:
@@ -94,8 +93,7 @@ def _ip_days(records: DataFrame) -> DataFrame:
     The window is per address over its distinct days, so its size is bounded
     by the number of days, however many hits an address makes.
     """
-    pairs = _dated(records).groupBy("ip", "day").agg(F.count(F.lit(1)).alias("_hits"))
-    pairs = pairs.where(F.col("ip").isNotNull() & F.col("day").isNotNull())
+    pairs = group_without_nulls(_dated(records), ["ip", "day"], ["ip", "day"], F.count(F.lit(1)).alias("_hits"))
     return pairs.withColumn("first_day", F.min("day").over(Window.partitionBy("ip")))
 
 
@@ -126,11 +124,14 @@ def agent_product_counts(records: DataFrame) -> DataFrame:
 
 def bot_share_by_day(records: DataFrame) -> DataFrame:
     """``day, hits, bot_hits, bot_share`` for self-declared automated clients."""
-    out = _dated(records).groupBy("day").agg(
+    out = group_without_nulls(
+        _dated(records),
+        ["day"],
+        ["day"],
         F.count(F.lit(1)).alias("hits"),
         F.sum(is_bot(F.col("agent")).cast("long")).alias("bot_hits"),
     )
-    return out.where(F.col("day").isNotNull()).withColumn("bot_share", F.col("bot_hits") / F.col("hits"))
+    return out.withColumn("bot_share", F.col("bot_hits") / F.col("hits"))
 
 
 def subnet_counts(records: DataFrame) -> DataFrame:
@@ -165,10 +166,10 @@ def _first_last(timed: DataFrame) -> DataFrame:
     NULL times are skipped by ``min``, ``max`` and ``count(event_time)``,
     and addresses without any timed hit are dropped after the aggregation.
     """
-    out = timed.groupBy("ip").agg(
-        F.min(ET).alias("first_seen"), F.max(ET).alias("last_seen"), F.count(ET).alias("hits")
+    out = group_without_nulls(
+        timed, ["ip"], ["ip"], F.min(ET).alias("first_seen"), F.max(ET).alias("last_seen"), F.count(ET).alias("hits")
     )
-    return out.where(F.col("ip").isNotNull() & (F.col("hits") > 0))
+    return out.where(F.col("hits") > 0)
 
 
 def ip_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
@@ -184,10 +185,15 @@ def ip_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """
     gap = gap_seconds * 1_000_000
     timed = _timed(records).where(F.col("ip").isNotNull())
-    slices = timed.groupBy("ip", F.floor(F.unix_micros(ET) / F.lit(gap)).alias("slice")).agg(
-        F.min(ET).alias("first"), F.max(ET).alias("last"), F.count(F.lit(1)).alias("hits")
+    timed = timed.withColumn("slice", F.floor(F.unix_micros(ET) / F.lit(gap)))
+    slices = group_without_nulls(
+        timed,
+        ["ip", "slice"],
+        ["slice"],
+        F.min(ET).alias("first"),
+        F.max(ET).alias("last"),
+        F.count(F.lit(1)).alias("hits"),
     )
-    slices = slices.where(F.col("slice").isNotNull())
     w = Window.partitionBy("ip").orderBy("slice")
     gap_before = F.unix_micros("first") - F.unix_micros(F.lag("last").over(w))
     starts = slices.withColumn("_new", F.coalesce(gap_before > F.lit(gap), F.lit(True)).cast("int"))
