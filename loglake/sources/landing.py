@@ -66,3 +66,23 @@ def landing_rows_with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Committed rows keeping their ``file_name``, for file-level bookkeeping."""
     committed = files.where(F.col("committed")).select("file_name")
     return rows.join(committed, on="file_name", how="left_semi")
+
+
+def landing_catalog(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows (with ``file_name``) and the file list of a landing directory.
+
+    Both come from one manifest-aware scan using Spark's hidden ``_metadata``
+    columns: only committed files are listed, with their modification time
+    and size.  The sink batch of a file is not recorded in the data, so
+    ``batch_id`` is 0.
+    """
+    scan = spark.read.schema(RECORD_SCHEMA).json(path)
+    rows = scan.select(*RECORD_COLUMNS, F.col("_metadata.file_name").alias("file_name"))
+    files = scan.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(0).cast("long").alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.lit(True).alias("committed"),
+    ).dropDuplicates(["file_name"])
+    return rows, files
