@@ -79,14 +79,16 @@ def append_new_files(
     """Append the rows of not-yet-appended files to the log table, once.
 
     Returns the run summary and the appended rows (read from the run's
-    materialised input, not from the table).
+    materialised input, not from the table).  With Delta the append carries
+    the run's batch id as its transaction version, so a rerun after a failure
+    between the append and the log record does not append twice.
     """
     taken, batch_id, n_files, _ = _take_new_files(files, log, query_name)
     chosen = rows.join(taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
     chosen = chosen.checkpoint(eager=True)
     n_rows = chosen.count()
     if n_files:
-        append_to_table(chosen, table_path, fmt)
+        append_to_table(chosen, table_path, fmt, txn=(f"loglake-{query_name}", batch_id))
         log.record(taken, query_name, batch_id)
     return RunSummary(batch_id, n_files, n_rows), chosen
 

@@ -214,3 +214,34 @@ def tumbling_windows(records: DataFrame, size: str = "10 minutes") -> DataFrame:
     return timed.select(
         "timestamp", "ip", "agent", win.start.alias("window_start"), win.end.alias("window_end")
     )
+
+
+def hot_address_share(records: DataFrame) -> DataFrame:
+    """Per day: hits, and the busiest address's and IPv4 /24's share of them.
+
+    ``day, hits, top_ip, top_ip_hits, top_ip_share, top_subnet,
+    top_subnet_hits, top_subnet_share``.  Ties go to the smaller text; NULL
+    addresses count in ``hits`` but are never the busiest; only valid IPv4
+    addresses form subnets.  This is the skew a shuffle on the address sees.
+    """
+    per_ip = group_without_nulls(_dated(records), ["day", "ip"], ["day"], F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.when(F.col("ip").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("ip").alias("k"))))
+    days = per_ip.groupBy("day").agg(F.sum("n").cast("long").alias("hits"), busiest.alias("_ip"))
+    subnets = (
+        per_ip.where(is_ipv4(F.col("ip")))
+        .groupBy("day", ipv4_subnet(F.col("ip")).alias("subnet"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("day")
+        .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("subnet").alias("k"))).alias("_net"))
+    )
+    out = days.join(subnets, on="day", how="left")
+    return out.select(
+        "day",
+        "hits",
+        F.col("_ip.k").alias("top_ip"),
+        (-F.col("_ip.neg")).cast("long").alias("top_ip_hits"),
+        ((-F.col("_ip.neg")) / F.col("hits")).alias("top_ip_share"),
+        F.col("_net.k").alias("top_subnet"),
+        (-F.col("_net.neg")).cast("long").alias("top_subnet_hits"),
+        ((-F.col("_net.neg")) / F.col("hits")).alias("top_subnet_share"),
+    )

@@ -91,6 +91,11 @@ def tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.tumbling_windows(_landing(spark, tables_dir))
 
 
+def hot_address_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the busiest address's and /24 network's share of the hits."""
+    return T.hot_address_share(_landing(spark, tables_dir))
+
+
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = LakeTables(spark, tables_dir)
     return file_stats(tables.read("landing_files"), tables.read("landing_rows"))

@@ -122,3 +122,15 @@ APPROX_DISTINCT_IPS_PER_DAY_ROWS_SQL = (
     f"SELECT day, count(*) AS rows, CAST(count(DISTINCT ip) AS DOUBLE) AS distinct_ips_estimate "
     f"FROM {_DATED} WHERE day IS NOT NULL GROUP BY day"
 )
+
+HOT_ADDRESS_SHARE_SQL = (
+    f"WITH p AS (SELECT day, ip, count(*) AS n FROM {_DATED} WHERE day IS NOT NULL GROUP BY day, ip), "
+    f"d AS (SELECT day, sum(n) AS hits FROM p GROUP BY day), "
+    f"i AS (SELECT day, ip, n, row_number() OVER (PARTITION BY day ORDER BY n DESC, ip) AS r FROM p WHERE ip IS NOT NULL), "
+    f"s AS (SELECT day, array_to_string(string_split(ip, '.')[1:3], '.') AS subnet, sum(n) AS n FROM p "
+    f"WHERE regexp_full_match(ip, '{_IPV4_RE}') GROUP BY ALL), "
+    f"t AS (SELECT day, subnet, n, row_number() OVER (PARTITION BY day ORDER BY n DESC, subnet) AS r FROM s) "
+    f"SELECT d.day, CAST(hits AS BIGINT) AS hits, i.ip AS top_ip, i.n AS top_ip_hits, i.n / hits AS top_ip_share, "
+    f"CAST(t.subnet AS VARCHAR) AS top_subnet, CAST(t.n AS BIGINT) AS top_subnet_hits, t.n / hits AS top_subnet_share "
+    f"FROM d LEFT JOIN i ON i.day = d.day AND i.r = 1 LEFT JOIN t ON t.day = d.day AND t.r = 1"
+)

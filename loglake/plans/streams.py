@@ -125,6 +125,15 @@ def top_ips_per_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def ip_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed 30-minute-gap sessions per address over the topic stream."""
+    run = new_run_dir(spark, "ip_session_stream")
+    sessions = W.session_counts(_parsed_stream(spark, tables_dir), "ip")
+    drain(W.start_window_query(sessions, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    schema = "ip string, session_start timestamp, session_end timestamp, hits bigint"
+    return spark.read.schema(schema).json(f"{run}/out")
+
+
 def dedupe_retried_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic with repeated payloads dropped, earliest message kept."""
     tables = LakeTables(spark, tables_dir)
@@ -174,19 +183,15 @@ def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     """Restart landing from the offset log: land each message after it once.
 
     Per partition the resume offset is the end of its last committed batch;
-    uncommitted batches are replayed.  The per-partition offsets (one row
-    per topic partition) filter the stream through a stream-static join.
+    uncommitted batches are replayed.
     """
+    from loglake.operators.records import parse
+
     tables = LakeTables(spark, tables_dir)
     source = tables.topic_source()
     offsets = LD.resume_offsets(tables.read("stream_offsets"), tables.topic(), "land_logs", source.topic)
-    stream = read_topic_stream(spark, source)
-    resumed = stream.join(F.broadcast(offsets.withColumnRenamed("offset", "_resume")), on="partition").where(
-        F.col("offset") >= F.col("_resume")
-    )
+    resumed = LD.resumed_topic_stream(spark, source, offsets)
     run = new_run_dir(spark, "resume_landing_after_stop")
-    from loglake.operators.records import parse
-
     drain(LD.start_landing(parse(resumed), f"{run}/logs", f"{run}/checkpoint", available_now=True))
     return read_landing(spark, f"{run}/logs")
 

@@ -32,15 +32,24 @@ def _same_columns(a, b) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def append_to_table(df: DataFrame, path: str, fmt: str = "delta") -> None:
-    """Append rows; create the table on first use; refuse another schema."""
+def append_to_table(df: DataFrame, path: str, fmt: str = "delta", txn: tuple[str, int] | None = None) -> None:
+    """Append rows; create the table on first use; refuse another schema.
+
+    ``txn`` is an (application id, version) pair.  Delta records it with the
+    commit and skips a later write carrying the same pair, so a job that
+    failed after appending but before recording its progress can simply be
+    rerun.  Parquet has no such record.
+    """
     check_table_format(fmt)
     current = _table_schema(df.sparkSession, path, fmt)
     if current is not None and not _same_columns(current, df.schema):
         raise SchemaMismatch(
             f"table at {path} has columns {current.simpleString()}, rows have {df.schema.simpleString()}"
         )
-    df.write.format(fmt).mode("append").save(path)
+    writer = df.write.format(fmt).mode("append")
+    if txn is not None and fmt == "delta":
+        writer = writer.option("txnAppId", txn[0]).option("txnVersion", str(txn[1]))
+    writer.save(path)
 
 
 def replace_table_contents(df: DataFrame, path: str, fmt: str = "delta") -> None:

@@ -9,6 +9,9 @@ committed batch exactly once and replays an uncommitted one.
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,6 +97,20 @@ def resume_offsets(offset_log: DataFrame, messages: DataFrame, query_name: str,
 
 def kafka_starting_offsets(offsets: list[tuple[int, int]], topic: str) -> str:
     """The Kafka source's ``startingOffsets`` JSON for per-partition offsets."""
-    import json
-
     return json.dumps({topic: {str(p): int(o) for p, o in offsets}})
+
+
+def resumed_topic_stream(spark: SparkSession, source: TopicSource, offsets: DataFrame) -> DataFrame:
+    """The topic stream from per-partition resume offsets (``partition, offset``).
+
+    ``offsets`` has one row per topic partition, so it is small by
+    construction.  A broker is asked to start there (``startingOffsets``);
+    a Parquet topic is filtered by a stream-static join with the offsets
+    broadcast to every task.
+    """
+    if source.fmt == "kafka":
+        pairs = [(r.partition, r.offset) for r in offsets.collect()]
+        return read_topic_stream(spark, replace(source, starting_offsets=kafka_starting_offsets(pairs, source.topic)))
+    stream = read_topic_stream(spark, source)
+    bounds = F.broadcast(offsets.withColumnRenamed("offset", "_resume"))
+    return stream.join(bounds, on="partition").where(F.col("offset") >= F.col("_resume")).drop("_resume")

@@ -110,3 +110,19 @@ def start_top_per_window_query(
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
     return with_trigger(writer.foreachBatch(write_batch), available_now).start()
+
+
+def session_counts(parsed: DataFrame, key: str = "ip", gap: str = "30 minutes", lateness: str | None = LATENESS) -> DataFrame:
+    """Activity sessions per ``key``: ``key, session_start, session_end, hits``.
+
+    A session window grows while hits arrive less than ``gap`` apart and
+    closes ``gap`` after its last hit; in append mode it is written once the
+    watermark passes that point.  ``session_end`` is the last hit's time.
+    A NULL key is a group of its own, like the other streamed counts, so
+    the watermark is computed over every timed row.
+    """
+    timed = timed_stream(parsed, lateness)
+    sessions = timed.groupBy(F.session_window(ET, gap).alias("session"), key).agg(
+        F.min(ET).alias("session_start"), F.max(ET).alias("session_end"), F.count(F.lit(1)).alias("hits")
+    )
+    return sessions.select(key, "session_start", "session_end", "hits")

@@ -75,6 +75,8 @@ CASES = [
     (streams.batch_stream_reconcile, streams_sql.BATCH_STREAM_RECONCILE_SQL),
     (streams.dedupe_retried_messages_stream, streams_sql.DEDUPE_RETRIED_MESSAGES_STREAM_SQL),
     (streams.resume_landing_after_stop, streams_sql.RESUME_LANDING_AFTER_STOP_SQL),
+    (landing.hot_address_share, landing_sql.HOT_ADDRESS_SHARE_SQL),
+    (streams.ip_session_stream, streams_sql.IP_SESSION_STREAM_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]

@@ -106,3 +106,25 @@ def test_windowed_count_on_a_table_keeps_all_windows(spark):
     got = sorted((r.window_start.strftime("%H:%M"), r["count"]) for r in W.windowed_count(df, "ip").collect())
     assert got == [("00:00", 1), ("00:10", 1)]
     assert W.windowed_count(df, None, size="1 day").select(F.sum("count")).first()[0] == 2
+
+
+def test_kafka_options_subscribe_one_topic_from_earliest():
+    from loglake.sources.topic import _kafka_options
+
+    src = TopicSource(fmt="kafka", topic="logs", bootstrap_servers="b:9092", max_offsets_per_trigger=500, min_partitions=64)
+    stream = _kafka_options(src, streaming=True)
+    assert stream == {
+        "kafka.bootstrap.servers": "b:9092",
+        "subscribe": "logs",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "minPartitions": "64",
+    }
+    batch = _kafka_options(src, streaming=False)
+    assert batch["endingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in batch
+
+
+def test_resume_offsets_json():
+    from loglake.streaming.landing import kafka_starting_offsets
+
+    assert kafka_starting_offsets([(0, 10), (3, 7)], "logs") == '{"logs": {"0": 10, "3": 7}}'
