@@ -14,7 +14,7 @@ DEFAULT_TOPIC = "logs"
 WINDOW = "10 minutes"
 LATENESS = "10 minutes"
 TABLE_FORMATS = ("delta", "parquet")
-TOPIC_FORMATS = ("kafka", "parquet")
+TOPIC_FORMATS = ("kafka", "parquet", "text")
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,8 @@ class TopicSource:
 
     ``fmt`` is ``kafka`` for a broker, or ``parquet`` for a directory of
     messages stored in the Kafka source's column layout (exports, replays and
-    tests); ``file_pattern`` then selects the directory's message files by
-    name.  There is no fallback from one to the other.  ``min_partitions``
+    tests) or ``text`` for a directory of line files (one message per line;
+    broker metadata is NULL); ``file_pattern`` selects files by name.  There is no fallback from one to the other.  ``min_partitions``
     spreads each micro-batch over at least that many tasks (Kafka's
     ``minPartitions``; a round-robin repartition for files), for topics with
     fewer partitions or files than there are cores.
@@ -46,8 +46,8 @@ class TopicSource:
             raise ValueError(f"unknown topic source format {self.fmt!r}; use one of {TOPIC_FORMATS}")
         if self.fmt == "kafka" and not self.bootstrap_servers:
             raise ValueError("a kafka topic source needs bootstrap_servers")
-        if self.fmt == "parquet" and not self.path:
-            raise ValueError("a parquet topic source needs a path")
+        if self.fmt in ("parquet", "text") and not self.path:
+            raise ValueError(f"a {self.fmt} topic source needs a path")
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,19 @@ def _kafka_options(source: TopicSource, streaming: bool) -> dict:
     return opts
 
 
+def _lines_as_messages(lines: DataFrame, topic: str) -> DataFrame:
+    """Text lines in the topic's column layout; broker metadata is NULL."""
+    return lines.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("int").alias("timestampType"),
+    )
+
+
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Subscribe to one topic from its earliest offsets; every message once.
 
@@ -45,6 +58,13 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         for key, value in _kafka_options(source, streaming=True).items():
             reader = reader.option(key, value)
         return reader.load().select(*TOPIC_COLUMNS)
+    if source.fmt == "text":
+        reader = spark.readStream
+        if source.file_pattern:
+            reader = reader.option("pathGlobFilter", source.file_pattern)
+        if source.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
+        return _lines_as_messages(reader.text(source.path), source.topic)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if source.file_pattern:
         reader = reader.option("pathGlobFilter", source.file_pattern)
@@ -67,6 +87,8 @@ def read_topic(spark: SparkSession, source: TopicSource, all_topics: bool = Fals
         for key, value in opts.items():
             reader = reader.option(key, value)
         return reader.load().select(*TOPIC_COLUMNS)
+    if source.fmt == "text":
+        return _lines_as_messages(spark.read.text(source.path), source.topic)
     reader = spark.read.schema(TOPIC_SCHEMA)
     if source.file_pattern:
         reader = reader.option("pathGlobFilter", source.file_pattern)

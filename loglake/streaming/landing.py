@@ -108,6 +108,8 @@ def resumed_topic_stream(spark: SparkSession, source: TopicSource, offsets: Data
     a Parquet topic is filtered by a stream-static join with the offsets
     broadcast to every task.
     """
+    if source.fmt == "text":
+        raise ValueError("line files carry no offsets; resume a text source from its checkpoint")
     if source.fmt == "kafka":
         pairs = [(r.partition, r.offset) for r in offsets.collect()]
         return read_topic_stream(spark, replace(source, starting_offsets=kafka_starting_offsets(pairs, source.topic)))

@@ -152,3 +152,33 @@ def test_text_lines_round_trip(spark, scratch):
     assert sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect()) == [",,", "t,,a, b"]
     with pytest.raises(ValueError):
         publish_lines(rows, "socket", path=f"{scratch}/x")
+
+
+def test_land_text_lines_then_compact_incrementally(spark, scratch):
+    from loglake.config import TopicSource
+    from loglake.sources.landing import landing_catalog
+    from loglake.streaming.landing import parsed_topic_stream, start_landing
+    from loglake.streaming.runner import drain
+
+    # Made-up log lines, written as eight line files.
+    lines = [f"2024-01-01 00:00:{i % 60:02d},10.0.0.{i % 9},A/{i % 4}" for i in range(800)]
+    for k in range(8):
+        spark.createDataFrame([(x,) for x in lines[k::8]], "value string").coalesce(1).write.text(f"{scratch}/in/f{k}")
+    source = TopicSource(fmt="text", path=f"{scratch}/in/*", max_files_per_trigger=2)
+    landing, ckpt = f"{scratch}/logs", f"{scratch}/_checkpoints/land"
+    log = FileLog(spark, f"{scratch}/_checkpoints/consumed")
+
+    def run():
+        drain(start_landing(parsed_topic_stream(spark, source), landing, ckpt, available_now=True))
+        rows, files = landing_catalog(spark, landing)
+        return files.count(), compact_new_files(rows, files, log, f"{scratch}/merged", target_bytes=1 << 30)
+
+    files_1, first = run()
+    _, again = run()
+    spark.createDataFrame([(x,) for x in lines[:100]], "value string").coalesce(1).write.text(f"{scratch}/in/f8")
+    files_3, third = run()
+    assert first.rows_written == 800 and again.files_taken == 0 and third.rows_written == 100
+    assert files_1 > 1 and third.files_taken == files_3 - files_1
+    merged = spark.read.schema(RECORD_SCHEMA).json(f"{scratch}/merged")
+    assert merged.count() == 900
+    assert len(glob.glob(f"{scratch}/merged/batch=*/part-*")) == 2
