@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loglake.functions.lines import comma_count, decode_payload, is_valid_utf8, line_field, split_line
 from loglake.functions.times import event_day, event_time, window_bounds
 from loglake.operators.counts import group_without_nulls, top_n
+from loglake.operators.traffic import first_last_by_ip
 
 ET = "event_time"
 MICROS = 1_000_000
@@ -213,6 +214,4 @@ def top_agents(messages: DataFrame, n: int = 10) -> DataFrame:
 
 def first_last_seen(messages: DataFrame) -> DataFrame:
     """``ip, first_seen, last_seen, hits`` of topic messages by event time."""
-    from loglake.operators.traffic import _first_last
-
-    return _first_last(timed_records(messages))
+    return first_last_by_ip(timed_records(messages))

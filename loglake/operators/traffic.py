@@ -157,10 +157,10 @@ def ip_validity_report(records: DataFrame) -> DataFrame:
 
 def first_last_seen_per_ip(records: DataFrame) -> DataFrame:
     """``ip, first_seen, last_seen, hits`` by event time."""
-    return _first_last(_timed(records))
+    return first_last_by_ip(_timed(records))
 
 
-def _first_last(timed: DataFrame) -> DataFrame:
+def first_last_by_ip(timed: DataFrame) -> DataFrame:
     """Per non-NULL ip: first and last event time and hits with a time.
 
     NULL times are skipped by ``min``, ``max`` and ``count(event_time)``,

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loglake.jobs.batch import metric_counts
 from loglake.operators import records as R
 from loglake.operators import traffic as T
 from loglake.operators.counts import count_by
@@ -120,12 +120,5 @@ def encode_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three batch metrics in one pass: ``metric, value, count``."""
-    from loglake.operators.counts import count_by_each
-    from loglake.functions.times import event_day, event_time
-
-    landing = _landing(spark, tables_dir)
-    return count_by_each(
-        landing,
-        {"ip": F.col("ip"), "agent": F.col("agent"), "day": event_day(event_time(F.col("timestamp")))},
-    )
+    """The three batch metrics in one pass, without writing them: ``metric, value, count``."""
+    return metric_counts(_landing(spark, tables_dir))
