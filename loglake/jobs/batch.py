@@ -78,6 +78,7 @@ def update_metrics_incrementally(
 
 
 def read_incremental_metrics(spark: SparkSession, log: FileLog, state_path: str, query_name: str = "batch_metrics") -> DataFrame:
+    """The stored counts of the newest recorded incremental run."""
     run_id = log.next_batch_id(query_name) - 1
     if run_id < 0:
         return spark.createDataFrame([], METRIC_SCHEMA)

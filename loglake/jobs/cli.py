@@ -37,6 +37,7 @@ def _source(args) -> TopicSource:
 
 
 def land(spark, args) -> None:
+    """Run the landing stream (and optionally its console preview)."""
     layout = LakeLayout(args.lake, topic=args.topic)
     parsed = parsed_topic_stream(spark, _source(args))
     queries = [start_landing(parsed, layout.landing, layout.checkpoint("land_logs"), available_now=args.once)]
@@ -46,6 +47,7 @@ def land(spark, args) -> None:
 
 
 def stream_metrics(spark, args) -> None:
+    """Run the three windowed counts as concurrent streaming queries."""
     layout = LakeLayout(args.lake, topic=args.topic)
     parsed = parsed_topic_stream(spark, _source(args))
     queries = [
@@ -62,11 +64,13 @@ def stream_metrics(spark, args) -> None:
 
 
 def batch_metrics(spark, args) -> None:
+    """Recount the three batch metric tables from the landing table."""
     layout = LakeLayout(args.lake, topic=args.topic)
     write_batch_metrics(read_landing(spark, layout.landing), layout)
 
 
 def compact(spark, args) -> None:
+    """Compact the landing files not compacted before."""
     layout = LakeLayout(args.lake, topic=args.topic)
     rows, files = landing_catalog(spark, layout.landing)
     log = FileLog(spark, layout.checkpoint("consumed_files"))
@@ -75,6 +79,7 @@ def compact(spark, args) -> None:
 
 
 def lake_append(spark, args) -> None:
+    """Append the landing files not appended before to the log table."""
     layout = LakeLayout(args.lake, topic=args.topic, table_format=args.table_format)
     rows, files = landing_catalog(spark, layout.landing)
     log = FileLog(spark, layout.checkpoint("consumed_files"))
@@ -83,6 +88,7 @@ def lake_append(spark, args) -> None:
 
 
 def clean_append(spark, args) -> None:
+    """Clean the staged drops and append them to the log table."""
     cleaned = clean_and_append(read_staged(spark, args.staged), args.table, args.table_format)
     print(f"clean_append: {cleaned.count()} rows appended")
 
@@ -98,6 +104,7 @@ JOBS = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line options shared by the jobs."""
     p = argparse.ArgumentParser(prog="loglake", description="Web access-log lake jobs")
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--lake", help="lake root folder")
@@ -117,6 +124,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job in a session configured for the lake."""
     args = parser().parse_args(argv)
     spark = build_session(f"loglake-{args.job}", args.master)
     JOBS[args.job](spark, args)

@@ -20,6 +20,7 @@ DEFAULT_BUCKET = 1 << 20
 
 
 def distinct_log(offset_log: DataFrame) -> DataFrame:
+    """The offset log with repeated rows counted once."""
     return offset_log.dropDuplicates()
 
 

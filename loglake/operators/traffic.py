@@ -48,10 +48,12 @@ def hits_by_day(records: DataFrame) -> DataFrame:
 
 
 def hits_by_ip_and_day(records: DataFrame) -> DataFrame:
+    """``ip, day, count`` per address and UTC event day."""
     return count_by(_dated(records), "ip", "day")
 
 
 def hits_by_ip_and_agent(records: DataFrame) -> DataFrame:
+    """``ip, agent, count`` per address and agent."""
     return count_by(records, "ip", "agent")
 
 

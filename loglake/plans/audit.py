@@ -18,16 +18,19 @@ def _log_and_messages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def checkpoint_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets the streaming checkpoints skipped, read twice or lost to expiry."""
     log, msgs = _log_and_messages(spark, tables_dir)
     return O.offset_findings(log, msgs)
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many messages each query's committed progress trails each partition by."""
     log, msgs = _log_and_messages(spark, tables_dir)
     return O.consumer_lag(log, msgs)
 
 
 def uncommitted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned but uncommitted micro-batches and the messages a restart replays."""
     log, msgs = _log_and_messages(spark, tables_dir)
     return O.uncommitted_batches(log, msgs)
 

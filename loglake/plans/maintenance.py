@@ -114,6 +114,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_landing_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose copy counts differ between the landing table and the log table."""
     tables = LakeTables(spark, tables_dir)
     return copy_count_differences(tables.landing(), tables.read("lake_logs")).select(
         *RECORD_COLUMNS, "landing_copies", "lake_copies"
@@ -121,6 +122,7 @@ def reconcile_landing_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_staged_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged Parquet drops as stored."""
     return read_staged(spark, LakeTables(spark, tables_dir).path("staged_drops"))
 
 
@@ -130,10 +132,12 @@ def scan_lake_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows without a NULL in any field; empty text stays."""
     return drop_incomplete_rows(scan_staged_parquet(spark, tables_dir))
 
 
 def drop_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each distinct staged row, NULLs compared as equal."""
     return dedupe_rows(scan_staged_parquet(spark, tables_dir))
 
 

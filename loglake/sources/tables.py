@@ -9,6 +9,7 @@ from loglake.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
 
 def check_table_format(fmt: str) -> str:
+    """Reject a table format other than delta or parquet."""
     if fmt not in TABLE_FORMATS:
         raise ValueError(f"unknown table format {fmt!r}; use one of {TABLE_FORMATS}")
     return fmt

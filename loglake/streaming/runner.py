@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None = None) -> DataStreamWriter:
+    """Apply an availableNow or processing-time trigger, or none."""
     if available_now:
         return writer.trigger(availableNow=True)
     if processing_time:
