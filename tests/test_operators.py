@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loglake.operators.counts import count_by_each, top_n, top_n_per_group
@@ -152,3 +154,19 @@ def test_row_comparisons_treat_nulls_as_equal(spark):
     diffs = {tuple(r) for r in copy_count_differences(landing, lake).collect()}
     assert diffs == {("t", None, "a", 2, 1), ("u", "1", None, 1, 0), ("v", "2", "b", 0, 1)}
     assert {tuple(r) for r in rows_missing_from(landing, lake).collect()} == {("u", "1", None)}
+
+
+_text = st.one_of(st.none(), st.sampled_from(["", " a", "a", "A", "10.0.0.1", "2026-02-02 00:00:00", "x,y"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(_text, _text, _text), min_size=0, max_size=30))
+def test_each_metric_sums_to_the_row_count(spark, rows):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    from loglake.jobs.batch import metric_counts
+
+    df = spark.createDataFrame(rows, REC)
+    sums = Counter()
+    for r in metric_counts(df).collect():
+        sums[r.metric] += r["count"]
+    assert all(sums[m] == len(rows) for m in ("ip", "agent", "day")) or not rows
