@@ -6,8 +6,6 @@ and read back, so each result is what the job actually wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,7 @@ from loglake.operators.records import drop_duplicates as dedupe_rows
 from loglake.operators.records import drop_incomplete as drop_incomplete_rows
 from loglake.plans.catalog import LakeTables
 from loglake.schemas import RECORD_COLUMNS, RECORD_SCHEMA
-from loglake.session import new_run_dir
+from loglake.session import new_run_dir, path_exists
 from loglake.sinks.files import write_json_overwrite, write_partitioned_by_day
 from loglake.sinks.lines import publish_lines
 from loglake.sources.landing import read_landing
@@ -51,7 +49,7 @@ def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read("landing_rows"), tables.read("landing_files"), log, f"{run}/merged", "compact"
     )
     path = f"{run}/merged/batch={summary.batch_id}"
-    if not os.path.isdir(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).json(path)
 

@@ -8,8 +8,6 @@ topic file is one input file, so it arrives as one micro-batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +15,7 @@ from pyspark.sql import types as T
 from loglake.operators.records import parse
 from loglake.plans.catalog import LakeTables
 from loglake.schemas import RECORD_SCHEMA, TOPIC_SCHEMA, windowed_metric_schema
-from loglake.session import new_run_dir
+from loglake.session import new_run_dir, path_exists
 from loglake.sources.landing import read_landing
 from loglake.sources.topic import read_topic_stream
 from loglake.streaming import dedupe as D
@@ -119,7 +117,7 @@ def top_ips_per_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     counts = W.windowed_count(_parsed_stream(spark, tables_dir), "ip")
     drain(W.start_top_per_window_query(counts, "ip", 3, f"{run}/out", f"{run}/checkpoint", available_now=True))
     schema = "window_start timestamp, window_end timestamp, rank int, ip string, count bigint"
-    if not os.path.isdir(_local(f"{run}/out")):
+    if not path_exists(spark, f"{run}/out"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch int").parquet(f"{run}/out").select(
         "window_start", "window_end", "rank", "ip", "count"
@@ -195,10 +193,6 @@ def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_landing(spark, f"{run}/logs")
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def batch_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address: batch hits, hits in written stream windows, and the gap.
 

@@ -78,3 +78,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read.
+
+    Resolving a text source lists the path without running a job; a missing
+    path fails with Spark's path-not-found error.
+    """
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise

@@ -10,13 +10,12 @@ payloads count as one payload.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.lines import decode_payload, line_field, split_line
+from loglake.session import path_exists
 from loglake.streaming.runner import with_trigger
 
 
@@ -54,8 +53,7 @@ def start_dedupe(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = earliest_per_payload(batch)
-        local_seen = seen_path[len("file:"):] if seen_path.startswith("file:") else seen_path
-        if "://" in local_seen or os.path.isdir(local_seen):
+        if batch_id > 0 and path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select("value")
             fresh = firsts.join(seen, firsts["value"].eqNullSafe(seen["value"]), "left_anti")
         else:

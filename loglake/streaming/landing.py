@@ -42,7 +42,7 @@ def start_landing(
     A NULL field is omitted from its JSON line and reads back as NULL; an
     empty field stays ``""``.
     """
-    guard_checkpoint(landing_path, checkpoint_path)
+    guard_checkpoint(records.sparkSession, landing_path, checkpoint_path)
     writer = (
         records.writeStream.format(fmt)
         .outputMode("append")

@@ -9,12 +9,13 @@ query that is still running.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loglake.session import path_exists
+
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None = None) -> DataStreamWriter:
     """Apply an availableNow or processing-time trigger, or none."""
@@ -71,20 +72,14 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def guard_checkpoint(output_path: str, checkpoint_path: str) -> None:
+def guard_checkpoint(spark: SparkSession, output_path: str, checkpoint_path: str) -> None:
     """Refuse a new checkpoint over output written under another checkpoint.
 
     A file sink's output holds a manifest of committed batches; a fresh
     checkpoint would restart batch numbering and skip them silently.
     """
-    local_out = output_path[len("file:"):] if output_path.startswith("file:") else output_path
-    local_ckpt = checkpoint_path[len("file:"):] if checkpoint_path.startswith("file:") else checkpoint_path
-    if "://" in local_out:
-        return
-    has_output = os.path.isdir(os.path.join(local_out, "_spark_metadata")) and os.listdir(
-        os.path.join(local_out, "_spark_metadata")
-    )
-    has_checkpoint = os.path.isdir(os.path.join(local_ckpt, "offsets"))
+    has_output = path_exists(spark, f"{output_path}/_spark_metadata")
+    has_checkpoint = path_exists(spark, f"{checkpoint_path}/offsets")
     if has_output and not has_checkpoint:
         raise RuntimeError(
             f"{output_path} already holds streaming output but {checkpoint_path} has no checkpoint; "

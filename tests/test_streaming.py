@@ -71,7 +71,7 @@ def test_new_checkpoint_over_existing_output_is_refused(spark, scratch):
     source = TopicSource(fmt="parquet", path=f"{scratch}/topic")
     drain(start_landing(parsed_topic_stream(spark, source), f"{scratch}/logs", f"{scratch}/c1", available_now=True))
     with pytest.raises(RuntimeError, match="already holds streaming output"):
-        guard_checkpoint(f"{scratch}/logs", f"{scratch}/c2")
+        guard_checkpoint(spark, f"{scratch}/logs", f"{scratch}/c2")
 
 
 def test_fan_out_fails_when_one_query_fails(spark, scratch):
@@ -128,3 +128,24 @@ def test_resume_offsets_json():
     from loglake.streaming.landing import kafka_starting_offsets
 
     assert kafka_starting_offsets([(0, 10), (3, 7)], "logs") == '{"logs": {"0": 10, "3": 7}}'
+
+
+def test_dedupe_keeps_first_payload_across_batches(spark, scratch):
+    from loglake.streaming.dedupe import start_dedupe
+    from loglake.sources.topic import read_topic_stream
+
+    # Made-up messages: a retried line within one batch, the same line again in
+    # a later batch, and NULL payloads in both batches.
+    def batch(index, rows):
+        data = [(None, v, "logs", p, o, T0 + dt.timedelta(seconds=s), 0) for v, p, o, s in rows]
+        path = os.path.join(f"{scratch}/topic", f"batch={index:03d}")
+        spark.createDataFrame(data, TOPIC_SCHEMA).coalesce(1).write.parquet(path)
+        for f in glob.glob(os.path.join(path, "*.parquet")):
+            os.utime(f, (1_000_000 + index, 1_000_000 + index))
+
+    batch(0, [(b"a,1,x", 1, 10, 5), (b"a,1,x", 0, 20, 5), (b"a,1,x", 0, 3, 9), (None, 0, 4, 1)])
+    batch(1, [(b"a,1,x", 2, 1, 0), (b"b,2,y", 0, 30, 20), (None, 1, 7, 0)])
+    source = TopicSource(fmt="parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
+    drain(start_dedupe(read_topic_stream(spark, source), f"{scratch}/out", f"{scratch}/seen", f"{scratch}/ck", available_now=True))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").drop("batch").collect())
+    assert got == [(0, 4, None, None, None), (0, 20, "a", "1", "x"), (0, 30, "b", "2", "y")]
