@@ -56,13 +56,18 @@ def start_landing(
 def start_console_preview(
     records: DataFrame, checkpoint_path: str | None = None, rows: int = PREVIEW_ROWS, available_now: bool = False
 ) -> StreamingQuery:
-    """Print up to ``rows`` untruncated rows of each micro-batch."""
-    writer = (
-        records.writeStream.format("console")
-        .outputMode("append")
-        .option("numRows", rows)
-        .option("truncate", False)
-    )
+    """Print up to ``rows`` untruncated rows of each micro-batch.
+
+    Spark's console sink sends every row of a batch to the driver and prints
+    the first few; here each batch is cut to ``rows`` before it leaves the
+    executors, so the preview costs the same at any input rate.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.limit(rows).show(rows, truncate=False)
+
+    writer = records.writeStream.foreachBatch(show)
     if checkpoint_path:
         writer = writer.option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, available_now).start()

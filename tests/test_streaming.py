@@ -149,3 +149,16 @@ def test_dedupe_keeps_first_payload_across_batches(spark, scratch):
     drain(start_dedupe(read_topic_stream(spark, source), f"{scratch}/out", f"{scratch}/seen", f"{scratch}/ck", available_now=True))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").drop("batch").collect())
     assert got == [(0, 4, None, None, None), (0, 20, "a", "1", "x"), (0, 30, "b", "2", "y")]
+
+
+def test_console_preview_prints_at_most_ten_rows(spark, scratch, capsys):
+    from loglake.streaming.landing import batch_progress, start_console_preview
+
+    # Made-up log lines with one overly long agent that must not be cut.
+    lines = [f"2024-01-01 00:00:{i:02d},10.0.0.{i},A/{i}" for i in range(25)] + ["t,1.1.1.1," + "x" * 300]
+    _write_batch(spark, f"{scratch}/topic", lines, 0)
+    q = drain(start_console_preview(parsed_topic_stream(spark, TopicSource(fmt="parquet", path=f"{scratch}/topic")), available_now=True))
+    assert batch_progress(q) == [(0, 26, 10)]
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed
+    assert len([line for line in printed.splitlines() if line.startswith("|")]) == 1 + 10
