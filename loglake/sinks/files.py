@@ -19,9 +19,12 @@ def write_json_overwrite(df: DataFrame, path: str) -> None:
 def write_partitioned_by_day(records: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Rewrite records into a table partitioned by UTC event day.
 
-    Rows are clustered by day before writing, so each task writes few
-    partition folders; rows whose time does not parse go to the NULL
-    partition.  Readers filtering on ``day`` then read only those folders.
+    Rows are clustered by day before writing (a ``rebalance`` hint), so each
+    task writes few partition folders; adaptive execution splits a day that
+    holds an outsized share of the rows over several tasks and merges small
+    ones, so no single task writes a hot day.  Rows whose time does not parse
+    go to the NULL partition.  Readers filtering on ``day`` then read only
+    those folders.
     """
     dated = records.withColumn("day", event_day(event_time(F.col("timestamp"))))
-    dated.repartition("day").write.mode("overwrite").format(fmt).partitionBy("day").save(path)
+    dated.hint("rebalance", "day").write.mode("overwrite").format(fmt).partitionBy("day").save(path)

@@ -52,3 +52,23 @@ def test_no_python_evaluation_in_plans(spark, query):
     plan = _plan(query(spark, tables_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+
+def test_day_partitions_prune_reads(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from loglake.sinks.files import write_partitioned_by_day
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = spark.createDataFrame(
+        [("2026-02-02 10:00:00", "1", "a"), ("2026-02-03 10:00:00", "2", "b"), ("bad", "3", "c")],
+        "timestamp string, ip string, agent string",
+    )
+    write_partitioned_by_day(rows, f"{scratch}/by_day")
+    schema = "timestamp string, ip string, agent string, day string"
+    table = spark.read.schema(schema).parquet(f"{scratch}/by_day")
+    one_day = table.where(F.col("day") == "2026-02-03")
+    assert [r.ip for r in one_day.collect()] == ["2"]
+    assert "PartitionFilters: [isnotnull(day" in _plan(one_day)
+    assert table.where(F.col("day").isNull()).count() == 1
