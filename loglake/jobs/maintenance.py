@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.jobs.filelog import FileLog, new_files
+from loglake.operators.joins import join_small
 from loglake.operators.lake import rows_missing_from
 from loglake.operators.records import clean
 from loglake.schemas import RECORD_COLUMNS
@@ -59,7 +60,7 @@ def compact_new_files(
     taken, batch_id, n_files, n_bytes = _take_new_files(files, log, query_name)
     if n_files == 0:
         return RunSummary(batch_id, 0, 0)
-    chosen = rows.join(taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
+    chosen = join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
     n_out = max(1, min(n_files, math.ceil(n_bytes / target_bytes)))
     out = f"{output_path}/batch={batch_id}"
     chosen.coalesce(n_out).write.mode("overwrite").format(fmt).save(out)
@@ -84,7 +85,7 @@ def append_new_files(
     between the append and the log record does not append twice.
     """
     taken, batch_id, n_files, _ = _take_new_files(files, log, query_name)
-    chosen = rows.join(taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
+    chosen = join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
     chosen = chosen.checkpoint(eager=True)
     n_rows = chosen.count()
     if n_files:

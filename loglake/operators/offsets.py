@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import join_small
+
 DEFAULT_BUCKET = 1 << 20
 
 
@@ -46,7 +48,7 @@ def count_below(
         .agg(F.sum("_n").alias("_full"))
     )
     edge = (
-        th.join(msgs.withColumnRenamed("_b", "_tb"), on=["partition", "_tb"])
+        join_small(msgs.withColumnRenamed("_b", "_tb"), th, on=["partition", "_tb"])
         .where(F.col("offset") < F.col("threshold"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_edge"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import join_small
 from loglake.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
 
@@ -54,18 +55,18 @@ def read_landing_inferred(spark: SparkSession, path: str) -> DataFrame:
 def committed_landing_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows whose file is committed in the landing manifest.
 
-    A semi-join: each row appears once whatever the file list holds, and the
-    file list (one row per file) is the side Spark may broadcast when its
-    measured size is under the broadcast threshold.
+    A semi-join: each row appears once whatever the file list holds.  The
+    file list (one row per file) is broadcast when its row count is under
+    the limit of :func:`loglake.operators.joins.join_small`, so the rows are
+    never shuffled by file and a file holding many rows is no hot spot.
     """
-    committed = files.where(F.col("committed")).select("file_name")
-    return rows.join(committed, on="file_name", how="left_semi").select(*RECORD_COLUMNS)
+    return landing_rows_with_files(rows, files).select(*RECORD_COLUMNS)
 
 
 def landing_rows_with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Committed rows keeping their ``file_name``, for file-level bookkeeping."""
     committed = files.where(F.col("committed")).select("file_name")
-    return rows.join(committed, on="file_name", how="left_semi")
+    return join_small(rows, committed, on="file_name", how="left_semi")
 
 
 def landing_catalog(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -170,3 +170,28 @@ def test_each_metric_sums_to_the_row_count(spark, rows):
     for r in metric_counts(df).collect():
         sums[r.metric] += r["count"]
     assert all(sums[m] == len(rows) for m in ("ip", "agent", "day")) or not rows
+
+
+def test_join_small_broadcasts_only_under_the_limit(spark):
+    import contextlib
+    import io
+
+    from loglake.operators.joins import join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 7).withColumnRenamed("id", "k")
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = join_small(big, small, on="k", how="left_semi", max_rows=1000)
+        over = join_small(big, small, on="k", how="left_semi", max_rows=10)
+        assert "BroadcastHashJoin" in plan(under) and "BroadcastHashJoin" not in plan(over)
+        assert under.count() == over.count() == len(range(0, 1000, 7))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
