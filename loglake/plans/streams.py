@@ -171,8 +171,13 @@ def sink_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Console preview of the parsed topic; rows read and shown per batch."""
-    q = LD.start_console_preview(_parsed_stream(spark, tables_dir), available_now=True)
+    """Console preview of the parsed topic; rows read and shown per batch.
+
+    The preview reads only until it has its rows, so its source is not
+    spread over the cores first.
+    """
+    source = LakeTables(spark, tables_dir).topic_source(min_partitions=None)
+    q = LD.start_console_preview(LD.parsed_topic_stream(spark, source), available_now=True)
     drain(q)
     schema = "batch_id bigint, rows_read bigint, rows_shown bigint"
     return spark.createDataFrame(LD.batch_progress(q), schema)

@@ -1,11 +1,17 @@
 """Dropping repeated payloads (producer retries) from the topic stream.
 
 Each micro-batch keeps, per distinct payload, its earliest message by
-(broker timestamp, partition, offset), then drops payloads already kept by an
-earlier batch.  Kept payloads are remembered in a table of their own, written
-per batch: a replayed batch overwrites its own folders and compares only with
-batches before it, so a restart neither loses nor repeats a message.  All NULL
-payloads count as one payload.
+(broker timestamp, partition, offset), then drops payloads kept by an earlier
+batch.  Kept payloads are remembered in a table of their own, written per
+batch and partitioned by arrival hour: a replayed batch overwrites its own
+folder and compares only with batches before it, so a restart neither loses
+nor repeats a message.  All NULL payloads count as one payload.
+
+With ``retention`` a batch compares only with payloads that arrived within
+that long before its earliest message; the hour partitions outside it are
+pruned, so a batch's cost stays bounded however long the stream has run.
+Producer retries repeat a message within seconds, so an hour loses none of
+them.  Without it every earlier payload is compared.
 """
 
 from __future__ import annotations
@@ -18,6 +24,8 @@ from loglake.functions.lines import decode_payload, line_field, split_line
 from loglake.session import path_exists
 from loglake.streaming.runner import with_trigger
 
+HOUR_FORMAT = "yyyy-MM-dd'T'HH"
+
 
 def earliest_per_payload(messages: DataFrame) -> DataFrame:
     """One message per payload: the earliest by timestamp, partition, offset.
@@ -45,8 +53,25 @@ def kept_records(kept: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_payloads(spark, seen_path: str, batch_id: int, batch: DataFrame, retention_s: int | None) -> DataFrame:
+    seen = spark.read.schema("value binary, batch int, hour string").parquet(seen_path).where(F.col("batch") < batch_id)
+    if retention_s is not None:
+        start = batch.agg(F.min("timestamp").alias("t")).first().t
+        if start is not None:
+            floor = spark.range(1).select(
+                F.date_format(F.lit(start) - F.make_dt_interval(secs=F.lit(retention_s)), HOUR_FORMAT).alias("h")
+            ).first().h
+            seen = seen.where(F.col("hour") >= F.lit(floor))
+    return seen.select("value")
+
+
 def start_dedupe(
-    messages: DataFrame, output_path: str, seen_path: str, checkpoint_path: str, available_now: bool = False
+    messages: DataFrame,
+    output_path: str,
+    seen_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    retention_s: int | None = None,
 ) -> StreamingQuery:
     """Write first occurrences of each payload as Parquet; return the query."""
 
@@ -54,13 +79,16 @@ def start_dedupe(
         spark = batch.sparkSession
         firsts = earliest_per_payload(batch)
         if batch_id > 0 and path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select("value")
+            seen = _earlier_payloads(spark, seen_path, batch_id, batch, retention_s)
             fresh = firsts.join(seen, firsts["value"].eqNullSafe(seen["value"]), "left_anti")
         else:
             fresh = firsts
         fresh = fresh.persist()
         try:
-            fresh.select("value").write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+            hour = F.coalesce(F.date_format("timestamp", HOUR_FORMAT), F.lit("none"))
+            fresh.select("value", hour.alias("hour")).write.mode("overwrite").partitionBy("hour").parquet(
+                f"{seen_path}/batch={batch_id}"
+            )
             kept_records(fresh).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
         finally:
             fresh.unpersist()

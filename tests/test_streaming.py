@@ -162,3 +162,26 @@ def test_console_preview_prints_at_most_ten_rows(spark, scratch, capsys):
     printed = capsys.readouterr().out
     assert "Batch: 0" in printed
     assert len([line for line in printed.splitlines() if line.startswith("|")]) == 1 + 10
+
+
+def test_dedupe_retention_forgets_old_payloads(spark, scratch):
+    from loglake.sources.topic import read_topic_stream
+    from loglake.streaming.dedupe import start_dedupe
+
+    # Made-up messages: the same line two hours apart, in two batches.
+    for index, (offset, hours) in enumerate([(1, 0), (2, 2)]):
+        data = [(None, b"a,1,x", "logs", 0, offset, T0 + dt.timedelta(hours=hours), 0)]
+        path = os.path.join(f"{scratch}/topic", f"batch={index:03d}")
+        spark.createDataFrame(data, TOPIC_SCHEMA).coalesce(1).write.parquet(path)
+        for f in glob.glob(os.path.join(path, "*.parquet")):
+            os.utime(f, (1_000_000 + index, 1_000_000 + index))
+    source = TopicSource(fmt="parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
+    for name, retention in (("all", None), ("hour", 3600)):
+        drain(
+            start_dedupe(
+                read_topic_stream(spark, source), f"{scratch}/{name}/out", f"{scratch}/{name}/seen",
+                f"{scratch}/{name}/ck", available_now=True, retention_s=retention,
+            )
+        )
+    assert spark.read.parquet(f"{scratch}/all/out").count() == 1
+    assert spark.read.parquet(f"{scratch}/hour/out").count() == 2
