@@ -174,13 +174,16 @@ def sink_console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console preview of the parsed topic; rows read and shown per batch.
 
     The preview reads only until it has its rows, so its source is not
-    spread over the cores first.
+    spread over the cores first; each batch is counted for its report.
     """
     source = LakeTables(spark, tables_dir).topic_source(min_partitions=None)
-    q = LD.start_console_preview(LD.parsed_topic_stream(spark, source), available_now=True)
-    drain(q)
-    schema = "batch_id bigint, rows_read bigint, rows_shown bigint"
-    return spark.createDataFrame(LD.batch_progress(q), schema)
+    run = new_run_dir(spark, "sink_console_preview")
+    drain(
+        LD.start_console_preview(
+            LD.parsed_topic_stream(spark, source), f"{run}/checkpoint", available_now=True, report_path=f"{run}/report"
+        )
+    )
+    return LD.read_preview_report(spark, f"{run}/report")
 
 
 def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,8 @@ IP_SESSION_STREAM_SQL = (
     f"x AS (SELECT ip, min(et) AS session_start, max(et) AS session_end, count(*) AS hits FROM s GROUP BY ip, sid) "
     f"SELECT * FROM x WHERE session_end + INTERVAL 30 MINUTE <= (SELECT max(et) FROM t) - INTERVAL 10 MINUTE"
 )
+
+SINK_CONSOLE_PREVIEW_SQL = (
+    "SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS rows_read, least(CAST(10 AS BIGINT), count(*)) AS rows_shown "
+    "FROM topic_records WHERE topic = 'logs'"
+)

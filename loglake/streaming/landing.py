@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglake.config import TopicSource
 from loglake.operators.records import parse
 from loglake.sources.topic import read_topic_stream
+from loglake.session import path_exists
 from loglake.streaming.runner import guard_checkpoint, with_trigger
 
 PREVIEW_ROWS = 10
@@ -53,19 +54,33 @@ def start_landing(
     return with_trigger(writer, available_now).start()
 
 
+PREVIEW_REPORT_SCHEMA = "batch_id bigint, rows_read bigint, rows_shown bigint"
+
+
 def start_console_preview(
-    records: DataFrame, checkpoint_path: str | None = None, rows: int = PREVIEW_ROWS, available_now: bool = False
+    records: DataFrame,
+    checkpoint_path: str | None = None,
+    rows: int = PREVIEW_ROWS,
+    available_now: bool = False,
+    report_path: str | None = None,
 ) -> StreamingQuery:
     """Print up to ``rows`` untruncated rows of each micro-batch.
 
     Spark's console sink sends every row of a batch to the driver and prints
     the first few; here each batch is cut to ``rows`` before it leaves the
-    executors, so the preview costs the same at any input rate.
+    executors, so the preview costs the same at any input rate.  With
+    ``report_path`` each batch also records ``batch_id, rows_read,
+    rows_shown`` there (a count of the batch; one number reaches the driver),
+    overwriting its own record when a batch is replayed.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
         batch.limit(rows).show(rows, truncate=False)
+        if report_path:
+            n = batch.count()
+            report = batch.sparkSession.createDataFrame([(batch_id, n, min(rows, n))], PREVIEW_REPORT_SCHEMA)
+            report.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
 
     writer = records.writeStream.foreachBatch(show)
     if checkpoint_path:
@@ -73,8 +88,19 @@ def start_console_preview(
     return with_trigger(writer, available_now).start()
 
 
+def read_preview_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The preview's per-batch records (empty before the first batch)."""
+    if not path_exists(spark, report_path):
+        return spark.createDataFrame([], PREVIEW_REPORT_SCHEMA)
+    return spark.read.schema(PREVIEW_REPORT_SCHEMA + ", batch bigint").parquet(report_path).drop("batch")
+
+
 def batch_progress(query: StreamingQuery, rows_shown_cap: int = PREVIEW_ROWS) -> list[tuple[int, int, int]]:
-    """``(batch_id, rows_read, rows_shown)`` for each micro-batch that read data."""
+    """``(batch_id, rows_read, rows_shown)`` from the query's recent progress.
+
+    ``numInputRows`` counts the rows the batch's jobs actually read, so it is
+    exact only when a batch is read in full.
+    """
     out = []
     for p in query.recentProgress:
         n = int(p.numInputRows or 0)

@@ -152,13 +152,14 @@ def test_dedupe_keeps_first_payload_across_batches(spark, scratch):
 
 
 def test_console_preview_prints_at_most_ten_rows(spark, scratch, capsys):
-    from loglake.streaming.landing import batch_progress, start_console_preview
+    from loglake.streaming.landing import read_preview_report, start_console_preview
 
     # Made-up log lines with one overly long agent that must not be cut.
     lines = [f"2024-01-01 00:00:{i:02d},10.0.0.{i},A/{i}" for i in range(25)] + ["t,1.1.1.1," + "x" * 300]
     _write_batch(spark, f"{scratch}/topic", lines, 0)
-    q = drain(start_console_preview(parsed_topic_stream(spark, TopicSource(fmt="parquet", path=f"{scratch}/topic")), available_now=True))
-    assert batch_progress(q) == [(0, 26, 10)]
+    source = TopicSource(fmt="parquet", path=f"{scratch}/topic")
+    drain(start_console_preview(parsed_topic_stream(spark, source), available_now=True, report_path=f"{scratch}/report"))
+    assert [tuple(r) for r in read_preview_report(spark, f"{scratch}/report").collect()] == [(0, 26, 10)]
     printed = capsys.readouterr().out
     assert "Batch: 0" in printed
     assert len([line for line in printed.splitlines() if line.startswith("|")]) == 1 + 10
