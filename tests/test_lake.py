@@ -182,3 +182,23 @@ def test_land_text_lines_then_compact_incrementally(spark, scratch):
     merged = spark.read.schema(RECORD_SCHEMA).json(f"{scratch}/merged")
     assert merged.count() == 900
     assert len(glob.glob(f"{scratch}/merged/batch=*/part-*")) == 2
+
+
+def test_landing_reader_honours_the_sink_manifest(spark, scratch):
+    from loglake.sources.landing import landing_catalog
+    from loglake.streaming.runner import drain
+
+    # Made-up landing rows: two committed through a streaming sink, one left
+    # behind by a batch writer outside the sink's manifest.
+    spark.createDataFrame([("t1", "1", "a"), ("t2", None, "")], REC).write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{scratch}/src")
+    drain(
+        stream.writeStream.format("json").option("path", f"{scratch}/logs")
+        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    )
+    spark.createDataFrame([("orphan", "9", "z")], REC).write.mode("append").json(f"{scratch}/logs")
+    assert _rows(read_landing(spark, f"{scratch}/logs")) == Counter([("t1", "1", "a"), ("t2", None, "")])
+    rows, files = landing_catalog(spark, f"{scratch}/logs")
+    assert rows.count() == 2 and files.where(F.col("file_name").contains("part-")).count() == files.count()
+    inferred = read_landing_inferred(spark, f"{scratch}/logs")
+    assert inferred.columns == ["agent", "ip", "timestamp"] and inferred.count() == 2
