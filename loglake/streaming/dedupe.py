@@ -3,12 +3,12 @@
 Each micro-batch keeps, per distinct payload, its earliest message by
 (broker timestamp, partition, offset), then drops payloads kept by an earlier
 batch.  Kept payloads are remembered in a table of their own, written per
-batch and partitioned by arrival hour: a replayed batch overwrites its own
+batch and partitioned by arrival day: a replayed batch overwrites its own
 folder and compares only with batches before it, so a restart neither loses
 nor repeats a message.  All NULL payloads count as one payload.
 
 With ``retention`` a batch compares only with payloads that arrived within
-that long before its earliest message; the hour partitions outside it are
+that long before its earliest message; day partitions outside it are
 pruned, so a batch's cost stays bounded however long the stream has run.
 Producer retries repeat a message within seconds, so an hour loses none of
 them.  Without it every earlier payload is compared.
@@ -24,7 +24,7 @@ from loglake.functions.lines import decode_payload, line_field, split_line
 from loglake.session import path_exists
 from loglake.streaming.runner import with_trigger
 
-HOUR_FORMAT = "yyyy-MM-dd'T'HH"
+DAY_FORMAT = "yyyy-MM-dd"
 
 
 def earliest_per_payload(messages: DataFrame) -> DataFrame:
@@ -54,14 +54,13 @@ def kept_records(kept: DataFrame) -> DataFrame:
 
 
 def _earlier_payloads(spark, seen_path: str, batch_id: int, batch: DataFrame, retention_s: int | None) -> DataFrame:
-    seen = spark.read.schema("value binary, batch int, hour string").parquet(seen_path).where(F.col("batch") < batch_id)
+    schema = "value binary, timestamp timestamp, batch int, day string"
+    seen = spark.read.schema(schema).parquet(seen_path).where(F.col("batch") < batch_id)
     if retention_s is not None:
         start = batch.agg(F.min("timestamp").alias("t")).first().t
         if start is not None:
-            floor = spark.range(1).select(
-                F.date_format(F.lit(start) - F.make_dt_interval(secs=F.lit(retention_s)), HOUR_FORMAT).alias("h")
-            ).first().h
-            seen = seen.where(F.col("hour") >= F.lit(floor))
+            since = F.lit(start) - F.make_dt_interval(secs=F.lit(retention_s))
+            seen = seen.where((F.col("day") >= F.date_format(since, DAY_FORMAT)) & (F.col("timestamp") >= since))
     return seen.select("value")
 
 
@@ -85,10 +84,9 @@ def start_dedupe(
             fresh = firsts
         fresh = fresh.persist()
         try:
-            hour = F.coalesce(F.date_format("timestamp", HOUR_FORMAT), F.lit("none"))
-            fresh.select("value", hour.alias("hour")).write.mode("overwrite").partitionBy("hour").parquet(
-                f"{seen_path}/batch={batch_id}"
-            )
+            day = F.coalesce(F.date_format("timestamp", DAY_FORMAT), F.lit("none"))
+            remembered = fresh.select("value", "timestamp", day.alias("day")).hint("rebalance", "day")
+            remembered.write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
             kept_records(fresh).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
         finally:
             fresh.unpersist()
