@@ -42,6 +42,14 @@ class LakeTables:
         tasks = self.spark.read.parquet(self.path(name)).rdd.getNumPartitions()
         return cores if tasks < cores else None
 
+    def state_partitions(self, name: str = "topic_records") -> int:
+        """State partitions for a new stream over a table: its scan tasks,
+        at least the cores, at most the session's shuffle partitions."""
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = self.spark.read.parquet(self.path(name)).rdd.getNumPartitions()
+        limit = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(limit, max(cores, tasks))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -21,11 +21,16 @@ from loglake.sources.topic import read_topic_stream
 from loglake.streaming import dedupe as D
 from loglake.streaming import landing as LD
 from loglake.streaming import windowed as W
-from loglake.streaming.runner import await_all, drain
+from loglake.streaming.runner import await_all, drain, state_partitions
 
 METRIC_KEYS = {"ip": "ip", "agent": "agent", "day": "day"}
 
 
+def _sized(spark: SparkSession, tables_dir: str):
+    """State partitions sized to the topic table for a stream started inside."""
+    return state_partitions(spark, LakeTables(spark, tables_dir).state_partitions())
+
+
 def _parsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.parsed_topic_stream(spark, LakeTables(spark, tables_dir).topic_source())
 
@@ -49,7 +54,9 @@ def source_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _windowed(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     run = new_run_dir(spark, f"stream_counts_by_{key}")
     counts = W.windowed_count(_parsed_stream(spark, tables_dir), key)
-    drain(W.start_window_query(counts, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    with _sized(spark, tables_dir):
+        q = W.start_window_query(counts, f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
     return spark.read.schema(windowed_metric_schema(key)).json(f"{run}/out")
 
 
@@ -77,13 +84,14 @@ def stream_metrics_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_metrics_fan_out")
     parsed = _parsed_stream(spark, tables_dir)
     queries = []
-    for metric, key in METRIC_KEYS.items():
-        counts = W.windowed_count(parsed, key)
-        queries.append(
-            W.start_window_query(
-                counts, f"{run}/{metric}", f"{run}/checkpoints/{metric}", name=None, available_now=True
+    with _sized(spark, tables_dir):
+        for metric, key in METRIC_KEYS.items():
+            counts = W.windowed_count(parsed, key)
+            queries.append(
+                W.start_window_query(
+                    counts, f"{run}/{metric}", f"{run}/checkpoints/{metric}", name=None, available_now=True
+                )
             )
-        )
     await_all(spark, queries)
     parts = []
     for metric, key in METRIC_KEYS.items():
@@ -98,7 +106,9 @@ def sliding_window_counts_by_ip(spark: SparkSession, tables_dir: str) -> DataFra
     """Hits per address in 10-minute windows sliding every 5 minutes."""
     run = new_run_dir(spark, "sliding_window_counts_by_ip")
     counts = W.windowed_count(_parsed_stream(spark, tables_dir), "ip", slide="5 minutes")
-    drain(W.start_window_query(counts, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    with _sized(spark, tables_dir):
+        q = W.start_window_query(counts, f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
     return spark.read.schema(windowed_metric_schema("ip")).json(f"{run}/out")
 
 
@@ -106,7 +116,9 @@ def daily_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per UTC day, with one-day windows and 10 minutes of lateness."""
     run = new_run_dir(spark, "daily_stream_counts")
     counts = W.windowed_count(_parsed_stream(spark, tables_dir), None, size="1 day")
-    drain(W.start_window_query(counts, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    with _sized(spark, tables_dir):
+        q = W.start_window_query(counts, f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
     schema = T.StructType([f for f in windowed_metric_schema("x").fields if f.name != "x"])
     return spark.read.schema(schema).json(f"{run}/out")
 
@@ -115,7 +127,9 @@ def top_ips_per_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """The three busiest addresses of each closed 10-minute window."""
     run = new_run_dir(spark, "top_ips_per_window_stream")
     counts = W.windowed_count(_parsed_stream(spark, tables_dir), "ip")
-    drain(W.start_top_per_window_query(counts, "ip", 3, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    with _sized(spark, tables_dir):
+        q = W.start_top_per_window_query(counts, "ip", 3, f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
     schema = "window_start timestamp, window_end timestamp, rank int, ip string, count bigint"
     if not path_exists(spark, f"{run}/out"):
         return spark.createDataFrame([], schema)
@@ -128,7 +142,9 @@ def ip_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed 30-minute-gap sessions per address over the topic stream."""
     run = new_run_dir(spark, "ip_session_stream")
     sessions = W.session_counts(_parsed_stream(spark, tables_dir), "ip")
-    drain(W.start_window_query(sessions, f"{run}/out", f"{run}/checkpoint", available_now=True))
+    with _sized(spark, tables_dir):
+        q = W.start_window_query(sessions, f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
     schema = "ip string, session_start timestamp, session_end timestamp, hits bigint"
     return spark.read.schema(schema).json(f"{run}/out")
 

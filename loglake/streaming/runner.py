@@ -9,6 +9,7 @@ query that is still running.
 
 from __future__ import annotations
 
+import contextlib
 import time
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loglake.session import path_exists
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries inside this block with ``n`` state partitions.
+
+    A streaming query copies the session's settings when it starts and its
+    first checkpoint fixes the shuffle partition count of its state for
+    good, so the setting is changed only around ``start()`` and restored.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None = None) -> DataStreamWriter:
     """Apply an availableNow or processing-time trigger, or none."""
     if available_now:
