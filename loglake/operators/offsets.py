@@ -5,10 +5,11 @@ offset range ``[start_offset, end_offset)`` the batch read.  A repeated row
 (a batch logged again after a restart) counts once.
 
 Counting the messages of a partition below an offset is done without a range
-join: messages are counted per fixed-width offset bucket (a small table), and
-only the one bucket holding the threshold is joined message by message, on
-(partition, bucket).  Work per threshold is bounded by the bucket width, and
-no task holds a whole partition however large it grows.
+join: messages are counted per fixed-width offset bucket (a small table whose
+running totals answer "how many before this bucket"), and only the one bucket
+holding the threshold is joined message by message, on (partition, bucket).
+Work per threshold is bounded by the bucket width, and no task holds a whole
+partition's messages however large it grows.
 """
 
 from __future__ import annotations
@@ -31,7 +32,16 @@ def count_below(
 ) -> DataFrame:
     """For each threshold row (``partition, threshold, ...``), the partition's
     messages with ``offset < threshold``, as column ``name`` (NULL threshold:
-    NULL).  Distinct (partition, threshold) pairs are counted once."""
+    NULL).  Distinct (partition, threshold) pairs are counted once.
+
+    Messages below the threshold's bucket come from a running total of
+    per-bucket counts, looked up as of the bucket before the threshold's:
+    each threshold is merged into its partition's bucket sequence as a marker
+    row and takes the last running total before it.  That window holds one
+    row per non-empty bucket plus the thresholds, never the messages.  The
+    messages inside the threshold's own bucket are counted by an equi-join on
+    (partition, bucket), bounded by the bucket width.
+    """
     msgs = messages.select("partition", "offset", F.floor(F.col("offset") / F.lit(bucket)).alias("_b"))
     per_bucket = msgs.groupBy("partition", "_b").agg(F.count(F.lit(1)).alias("_n"))
     keys = ["partition", "threshold"]
@@ -41,11 +51,24 @@ def count_below(
         .distinct()
         .withColumn("_tb", F.floor(F.col("threshold") / F.lit(bucket)))
     )
+    running = per_bucket.select(
+        "partition",
+        F.col("_b").cast("double").alias("_pos"),
+        F.lit(None).cast("long").alias("threshold"),
+        F.sum("_n").over(Window.partitionBy("partition").orderBy("_b")).alias("_cum"),
+    )
+    markers = th.select(
+        "partition",
+        (F.col("_tb").cast("double") - F.lit(0.5)).alias("_pos"),
+        "threshold",
+        F.lit(None).cast("long").alias("_cum"),
+    )
+    w = Window.partitionBy("partition").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     full = (
-        th.join(per_bucket, on="partition")
-        .where(F.col("_b") < F.col("_tb"))
-        .groupBy(*keys)
-        .agg(F.sum("_n").alias("_full"))
+        running.unionByName(markers)
+        .withColumn("_full", F.last("_cum", ignorenulls=True).over(w))
+        .where(F.col("threshold").isNotNull())
+        .select(*keys, "_full")
     )
     edge = (
         join_small(msgs.withColumnRenamed("_b", "_tb"), th, on=["partition", "_tb"])
