@@ -73,7 +73,7 @@ RESUME_LANDING_AFTER_STOP_SQL = (
 IP_SESSION_STREAM_SQL = (
     f"WITH t AS (SELECT ip, et FROM {PARSED_LOGS} WHERE et IS NOT NULL), "
     f"g AS (SELECT ip, et, CASE WHEN epoch_us(et) - epoch_us(lag(et) OVER (PARTITION BY ip ORDER BY et)) "
-    f">= 1800000000 THEN 1 ELSE 0 END AS nw FROM t), "
+    f"> 1800000000 THEN 1 ELSE 0 END AS nw FROM t), "
     f"s AS (SELECT ip, et, sum(nw) OVER (PARTITION BY ip ORDER BY et ROWS UNBOUNDED PRECEDING) AS sid FROM g), "
     f"x AS (SELECT ip, min(et) AS session_start, max(et) AS session_end, count(*) AS hits FROM s GROUP BY ip, sid) "
     f"SELECT * FROM x WHERE session_end + INTERVAL 30 MINUTE <= (SELECT max(et) FROM t) - INTERVAL 10 MINUTE"

@@ -115,9 +115,9 @@ def start_top_per_window_query(
 def session_counts(parsed: DataFrame, key: str = "ip", gap: str = "30 minutes", lateness: str | None = LATENESS) -> DataFrame:
     """Activity sessions per ``key``: ``key, session_start, session_end, hits``.
 
-    A session window grows while hits arrive less than ``gap`` apart and
-    closes ``gap`` after its last hit; in append mode it is written once the
-    watermark passes that point.  ``session_end`` is the last hit's time.
+    A session window grows while hits arrive at most ``gap`` apart (windows
+    that touch merge) and closes ``gap`` after its last hit; in append mode
+    it is written once the watermark passes that point.  ``session_end`` is the last hit's time.
     A NULL key is a group of its own, like the other streamed counts, so
     the watermark is computed over every timed row.
     """

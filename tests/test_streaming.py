@@ -186,3 +186,15 @@ def test_dedupe_retention_forgets_old_payloads(spark, scratch):
         )
     assert spark.read.parquet(f"{scratch}/all/out").count() == 1
     assert spark.read.parquet(f"{scratch}/hour/out").count() == 2
+
+
+def test_stream_sessions_merge_hits_exactly_one_gap_apart(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    times = ["00:00", "00:30", "01:10", "03:00"]
+    _write_batch(spark, f"{scratch}/topic", [f"2024-01-01 {t}:00,10.0.0.1,A/1" for t in times], 0)
+    source = TopicSource(fmt="parquet", path=f"{scratch}/topic")
+    sessions = W.session_counts(parsed_topic_stream(spark, source), "ip")
+    drain(W.start_window_query(sessions, f"{scratch}/out", f"{scratch}/ck", available_now=True))
+    got = spark.read.schema("ip string, session_start timestamp, session_end timestamp, hits bigint").json(f"{scratch}/out")
+    rows = sorted((r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.hits) for r in got.collect())
+    assert rows == [("00:00", "00:30", 2), ("01:10", "01:10", 1)]
