@@ -247,3 +247,17 @@ def hot_address_share(records: DataFrame) -> DataFrame:
         (-F.col("_net.neg")).cast("long").alias("top_subnet_hits"),
         ((-F.col("_net.neg")) / F.col("hits")).alias("top_subnet_share"),
     )
+
+
+def agent_case_variants(records: DataFrame) -> DataFrame:
+    """Agents that differ only in letter case or surrounding spaces.
+
+    ``agent_key, agent, hits, spellings``: one row per spelling of a key
+    (lower-cased, trimmed agent) that has at least two spellings.  Hits are
+    counted per spelling first, so the window per key holds one row per
+    spelling, never the hits.
+    """
+    per_agent = group_without_nulls(records, ["agent"], ["agent"], F.count(F.lit(1)).alias("hits"))
+    keyed = per_agent.withColumn("agent_key", F.lower(F.trim(F.col("agent"))))
+    spellings = keyed.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("agent_key")))
+    return spellings.where(F.col("spellings") >= 2).select("agent_key", "agent", "hits", "spellings")

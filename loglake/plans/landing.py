@@ -111,6 +111,11 @@ def hot_address_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.hot_address_share(_landing(spark, tables_dir))
 
 
+def agent_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent spellings that differ only in case or surrounding spaces, with their hits."""
+    return T.agent_case_variants(_landing(spark, tables_dir))
+
+
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sink batch: files, committed files, bytes, size range, rows and orphaned rows."""
     tables = LakeTables(spark, tables_dir)

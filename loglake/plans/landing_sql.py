@@ -134,3 +134,9 @@ HOT_ADDRESS_SHARE_SQL = (
     f"CAST(t.subnet AS VARCHAR) AS top_subnet, CAST(t.n AS BIGINT) AS top_subnet_hits, t.n / hits AS top_subnet_share "
     f"FROM d LEFT JOIN i ON i.day = d.day AND i.r = 1 LEFT JOIN t ON t.day = d.day AND t.r = 1"
 )
+
+AGENT_CASE_VARIANTS_SQL = (
+    f"WITH a AS (SELECT agent, count(*) AS hits FROM {LANDING} WHERE agent IS NOT NULL GROUP BY agent), "
+    "k AS (SELECT lower(trim(agent)) AS agent_key, agent, hits, count(*) OVER (PARTITION BY lower(trim(agent))) "
+    "AS spellings FROM a) SELECT agent_key, agent, hits, spellings FROM k WHERE spellings >= 2"
+)
