@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglake.functions.times import event_time
+
 
 def landing_file_stats(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per sink batch: files, committed files, bytes, size range and rows.
@@ -72,3 +74,22 @@ def compaction_bin_plan(files: DataFrame, target_bytes: int = 128 * 1024 * 1024)
         F.count(F.lit(1)).over(w_bin).alias("bin_files"),
         F.sum("size_bytes").over(w_bin).cast("long").alias("bin_bytes"),
     )
+
+
+def landing_freshness(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per sink batch: newest event time held, when its files were written, delay.
+
+    ``batch_id, newest_event, written_at, delay_s`` over committed files; the
+    newest event is the greatest parsed time of the batch's rows (batches
+    whose rows hold no parseable time are left out).  Rows reduce to one
+    value per file before the file-level join.
+    """
+    per_file = rows.groupBy("file_name").agg(F.max(event_time(F.col("timestamp"))).alias("_newest"))
+    committed = files.where(F.col("committed")).select("file_name", "batch_id", "modified_at")
+    per_batch = committed.join(per_file, on="file_name").groupBy("batch_id").agg(
+        F.max("_newest").alias("newest_event"), F.max("modified_at").alias("written_at")
+    )
+    delay = (F.unix_micros("written_at") - F.unix_micros("newest_event")) / F.lit(1_000_000.0)
+    return per_batch.where(F.col("newest_event").isNotNull()).select(
+        "batch_id", "newest_event", "written_at", delay.alias("delay_s")
+    )

@@ -9,6 +9,7 @@ from loglake.operators import records as R
 from loglake.operators import traffic as T
 from loglake.operators.counts import count_by
 from loglake.operators.files import landing_file_stats as file_stats
+from loglake.operators.files import landing_freshness as landing_delay
 from loglake.plans.catalog import LakeTables
 
 
@@ -116,6 +117,12 @@ def agent_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.agent_case_variants(_landing(spark, tables_dir))
 
 
+def landing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing batch, how long after its newest event its files were written."""
+    tables = LakeTables(spark, tables_dir)
+    return landing_delay(tables.read("landing_files"), tables.read("landing_rows"))
+
+
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sink batch: files, committed files, bytes, size range, rows and orphaned rows."""
     tables = LakeTables(spark, tables_dir)

@@ -140,3 +140,11 @@ AGENT_CASE_VARIANTS_SQL = (
     "k AS (SELECT lower(trim(agent)) AS agent_key, agent, hits, count(*) OVER (PARTITION BY lower(trim(agent))) "
     "AS spellings FROM a) SELECT agent_key, agent, hits, spellings FROM k WHERE spellings >= 2"
 )
+
+LANDING_FRESHNESS_SQL = (
+    f"WITH pf AS (SELECT file_name, max({_ET}) AS newest FROM landing_rows GROUP BY file_name), "
+    "b AS (SELECT batch_id, max(newest) AS newest_event, max(timezone('UTC', modified_at)) AS written_at "
+    "FROM landing_files f JOIN pf USING (file_name) WHERE committed GROUP BY batch_id) "
+    "SELECT batch_id, newest_event, written_at, (epoch_us(written_at) - epoch_us(newest_event)) / 1e6 AS delay_s "
+    "FROM b WHERE newest_event IS NOT NULL"
+)

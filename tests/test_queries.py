@@ -77,6 +77,7 @@ CASES = [
     (streams.resume_landing_after_stop, streams_sql.RESUME_LANDING_AFTER_STOP_SQL),
     (landing.hot_address_share, landing_sql.HOT_ADDRESS_SHARE_SQL),
     (landing.agent_case_variants, landing_sql.AGENT_CASE_VARIANTS_SQL),
+    (landing.landing_freshness, landing_sql.LANDING_FRESHNESS_SQL),
     (streams.ip_session_stream, streams_sql.IP_SESSION_STREAM_SQL),
     (streams.sink_console_preview, streams_sql.SINK_CONSOLE_PREVIEW_SQL),
 ]
