@@ -17,6 +17,8 @@ from loglake.llm import (
     languages,
     piece_bpe,
     quality_rules,
+    repeated_text,
+    shingle_join,
     source_mixing,
     text_probability,
     token_blocks,
@@ -112,3 +114,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     carried = {"doc_id": F.col("doc_id"), "held_out": held_out}
     scored = toxic_passages.score_toxicity(documents, model, carried)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated_strings(documents).drop("text", "kept_text")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.link_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
