@@ -91,7 +91,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     repeated = F.when(F.col("triples").isNull(), 0).otherwise(F.size(F.array_distinct(covered)))
     rows = rows.withColumn("n_repeat_words", repeated.cast("long")).drop("triples")
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
-    failures = sum(bits[1:], bits[0]).cast("long")
+    # An expression that depends on the task keeps Spark from copying all measurements into filters on the bits.
+    nothing = F.when(F.spark_partition_id() < 0, 1).otherwise(0)
+    failures = sum(bits, nothing).cast("long")
     return rows.withColumn("failures", failures).select("row.*", *added)
 
 
