@@ -3,7 +3,9 @@
 Documents with the same set of shingles form one class and are handled once.
 Two classes can only be similar enough if they share one of their first shingles
 in a fixed order (prefix filter).  Long shingles come first in this order, since
-they are rare.  All classes with a common first shingle form a group.
+they are rare.  Of twice as many first shingles they must share so many that
+most documents with a common passage alone are left out at once.  All remaining
+classes with a common first shingle form a group.
 
 Each group is searched with a signature tree.  Its leaves hold a few classes of
 neighbouring sizes; each node holds their range of sizes and a bitmap of all
@@ -183,6 +185,11 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, buckets: int) -> D
     return rows.groupBy("bucket").applyInArrow(_search(percent), "a long, b long")
 
 
+def _most_missing(n, percent: int):
+    """How many of a set's ``n`` shingles a similar set can lack."""
+    return n * (100 - percent) // 100
+
+
 def link_documents(
     docs: DataFrame, percent: int = 90, size: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -202,7 +209,7 @@ def link_documents(
     def measure(batches):
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), size)
-            first = [s[: len(s) - -(-percent * len(s) // 100) + 1].tobytes() for s in sets]
+            first = [s[: 2 * _most_missing(len(s), percent) + 1].tobytes() for s in sets]
             nodes = [int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -219,7 +226,10 @@ def link_documents(
     schema = f"version long, doc {kind}, n_shingles long, node long, first binary"
     measured = stored(texts.select("doc", "version", "text").mapInArrow(measure, schema), "shingle-counts")
     classes = measured.where("node is not null").groupBy("node").agg(
-        F.min("doc").alias("least"), F.min("version").alias("version"), F.first("first").alias("first")
+        F.min("doc").alias("least"),
+        F.max(F.struct("doc", "version")).alias("at"),
+        F.first("n_shingles").alias("n"),
+        F.first("first").alias("first"),
     )
     classes = stored(classes, "shingle-classes")
 
@@ -232,18 +242,27 @@ def link_documents(
 
     packed = classes.select("node", "first").mapInArrow(spread, "bucket int, hashes binary, owners binary")
     shared = shared_hashes(packed).withColumnRenamed("owner", "node")
-    chosen = shared.join(classes.select("node", "version"), "node")
+    n_common = F.aggregate("hashes", F.lit(0), lambda n, x: n + F.octet_length(x)) / 8
+    smaller = F.ceil(F.col("n") * percent / 100)
+    chosen = (
+        shared.join(classes.select("node", "n", "at.*"), "node")
+        .where(n_common > F.floor(smaller * (100 - percent) / 100))
+        .withColumnRenamed("doc", "chosen")
+    )
 
     def gather(batches):
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), size)
-            common = [np.sort(np.frombuffer(b"".join(x), np.int64)) for x in batch.column("hashes").to_pylist()]
+            common = []
+            for own, x in zip(sets, batch.column("hashes").to_pylist(), strict=True):
+                first = own[: _most_missing(len(own), percent) + 1]
+                common.append(first[np.isin(first, np.frombuffer(b"".join(x), np.uint64))].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(common, pa.list_(pa.int64()))],
                 ["node", "shingles", "common"],
             )
 
-    once = texts.select("version", "text").join(chosen, "version").dropDuplicates(["node"])
+    once = texts.join(chosen, "version").where(F.col("doc").eqNullSafe(F.col("chosen")))
     sets = stored(
         once.select("node", "text", "hashes").mapInArrow(gather, "node long, shingles binary, common array<long>"), "shingle-sets"
     )
