@@ -34,7 +34,7 @@ from loglake.llm.hash_exchange import by_bucket, joined, shared_hashes
 from loglake.llm.scratch import stored
 
 LENGTH = 50
-GRAM = 20
+GRAM = 26
 #: Bytes before an anchor that a string holding it can start with.
 LEFT = LENGTH - GRAM
 SLICE_BYTES = 4 << 20
@@ -195,12 +195,14 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         rows.join(shared, "doc", "left").withColumn("version", F.when(F.col("hashes").isNotNull(), F.xxhash64("text"))),
         "shared-anchors",
     )
-    runs = state.where("hashes is not null").select("doc", "version", "text", "hashes").dropDuplicates(["doc", "version"])
-    schema = "bucket int, n int, shared binary, rest binary, lefts binary, docs binary, versions binary, places binary"
+    runs = state.where("hashes is not null").select("doc", "version", "text", "hashes")
+    schema = "bucket int, n int, shared binary, rest binary, lefts binary, docs binary, versions binary, places binary, room binary"
     merged = runs.mapInArrow(_suffix_runs(buckets), schema).groupBy("bucket")
     spans = merged.applyInArrow(_merged_spans, "doc long, version long, spans binary")
     spans = stored(spans.groupBy("doc", "version").agg(F.collect_list("spans").alias("spans")), "repeated-spans")
-    whole = state.join(spans, ["doc", "version"], "left").select("row", "text", "spans")
+    joined_spans = state.where("hashes is not null").join(spans, ["doc", "version"], "left").select("row", "text", "spans")
+    alone = state.where("hashes is null").select("row", "text", F.lit(None).cast("array<binary>").alias("spans"))
+    whole = joined_spans.union(alone)
     struct = whole.schema["row"].dataType.simpleString()
     out = whole.mapInArrow(
         _without_spans, f"row {struct}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
@@ -247,12 +249,13 @@ def _suffix_runs(buckets: int):
                 own, right = own[by], right[by]
                 rest = right[np.arange(LENGTH) >= shared[:, None]]
                 left = padded[at[own][:, None] + np.arange(LEFT)]
-                places = np.stack([at[own] - offsets[row[own]], lefts[own], rights[own]], 1)
-                binary = (shared, rest, left, docs[own], versions[own], places.astype(np.int32))
+                room = np.concatenate([lefts[own], rights[own]]).astype(np.uint8)
+                places = (at[own] - offsets[row[own]]).astype(np.int32)
+                binary = (shared, rest, left, docs[own], versions[own], places, room)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b], pa.int32()), pa.array([len(own)], pa.int32())]
                     + [pa.array([x.tobytes()], pa.binary()) for x in binary],
-                    ["bucket", "n", "shared", "rest", "lefts", "docs", "versions", "places"],
+                    ["bucket", "n", "shared", "rest", "lefts", "docs", "versions", "places", "room"],
                 )
 
     return run
@@ -274,7 +277,9 @@ def _merged_spans(table: pa.Table) -> pa.Table:
     order = (np.cumsum(sizes) - sizes)[run_of] + place_of
     left = joined(table, "lefts", np.uint8).reshape(-1, LEFT)[order]
     docs, versions = (joined(table, c, np.int64)[order] for c in ("docs", "versions"))
-    at, lefts, rights = joined(table, "places", np.int32).reshape(-1, 3)[order].T.astype(np.int64)
+    at = joined(table, "places", np.int32)[order].astype(np.int64)
+    room = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in table.column("room").to_pylist()]
+    lefts, rights = np.concatenate(room, 1)[:, order].astype(np.int64)
     low, high = _repeated_spans(left, lefts, rights, shared, docs)
     # Strings that hold the same anchor overlap, so together they are one span.
     found = np.flatnonzero(low >= 0)
