@@ -22,4 +22,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_table_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    # Spark deletes shuffle files once their handles are collected; a busy disk shouldn't wait for that.
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)

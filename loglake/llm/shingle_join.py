@@ -171,11 +171,19 @@ def _search(percent: int):
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Links within groups.  ``members`` has ``(first, node, component)``; groups of one component are left out."""
+    """Links within groups.
+
+    ``members`` has ``(first, node, component)``.  Groups of one component are
+    left out, and of groups with the same members one is searched.
+    """
     groups = members.groupBy("first").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
-    blocks = groups.where("low != high").select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    groups = groups.where("low != high").groupBy("n", "members").agg(F.min("first").alias("first"))
+    blocks = groups.select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "first").withColumn("own", own)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
