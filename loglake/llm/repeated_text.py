@@ -34,7 +34,7 @@ from loglake.llm.hash_exchange import by_bucket, joined, shared_hashes
 from loglake.llm.scratch import stored
 
 LENGTH = 50
-GRAM = 26
+GRAM = 20
 #: Bytes before an anchor that a string holding it can start with.
 LEFT = LENGTH - GRAM
 SLICE_BYTES = 4 << 20
