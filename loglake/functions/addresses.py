@@ -45,8 +45,8 @@ def _ipv6_pattern() -> str:
     return "|".join(f"({f})" for f in forms)
 
 
-IPV4_PATTERN = rf"^{_IPV4}$"
-IPV6_PATTERN = rf"^({_ipv6_pattern()})$"
+IPV4_PATTERN = rf"^{_IPV4}\z"
+IPV6_PATTERN = rf"^({_ipv6_pattern()})\z"
 
 
 def is_ipv4(ip: Column) -> Column:

@@ -20,7 +20,7 @@ from loglake.config import DEFAULT_TOPIC, LakeLayout, TopicSource
 from loglake.jobs.batch import write_batch_metrics
 from loglake.jobs.filelog import FileLog
 from loglake.jobs.maintenance import DEFAULT_TARGET_BYTES, append_new_files, clean_and_append, compact_new_files
-from loglake.session import build_session
+from loglake.session import DELTA_SETTINGS, build_session, work_root
 from loglake.sources.landing import landing_catalog, read_landing
 from loglake.sources.tables import read_staged
 from loglake.streaming import windowed as W
@@ -126,7 +126,9 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     """Run one job in a session configured for the lake."""
     args = parser().parse_args(argv)
-    spark = build_session(f"loglake-{args.job}", args.master)
+    delta = getattr(args, "table_format", None) == "delta"
+    spark = build_session(f"loglake-{args.job}", args.master, DELTA_SETTINGS if delta else None)
+    work_root(spark)
     JOBS[args.job](spark, args)
 
 

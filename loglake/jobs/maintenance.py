@@ -61,9 +61,9 @@ def compact_new_files(
     if n_files == 0:
         return RunSummary(batch_id, 0, 0)
     chosen = join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
-    n_out = max(1, min(n_files, math.ceil(n_bytes / target_bytes)))
+    n_out = max(1, math.ceil(n_bytes / target_bytes))
     out = f"{output_path}/batch={batch_id}"
-    chosen.coalesce(n_out).write.mode("overwrite").format(fmt).save(out)
+    chosen.repartition(n_out).write.mode("overwrite").format(fmt).save(out)
     written = chosen.sparkSession.read.schema(chosen.schema).format(fmt).load(out).count()
     log.record(taken, query_name, batch_id)
     return RunSummary(batch_id, n_files, written)

@@ -58,14 +58,14 @@ def compact_files(spark: SparkSession, tables_dir: str, target_bytes: int = DEFA
     """Rewrite the whole landing table into a new path as few large files.
 
     The file count is the committed bytes divided by the target size, rounded
-    up; ``coalesce`` merges input splits without a shuffle.
+    up; the rows are dealt out evenly, so each file holds about that size.
     """
     tables = LakeTables(spark, tables_dir)
     files = tables.read("landing_files").where(F.col("committed"))
     stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum("size_bytes").alias("b")).first()
-    n_out = max(1, min(int(stats.n or 1), -(-int(stats.b or 0) // target_bytes)))
+    n_out = max(1, -(-int(stats.b or 0) // target_bytes))
     out = f"{new_run_dir(spark, 'compact_files')}/merged"
-    tables.landing().coalesce(n_out).write.mode("overwrite").json(out)
+    tables.landing().repartition(n_out).write.mode("overwrite").json(out)
     return spark.read.schema(RECORD_SCHEMA).json(out)
 
 

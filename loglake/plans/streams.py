@@ -36,7 +36,7 @@ def _parsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message of topic ``logs``, its seven columns unchanged."""
+    """Every message of topic ``logs``, its seven columns unchanged, in offset order within a partition."""
     tables = LakeTables(spark, tables_dir)
     run = new_run_dir(spark, "source_line_stream")
     stream = read_topic_stream(spark, tables.topic_source())
@@ -48,7 +48,7 @@ def source_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start()
     )
     drain(q)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/out")
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/out").orderBy("partition", "offset")
 
 
 def _windowed(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:

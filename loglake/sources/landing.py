@@ -49,7 +49,7 @@ def read_landing_inferred(spark: SparkSession, path: str) -> DataFrame:
     for name in RECORD_COLUMNS:
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast("string"))
-    return df
+    return df.select(*sorted(df.columns))
 
 
 def committed_landing_rows(rows: DataFrame, files: DataFrame) -> DataFrame:

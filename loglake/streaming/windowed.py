@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglake.config import LATENESS, WINDOW
 from loglake.functions.times import event_day, event_time
-from loglake.streaming.runner import with_trigger
+from loglake.streaming.runner import guard_checkpoint, with_trigger
 
 ET = "event_time"
 
@@ -67,7 +67,11 @@ def start_window_query(
     name: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append closed windows to files under ``output_path``; return the query."""
+    """Append closed windows to files under ``output_path``; return the query.
+
+    A new checkpoint over existing output is refused.
+    """
+    guard_checkpoint(counts.sparkSession, output_path, checkpoint_path)
     writer = (
         counts.writeStream.outputMode("append")
         .format(fmt)
