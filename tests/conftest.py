@@ -3,6 +3,11 @@ import tempfile
 
 import pytest
 
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")]
+)
+
 from loglake.session import build_session
 
 
