@@ -45,18 +45,20 @@ def _ipv6_pattern() -> str:
     return "|".join(f"({f})" for f in forms)
 
 
-IPV4_PATTERN = rf"^{_IPV4}\z"
-IPV6_PATTERN = rf"^({_ipv6_pattern()})\z"
+# A final line break would pass "$".
+LINE_BREAK = r"[\r\n\x{85}\x{2028}\x{2029}]"
+IPV4_PATTERN = rf"^{_IPV4}$"
+IPV6_PATTERN = rf"^({_ipv6_pattern()})$"
 
 
 def is_ipv4(ip: Column) -> Column:
     """Four dot-separated decimal parts of 1 to 3 digits, each 0 to 255."""
-    return ip.rlike(IPV4_PATTERN)
+    return ip.rlike(IPV4_PATTERN) & ~ip.rlike(LINE_BREAK)
 
 
 def is_ipv6(ip: Column) -> Column:
     """A textual IPv6 address without zone, brackets or port."""
-    return ip.rlike(IPV6_PATTERN)
+    return ip.rlike(IPV6_PATTERN) & ~ip.rlike(LINE_BREAK)
 
 
 def ip_kind(ip: Column) -> Column:
