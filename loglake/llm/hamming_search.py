@@ -32,6 +32,12 @@ def _segment(code: str, i: int) -> Column:
     return F.shiftrightunsigned(code, i * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)).cast("int")
 
 
+def _flips(radius: int) -> Column:
+    """All segment values with ``radius`` bits set, as one constant array."""
+    values = [str(x) for x in range(1 << SEGMENT_BITS) if x.bit_count() == radius]
+    return F.split(F.lit(" ".join(values)), " ").cast("array<int>")
+
+
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest rows of every query, exactly.
 
@@ -54,14 +60,15 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     best, done = None, []
     by_query = Window.partitionBy("query_id").orderBy("distance", "id")
     for radius in range(SEGMENT_BITS + 1):
-        flips = F.filter(F.sequence(F.lit(0), F.lit((1 << SEGMENT_BITS) - 1)), lambda x: F.bit_count(x) == radius)
+        flips = _flips(radius)
         probes = open_queries.select(
             "query_id",
             "query",
             F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment("query", i).alias("own")) for i in range(SEGMENTS)])).alias("at"),
         ).select("query_id", "query", "at.segment", F.explode(F.transform(flips, lambda x: x.bitwiseXOR(F.col("at.own")))).alias("value"))
         found = (
-            probes.join(index, ["segment", "value"])
+            # Probes multiply with the radius, far beyond the size that Spark estimates for a broadcast.
+            probes.hint("merge").join(index, ["segment", "value"])
             .select("query_id", "code", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
             .distinct()
             .join(few, "code")
