@@ -16,10 +16,10 @@ from loglake.config import LakeLayout
 from loglake.functions.times import event_day, event_time
 from loglake.jobs.filelog import FileLog, new_files
 from loglake.operators.counts import count_by_each
-from loglake.operators.joins import join_small
-from loglake.schemas import METRIC_SCHEMA, RECORD_COLUMNS
+from loglake.schemas import METRIC_SCHEMA
 from loglake.session import work_root
 from loglake.sinks.files import write_json_overwrite
+from loglake.sources.landing import rows_of_files
 
 # Metric name, key column and output folder of each batch metric table.
 BATCH_METRICS = (("ip", "ip", "ip"), ("agent", "agent", "agent"), ("day", "day", "daily"))
@@ -67,7 +67,7 @@ def update_metrics_incrementally(
     spark = rows.sparkSession
     run_id = log.next_batch_id(query_name)
     taken = new_files(files, log, query_name).select("file_name", "modified_at").checkpoint(eager=True)
-    fresh = join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
+    fresh = rows_of_files(rows, taken)
     delta = metric_counts(fresh)
     if run_id > 0:
         stored = spark.read.schema(METRIC_SCHEMA).parquet(f"{state_path}/run={run_id - 1}")

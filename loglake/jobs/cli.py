@@ -33,7 +33,7 @@ STREAM_METRICS = (("ip", "ip"), ("agent", "agent"), ("day", "daily"))
 def _source(args) -> TopicSource:
     if args.topic_path:
         return TopicSource(fmt="parquet", topic=args.topic, path=args.topic_path)
-    return TopicSource(fmt="kafka", topic=args.topic, bootstrap_servers=args.servers)
+    return TopicSource(fmt="kafka", topic=args.topic, bootstrap_servers=args.servers, max_offsets_per_trigger=args.max_offsets)
 
 
 def land(spark, args) -> None:
@@ -111,6 +111,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", default=DEFAULT_TOPIC)
     p.add_argument("--servers", help="Kafka bootstrap servers")
     p.add_argument("--topic-path", help="folder of messages in the Kafka column layout (instead of Kafka)")
+    p.add_argument("--max-offsets", type=int, help="most Kafka messages in one micro-batch (default: all there are)")
     p.add_argument("--once", action="store_true", help="drain available input, then stop")
     p.add_argument("--preview", action="store_true", help="also print each landed batch (10 rows)")
     p.add_argument("--window", default="10 minutes")

@@ -10,15 +10,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglake.jobs.filelog import FileLog, new_files
-from loglake.operators.joins import join_small
 from loglake.operators.lake import rows_missing_from
 from loglake.operators.records import clean
-from loglake.schemas import RECORD_COLUMNS
 from loglake.sinks.lake import append_to_table
+from loglake.sources.landing import rows_of_files
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -60,7 +59,7 @@ def compact_new_files(
     taken, batch_id, n_files, n_bytes = _take_new_files(files, log, query_name)
     if n_files == 0:
         return RunSummary(batch_id, 0, 0)
-    chosen = join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
+    chosen = rows_of_files(rows, taken)
     n_out = max(1, math.ceil(n_bytes / target_bytes))
     out = f"{output_path}/batch={batch_id}"
     chosen.repartition(n_out).write.mode("overwrite").format(fmt).save(out)
@@ -79,17 +78,19 @@ def append_new_files(
 ) -> tuple[RunSummary, DataFrame]:
     """Append the rows of not-yet-appended files to the log table, once.
 
-    Returns the run summary and the appended rows (read from the run's
-    materialised input, not from the table).  With Delta the append carries
+    Returns the run summary and the appended rows (read again from the taken
+    landing files, which never change, when they are used).  With Delta the append carries
     the run's batch id as its transaction version, so a rerun after a failure
     between the append and the log record does not append twice.
     """
     taken, batch_id, n_files, _ = _take_new_files(files, log, query_name)
-    chosen = join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)
-    chosen = chosen.checkpoint(eager=True)
-    n_rows = chosen.count()
+    chosen = rows_of_files(rows, taken)
+    n_rows = 0
     if n_files:
-        append_to_table(chosen, table_path, fmt, txn=(f"loglake-{query_name}", batch_id))
+        appended = Observation()
+        counted = chosen.observe(appended, F.count(F.lit(1)).alias("rows"))
+        append_to_table(counted, table_path, fmt, txn=(f"loglake-{query_name}", batch_id))
+        n_rows = appended.get["rows"]
         log.record(taken, query_name, batch_id)
     return RunSummary(batch_id, n_files, n_rows), chosen
 

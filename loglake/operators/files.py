@@ -29,43 +29,56 @@ def landing_file_stats(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def compaction_bin_plan(files: DataFrame, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Assign committed files, oldest first, to bins of about ``target_bytes``.
+    """Assign committed files to bins that each reach ``target_bytes``, all but the last.
 
-    Files are ordered by ``(modified_at, file_name)``.  A file joins bin
-    ``floor(bytes before it / target)``, so every bin but the last reaches
-    the target (a file larger than the target makes a bin of its own).  The
-    running byte total is computed per day of modification and shifted by
-    the totals of earlier days, so no single task sees the whole file list;
-    the per-day totals table has one row per day.
+    A file of at least the target is a bin of its own; these bins come first.
+    The others are taken oldest first, by ``(modified_at, file_name)``: a file
+    joins the bin in whose range the bytes before it end.  A range is as wide
+    as the target and the largest of these files together, so that a bin
+    reaches the target even where the file before it takes up its start.
+    Running totals are computed per day of modification and shifted by those
+    of earlier days, so no task sees the whole file list.
 
     Columns: ``bin, file_name, batch_id, modified_at, size_bytes,
     bin_files, bin_bytes``.
     """
-    committed = files.where(F.col("committed")).select("file_name", "batch_id", "modified_at", "size_bytes")
-    day = F.to_date("modified_at")
-    order = [F.col("modified_at"), F.col("file_name")]
-    per_day = committed.withColumn("_day", day)
-    within = per_day.withColumn(
-        "_before_in_day",
-        F.coalesce(
-            F.sum("size_bytes").over(
-                Window.partitionBy("_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+    large = F.col("size_bytes") >= target_bytes
+    committed = files.where(F.col("committed")).select(
+        "file_name",
+        "batch_id",
+        "modified_at",
+        "size_bytes",
+        F.to_date("modified_at").alias("_day"),
+        F.when(large, 1).otherwise(0).alias("_large"),
+        F.when(large, 0).otherwise(F.coalesce("size_bytes", F.lit(0))).alias("_small_bytes"),
     )
-    day_totals = per_day.groupBy("_day").agg(F.sum("size_bytes").alias("_day_bytes"))
-    day_offsets = day_totals.select(
-        "_day",
-        F.coalesce(
-            F.sum("_day_bytes").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_day_offset"),
+    totals = committed.agg(F.sum("_large").alias("large"), F.max("_small_bytes").alias("widest")).first()
+    width = target_bytes + (totals.widest or 0)
+
+    def before(column: str, *order: str, by: tuple[str, ...] = ()):
+        window = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    days = committed.groupBy("_day").agg(F.sum("_large").alias("n"), F.sum("_small_bytes").alias("b"))
+    # One row per day.
+    days = days.select(
+        F.col("_day").alias("_of"), before("n", "_day").alias("_large_offset"), before("b", "_day").alias("_offset")
     )
-    planned = within.join(day_offsets, on="_day").withColumn(
-        "bin", F.floor((F.col("_day_offset") + F.col("_before_in_day")) / F.lit(target_bytes)).cast("long")
+    order = ("modified_at", "file_name")
+    within = committed.withColumns(
+        {
+            "_large_before": before("_large", *order, by=("_day",)),
+            "_bytes_before": before("_small_bytes", *order, by=("_day",)),
+        }
+    )
+    placed = within.join(days, F.col("_day").eqNullSafe(F.col("_of"))).withColumn(
+        "bin",
+        F.when(F.col("_large") == 1, F.col("_large_offset") + F.col("_large_before"))
+        .otherwise((totals.large or 0) + F.floor((F.col("_offset") + F.col("_bytes_before")) / F.lit(width)))
+        .cast("long"),
     )
     w_bin = Window.partitionBy("bin")
-    return planned.select(
+    return placed.select(
         "bin",
         "file_name",
         "batch_id",

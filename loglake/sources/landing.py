@@ -72,18 +72,37 @@ def landing_rows_with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 def landing_catalog(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Rows (with ``file_name``) and the file list of a landing directory.
 
-    Both come from one manifest-aware scan using Spark's hidden ``_metadata``
-    columns: only committed files are listed, with their modification time
-    and size.  The sink batch of a file is not recorded in the data, so
+    Both honour the sink's manifest: only committed files are listed, with
+    their modification time and size.  Listing opens no file, and the rows
+    carry ``modified_at``, by which :func:`rows_of_files` leaves older files
+    unopened.  The sink batch of a file is not recorded in the data, so
     ``batch_id`` is 0.
     """
-    scan = spark.read.schema(RECORD_SCHEMA).json(path)
-    rows = scan.select(*RECORD_COLUMNS, F.col("_metadata.file_name").alias("file_name"))
-    files = scan.select(
+    rows = spark.read.schema(RECORD_SCHEMA).json(path).select(
+        *RECORD_COLUMNS,
         F.col("_metadata.file_name").alias("file_name"),
-        F.lit(0).cast("long").alias("batch_id"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
+    )
+    # Without its content column this source only asks for each file's status.
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(0).cast("long").alias("batch_id"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
         F.lit(True).alias("committed"),
-    ).dropDuplicates(["file_name"])
+    ).where("size_bytes > 0")
     return rows, files
+
+
+def rows_of_files(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Landing rows of the taken files (``file_name, modified_at``).
+
+    If the rows carry ``modified_at``, files older than all taken ones are
+    left out of the scan, so a run's cost follows the new files and not the
+    history.
+    """
+    if "modified_at" in rows.columns:
+        oldest = taken.agg(F.min(F.unix_micros("modified_at"))).first()[0]
+        if oldest is not None:
+            rows = rows.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+    return join_small(rows, taken.select("file_name"), on="file_name", how="left_semi").select(*RECORD_COLUMNS)

@@ -202,3 +202,35 @@ def test_landing_reader_honours_the_sink_manifest(spark, scratch):
     assert rows.count() == 2 and files.where(F.col("file_name").contains("part-")).count() == files.count()
     inferred = read_landing_inferred(spark, f"{scratch}/logs")
     assert inferred.columns == ["agent", "ip", "timestamp"] and inferred.count() == 2
+
+
+def test_a_run_opens_only_new_landing_files(spark, scratch):
+    from loglake.sources.landing import landing_catalog, rows_of_files
+
+    for i in range(10):
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        with open(f"{scratch}/landing/part-{i}.json", "w") as f:
+            f.write('{"timestamp": "2026-02-02", "ip": "10.0.0.%d", "agent": "A/1"}\n' % i)
+        os.utime(f"{scratch}/landing/part-{i}.json", (1_770_000_000 + i, 1_770_000_000 + i))
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))  # one scan task for each file
+    try:
+        rows, files = landing_catalog(spark, f"{scratch}/landing")
+        assert files.count() == 10 and rows.rdd.getNumPartitions() == 10
+        new = rows_of_files(rows, files.where("file_name = 'part-9.json'"))
+        assert [r.ip for r in new.collect()] == ["10.0.0.9"]
+        assert new.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+
+
+def test_small_files_fill_bins_to_the_target(spark):
+    from loglake.operators.files import compaction_bin_plan
+
+    sizes = [60] * 10 + [250] + [60] * 3
+    rows = [(f"f{i:02}", 0, T0 + dt.timedelta(hours=9 * i), n, True) for i, n in enumerate(sizes)]
+    bins = {}
+    for r in compaction_bin_plan(spark.createDataFrame(rows, FILES), 100).collect():
+        bins.setdefault(r.bin, []).append(r.size_bytes)
+    assert sum(map(len, bins.values())) == len(sizes) and sorted(bins) == list(range(len(bins)))
+    assert all(sum(bins[b]) >= 100 for b in sorted(bins)[:-1]) and [250] in bins.values()

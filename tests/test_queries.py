@@ -138,5 +138,4 @@ def test_bin_plan_covers_each_committed_file_once(spark, dataset):
     bins = sorted({r.bin for r in plan})
     for b in bins[:-1]:
         total = next(r.bin_bytes for r in plan if r.bin == b)
-        largest = max(r.size_bytes for r in plan)
-        assert total >= 64 * 1024 - largest
+        assert total >= 64 * 1024
