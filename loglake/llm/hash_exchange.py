@@ -28,12 +28,13 @@ def joined(table: pa.Table, column: str, dtype) -> np.ndarray:
 
 
 def shared_hashes(packed: DataFrame) -> DataFrame:
-    """``(owner, hashes)``: a list of packed arrays with each owner's hashes that others have too.
+    """``(owner, hashes, spread)``: lists of packed arrays with each owner's hashes that others have too.
 
-    ``packed`` holds rows from ``by_bucket``.
+    ``spread`` has one byte for each hash that grows with the number of its
+    owners.  ``packed`` holds rows from ``by_bucket``.
     """
-    found = packed.groupBy("bucket").applyInArrow(_shared, "owner long, hashes binary")
-    return found.groupBy("owner").agg(F.collect_list("hashes").alias("hashes"))
+    found = packed.groupBy("bucket").applyInArrow(_shared, "owner long, hashes binary, spread binary")
+    return found.groupBy("owner").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("spread").alias("spread"))
 
 
 def _shared(table: pa.Table) -> pa.Table:
@@ -45,7 +46,10 @@ def _shared(table: pa.Table) -> pa.Table:
     several = np.repeat(owners[starts] != owners[starts + sizes - 1], sizes)
     several[1:] &= (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
     hashes, owners = hashes[several], owners[several]
+    starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+    n_owners = np.diff(np.append(starts, len(hashes)))
+    spread = np.repeat(np.minimum(8 * np.log2(np.maximum(n_owners, 1)), 255).astype(np.uint8), n_owners)
     order = np.argsort(owners, kind="stable")
     own, first = np.unique(owners[order], return_index=True)
-    parts = [x.tobytes() for x in np.split(hashes[order], first[1:])] if len(own) else []
-    return pa.table({"owner": own, "hashes": pa.array(parts, pa.binary())})
+    parts = [[x.tobytes() for x in np.split(v[order], first[1:])] if len(own) else [] for v in (hashes, spread)]
+    return pa.table({"owner": own, "hashes": pa.array(parts[0], pa.binary()), "spread": pa.array(parts[1], pa.binary())})

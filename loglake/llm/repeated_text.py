@@ -189,7 +189,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     candidates = rows.select("doc", "text").mapInArrow(_hash_runs(buckets), "bucket int, hashes binary, owners binary")
-    shared = shared_hashes(candidates).withColumnRenamed("owner", "doc")
+    shared = shared_hashes(candidates).select(F.col("owner").alias("doc"), "hashes")
     # Texts without a shared anchor are done; only the others go on.
     state = stored(
         rows.join(shared, "doc", "left").withColumn("version", F.when(F.col("hashes").isNotNull(), F.xxhash64("text"))),

@@ -3,9 +3,11 @@
 Documents with the same set of shingles form one class and are handled once.
 Two classes can only be similar enough if they share one of their first shingles
 in a fixed order (prefix filter).  Long shingles come first in this order, since
-they are rare.  Of twice as many first shingles they must share so many that
-most documents with a common passage alone are left out at once.  All remaining
-classes with a common first shingle form a group.
+they are rare.  Of twice as many first shingles they must share more than a similar
+class can lack, so most documents with a common passage alone are left out at
+once.  For the same reason each class can do without that many of its shared
+first shingles, and leaves out those that most classes have.  All classes with a
+common shingle among the others form a group.
 
 Each group is searched with a signature tree.  Its leaves hold a few classes of
 neighbouring sizes; each node holds their range of sizes and a bitmap of all
@@ -23,8 +25,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.llm.arrow_text import slices, words
@@ -36,6 +39,8 @@ LEAF = 16
 BITMAP_BITS = 4096
 FIRST_ROUND = 2
 BLOCK = 4000
+#: Members of all groups that are searched in one place.
+MOST_PLACED = 100_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -154,17 +159,19 @@ class SignatureTree:
 
 def _search(percent: int):
     def search(table: pa.Table) -> pa.Table:
-        rows = table.select(["group", "node", "component", "shingles"]).sort_by([("group", "ascending"), ("node", "ascending")])
-        groups, nodes, known = (rows.column(c).to_numpy() for c in ("group", "node", "component"))
-        shingles = rows.column("shingles")
+        nodes, known = (table.column(c).to_numpy() for c in ("node", "component"))
+        groups, shingles = table.column("groups").combine_chunks(), table.column("shingles")
+        rows, groups = pc.list_parent_indices(groups).to_numpy(), groups.flatten().to_numpy()
+        order = np.lexsort((nodes[rows], groups))
+        rows, groups = rows[order], groups[order]
         linked = {int(x): int(x) for x in known}
         linked |= {int(x): int(y) for x, y in zip(nodes, known, strict=True)}
         starts = np.flatnonzero(np.diff(groups, prepend=groups[:1] + 1))
         found = []
-        for start, end in zip(starts.tolist(), np.append(starts[1:], len(groups)).tolist(), strict=True):
-            if end - start > 1:
-                sets = [np.frombuffer(shingles[i].as_buffer(), np.uint64) for i in range(start, end)]
-                found += SignatureTree(nodes[start:end].tolist(), sets, percent, linked).links()
+        for own in np.split(rows, starts[1:]):
+            if len(own) > 1:
+                sets = [np.frombuffer(shingles[i].as_buffer(), np.uint64) for i in own.tolist()]
+                found += SignatureTree(nodes[own].tolist(), sets, percent, linked).links()
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
     return search
@@ -174,22 +181,30 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, buckets: int) -> D
     """Links within groups.
 
     ``members`` has ``(first, node, component)``.  Groups of one component are
-    left out, and of groups with the same members one is searched.
+    left out, and of groups with the same members one is searched.  Groups with
+    the same least member mostly share others too, so they are searched in one
+    place, which gets each set once.
     """
     groups = members.groupBy("first").agg(
         F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.min("node").alias("least"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
-    groups = groups.where("low != high").groupBy("n", "members").agg(F.min("first").alias("first"))
-    blocks = groups.select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    groups = groups.where("low != high").groupBy("least", "n", "members").agg(F.min("first").alias("first"))
+    places = F.ceil(F.sum("n").over(Window.partitionBy("least")) / MOST_PLACED)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    together = F.when(blocks == 1, F.xxhash64("least", F.pmod("first", places)))
+    groups = groups.select("first", blocks.alias("blocks"), together.alias("together"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "first").withColumn("own", own)
+    placed = members.join(groups, "first").withColumn("own", own)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other"))
-    placed = placed.select("node", "component", group.alias("group")).distinct()
-    rows = placed.join(sets.select("node", "shingles"), "node").withColumn("bucket", F.pmod("group", F.lit(buckets)))
+    placed = placed.withColumn("group", F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other")))
+    placed = placed.groupBy(F.coalesce("together", "group").alias("place"), "node").agg(
+        F.first("component").alias("component"), F.collect_set("group").alias("groups")
+    )
+    rows = placed.join(sets.select("node", "shingles"), "node").withColumn("bucket", F.pmod("place", F.lit(buckets)))
     return rows.groupBy("bucket").applyInArrow(_search(percent), "a long, b long")
 
 
@@ -251,33 +266,41 @@ def link_documents(
     packed = classes.select("node", "first").mapInArrow(spread, "bucket int, hashes binary, owners binary")
     shared = shared_hashes(packed).withColumnRenamed("owner", "node")
     n_common = F.aggregate("hashes", F.lit(0), lambda n, x: n + F.octet_length(x)) / 8
-    smaller = F.ceil(F.col("n") * percent / 100)
+    # Similar classes share more first shingles than the smallest similar class can lack.
+    spare = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)
     chosen = (
         shared.join(classes.select("node", "n", "at.*"), "node")
-        .where(n_common > F.floor(smaller * (100 - percent) / 100))
+        .withColumn("spare", spare)
+        .where(n_common > F.col("spare"))
         .withColumnRenamed("doc", "chosen")
     )
 
     def gather(batches):
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), size)
-            common = []
-            for own, x in zip(sets, batch.column("hashes").to_pylist(), strict=True):
-                first = own[: _most_missing(len(own), percent) + 1]
-                common.append(first[np.isin(first, np.frombuffer(b"".join(x), np.uint64))].view(np.int64))
+            least, rarest = [], []
+            for hashes, spread, spare in zip(*(batch.column(c).to_pylist() for c in ("hashes", "spread", "spare")), strict=True):
+                shared_first = np.frombuffer(b"".join(hashes), np.int64)
+                least.append(np.sort(shared_first.view(np.uint64))[:FIRST_ROUND].view(np.int64))
+                order = np.lexsort((shared_first, np.frombuffer(b"".join(spread), np.uint8)))
+                rarest.append(shared_first[order[: len(order) - spare]])
+            keys = [pa.array(x, pa.list_(pa.int64())) for x in (least, rarest)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(common, pa.list_(pa.int64()))],
-                ["node", "shingles", "common"],
+                [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), *keys],
+                ["node", "shingles", "least", "rarest"],
             )
 
     once = texts.join(chosen, "version").where(F.col("doc").eqNullSafe(F.col("chosen")))
     sets = stored(
-        once.select("node", "text", "hashes").mapInArrow(gather, "node long, shingles binary, common array<long>"), "shingle-sets"
+        once.select("node", "text", "hashes", "spread", "spare").mapInArrow(
+            gather, "node long, shingles binary, least array<long>, rarest array<long>"
+        ),
+        "shingle-sets",
     )
-    few = sets.select(F.explode(F.slice("common", 1, FIRST_ROUND)).alias("first"), "node", F.col("node").alias("component"))
+    few = sets.select(F.explode("least").alias("first"), "node", F.col("node").alias("component"))
     links = stored(_links(few, sets, percent, buckets), "links")
     found = components(links)
-    every = sets.select(F.explode("common").alias("first"), "node").join(found, "node", "left")
+    every = sets.select(F.explode("rarest").alias("first"), "node").join(found, "node", "left")
     every = every.withColumn("component", F.coalesce("component", "node"))
     more = stored(_links(every, sets, percent, buckets), "links")
     found = stored(components(links.union(more)), "components")
