@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.arrow_text import slices, text_bytes
-from loglake.llm.hash_exchange import by_bucket, joined, shared_hashes
+from loglake.llm.hash_exchange import by_bucket, shared_hashes
 from loglake.llm.scratch import stored
 
 LENGTH = 50
@@ -254,7 +254,7 @@ def _suffix_runs(buckets: int):
                 binary = (shared, rest, left, docs[own], versions[own], places, room)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b], pa.int32()), pa.array([len(own)], pa.int32())]
-                    + [pa.array([x.tobytes()], pa.binary()) for x in binary],
+                    + [pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True)], pa.binary()) for x in binary],
                     ["bucket", "n", "shared", "rest", "lefts", "docs", "versions", "places", "room"],
                 )
 
@@ -263,22 +263,32 @@ def _suffix_runs(buckets: int):
 
 def _merged_spans(table: pa.Table) -> pa.Table:
     """Merge one bucket's runs, and list each document's repeated spans."""
+    sizes = np.array(table.column("n").to_pylist())
+
+    def unpacked(column: str, dtype, values_each: int = 1) -> list[np.ndarray]:
+        """Each run's values of a column."""
+        width = np.dtype(dtype).itemsize * values_each
+        return [
+            np.frombuffer(pa.decompress(x.as_buffer(), n * width, "zstd"), dtype)
+            for x, n in zip(table.column(column), sizes.tolist(), strict=True)
+        ]
+
     runs = []
-    for row in table.select(["n", "shared", "rest"]).to_pylist():
-        shared = np.frombuffer(row["shared"], np.uint8).tolist()
+    for same_bytes, packed in zip(unpacked("shared", np.uint8), table.column("rest"), strict=True):
+        shared = same_bytes.tolist()
+        rest = pa.decompress(packed.as_buffer(), LENGTH * len(shared) - sum(shared), "zstd", asbytes=True)
         values, last, at = [], b"", 0
         for same in shared:
-            last = last[:same] + row["rest"][at : at + LENGTH - same]
+            last = last[:same] + rest[at : at + LENGTH - same]
             at += LENGTH - same
             values.append(int.from_bytes(last, "big"))
         runs.append((values, shared))
     run_of, place_of, shared = (np.array(x, np.int64) for x in merge_runs(runs))
-    sizes = np.array(table.column("n").to_pylist())
     order = (np.cumsum(sizes) - sizes)[run_of] + place_of
-    left = joined(table, "lefts", np.uint8).reshape(-1, LEFT)[order]
-    docs, versions = (joined(table, c, np.int64)[order] for c in ("docs", "versions"))
-    at = joined(table, "places", np.int32)[order].astype(np.int64)
-    room = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in table.column("room").to_pylist()]
+    left = np.concatenate(unpacked("lefts", np.uint8, LEFT)).reshape(-1, LEFT)[order]
+    docs, versions = (np.concatenate(unpacked(c, np.int64))[order] for c in ("docs", "versions"))
+    at = np.concatenate(unpacked("places", np.int32))[order].astype(np.int64)
+    room = [x.reshape(2, -1) for x in unpacked("room", np.uint8, 2)]
     lefts, rights = np.concatenate(room, 1)[:, order].astype(np.int64)
     low, high = _repeated_spans(left, lefts, rights, shared, docs)
     # Strings that hold the same anchor overlap, so together they are one span.
