@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of the small side that may be broadcast; a file-list row is ~100 bytes,
-# so this bounds a broadcast at a few hundred megabytes.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Most bytes of the small side, written as JSON, that are broadcast.
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
 
-    The small side is counted first (one cheap job).  Under ``max_rows`` it
+    The small side is measured first (one cheap job).  Up to ``max_bytes`` it
     is broadcast, so the big side is never shuffled and a key holding a large
     share of its rows costs nothing extra.  Above it the join is left to the
     optimizer: a shuffled join on the key, whose skewed partitions adaptive
     execution splits.
     """
-    if small.count() <= max_rows:
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_bytes:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.join(small, on=on, how=how)

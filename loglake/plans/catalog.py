@@ -20,6 +20,8 @@ from loglake.session import use_utc
 from loglake.sources.landing import committed_landing_rows, landing_rows_with_files
 from loglake.sources.topic import read_topic
 
+STATE_PARTITIONS_KEY = "spark.loglake.statePartitions"
+
 
 class LakeTables:
     """Access to the lake tables under one folder."""
@@ -31,13 +33,15 @@ class LakeTables:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
-    def state_partitions(self, name: str = "topic_records") -> int:
-        """State partitions for a new stream over a table: its scan tasks,
-        at least the cores, at most the session's shuffle partitions."""
+    def state_partitions(self) -> int:
+        """State partitions for a new stream, whatever its input holds today.
+
+        The setting ``spark.loglake.statePartitions``; without it the cluster's
+        cores, at most the session's shuffle partitions.
+        """
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = self.spark.read.parquet(self.path(name)).rdd.getNumPartitions()
         limit = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(limit, max(cores, tasks))
+        return int(self.spark.conf.get(STATE_PARTITIONS_KEY, str(min(limit, cores))))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglake.jobs.batch import metric_counts
 from loglake.operators import records as R
 from loglake.operators import traffic as T
 from loglake.operators.counts import count_by
@@ -145,8 +144,3 @@ def encode_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing row (all files) as UTF-8 line bytes."""
     rows = LakeTables(spark, tables_dir).read("landing_rows")
     return R.encode(rows)
-
-
-def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three batch metrics in one pass, without writing them: ``metric, value, count``."""
-    return metric_counts(_landing(spark, tables_dir))

@@ -86,7 +86,7 @@ def publish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the landing table as text lines and read them back."""
     out = f"{new_run_dir(spark, 'publish_log_lines')}/lines"
     publish_lines(LakeTables(spark, tables_dir).landing(), "text", path=out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def sink_json_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:

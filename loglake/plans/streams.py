@@ -27,7 +27,7 @@ METRIC_KEYS = {"ip": "ip", "agent": "agent", "day": "day"}
 
 
 def _sized(spark: SparkSession, tables_dir: str):
-    """State partitions sized to the topic table for a stream started inside."""
+    """The chosen number of state partitions for a stream started inside."""
     return state_partitions(spark, LakeTables(spark, tables_dir).state_partitions())
 
 

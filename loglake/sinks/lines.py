@@ -16,7 +16,8 @@ def publish_lines(
     """Write one ``timestamp,ip,agent`` line per record, with no message key.
 
     ``fmt`` is ``kafka`` (needs ``topic`` and ``servers``) or ``text``
-    (needs ``path``).
+    (needs ``path``).  A text file can't hold a record with a line feed, so
+    such a record fails the write; other control characters are kept.
     """
     lines = encode(records)
     if fmt == "kafka":
@@ -26,6 +27,8 @@ def publish_lines(
     elif fmt == "text":
         if not path:
             raise ValueError("a text line sink needs a path")
-        lines.select(F.col("value").cast("string").alias("value")).write.mode("overwrite").text(path)
+        line = F.col("value").cast("string")
+        checked = F.when(line.contains("\n"), F.raise_error("a record with a line feed can't be a text line")).otherwise(line)
+        lines.select(checked.alias("value")).write.mode("overwrite").text(path, lineSep="\n")
     else:
         raise ValueError(f"unknown line sink {fmt!r}; use one of {LINE_SINKS}")

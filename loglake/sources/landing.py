@@ -56,7 +56,7 @@ def committed_landing_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows whose file is committed in the landing manifest.
 
     A semi-join: each row appears once whatever the file list holds.  The
-    file list (one row per file) is broadcast when its row count is under
+    file list (one row per file) is broadcast when its size is within
     the limit of :func:`loglake.operators.joins.join_small`, so the rows are
     never shuffled by file and a file holding many rows is no hot spot.
     """

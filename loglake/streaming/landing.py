@@ -95,19 +95,6 @@ def read_preview_report(spark: SparkSession, report_path: str) -> DataFrame:
     return spark.read.schema(PREVIEW_REPORT_SCHEMA + ", batch bigint").parquet(report_path).drop("batch")
 
 
-def batch_progress(query: StreamingQuery, rows_shown_cap: int = PREVIEW_ROWS) -> list[tuple[int, int, int]]:
-    """``(batch_id, rows_read, rows_shown)`` from the query's recent progress.
-
-    ``numInputRows`` counts the rows the batch's jobs actually read, so it is
-    exact only when a batch is read in full.
-    """
-    out = []
-    for p in query.recentProgress:
-        n = int(p.numInputRows or 0)
-        out.append((int(p.batchId), n, min(rows_shown_cap, n)))
-    return out
-
-
 def resume_offsets(offset_log: DataFrame, messages: DataFrame, query_name: str, topic: str) -> DataFrame:
     """Per topic partition, the offset from which a stopped query resumes.
 

@@ -10,10 +10,12 @@ query that is still running.
 from __future__ import annotations
 
 import contextlib
+import threading
 import time
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from loglake.session import path_exists
 
@@ -108,10 +110,42 @@ def guard_checkpoint(spark: SparkSession, output_path: str, checkpoint_path: str
         )
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators or []:
-            total += op.numRowsDroppedByWatermark or 0
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that streaming queries drop as late, over all their micro-batches.
+
+    A query's own progress list holds only its latest micro-batches.  Use as a
+    context: queries started inside are counted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.dropped: dict[str, dict[int, int]] = defaultdict(dict)
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def __enter__(self) -> LateRows:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        late = sum(op.numRowsDroppedByWatermark or 0 for op in progress.stateOperators or [])
+        self.dropped[str(progress.runId)][progress.batchId] = late
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery, timeout_s: float = 60.0) -> int:
+        """Rows dropped by a query that has ended; its last events may still be on their way."""
+        run = str(query.runId)
+        if not self.ended[run].wait(timeout_s):
+            raise TimeoutError(f"no end of streaming query {query.name or run} was reported within {timeout_s}s")
+        return sum(self.dropped[run].values())

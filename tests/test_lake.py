@@ -147,9 +147,12 @@ def test_landing_readers_on_empty_directories(spark, scratch):
 
 
 def test_text_lines_round_trip(spark, scratch):
-    rows = spark.createDataFrame([("t", None, "a, b"), (None, None, None)], REC)
+    rows = spark.createDataFrame([("t", None, "a, b"), (None, None, None), ("u", "1", "a\r")], REC)
     publish_lines(rows, "text", path=f"{scratch}/lines")
-    assert sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect()) == [",,", "t,,a, b"]
+    lines = spark.read.text(f"{scratch}/lines", lineSep="\n").collect()
+    assert sorted(r.value for r in lines) == [",,", "t,,a, b", "u,1,a\r"]
+    with pytest.raises(Exception, match="line feed"):
+        publish_lines(spark.createDataFrame([("t", "1", "a\nb")], REC), "text", path=f"{scratch}/broken")
     with pytest.raises(ValueError):
         publish_lines(rows, "socket", path=f"{scratch}/x")
 

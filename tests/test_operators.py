@@ -189,8 +189,8 @@ def test_join_small_broadcasts_only_under_the_limit(spark):
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        under = join_small(big, small, on="k", how="left_semi", max_rows=1000)
-        over = join_small(big, small, on="k", how="left_semi", max_rows=10)
+        under = join_small(big, small, on="k", how="left_semi", max_bytes=10_000)
+        over = join_small(big, small, on="k", how="left_semi", max_bytes=1000)
         assert "BroadcastHashJoin" in plan(under) and "BroadcastHashJoin" not in plan(over)
         assert under.count() == over.count() == len(range(0, 1000, 7))
     finally:

@@ -12,7 +12,7 @@ from loglake.schemas import TOPIC_SCHEMA, windowed_metric_schema
 from loglake.sources.landing import read_landing
 from loglake.streaming import windowed as W
 from loglake.streaming.landing import parsed_topic_stream, start_landing
-from loglake.streaming.runner import await_all, drain, guard_checkpoint, rows_dropped_by_watermark
+from loglake.streaming.runner import LateRows, await_all, drain, guard_checkpoint
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -41,12 +41,16 @@ def test_late_rows_are_judged_by_window_end_and_previous_watermark(spark, scratc
             _write_batch(spark, f"{scratch}/topic", [_line(x) if x != "bad" else "bad,1,a" for x in b], i)
         source = TopicSource(fmt="parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
         counts = W.windowed_count(parsed_topic_stream(spark, source), "ip")
-        q = drain(W.start_window_query(counts, f"{scratch}/out", f"{scratch}/ckpt", available_now=True))
+        # The query itself remembers one micro-batch only.
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+        with LateRows(spark) as late:
+            q = drain(W.start_window_query(counts, f"{scratch}/out", f"{scratch}/ckpt", available_now=True))
+            assert late.of(q) == 1
         got = spark.read.schema(windowed_metric_schema("ip")).json(f"{scratch}/out")
         rows = sorted((r.window_start.strftime("%H:%M"), r["count"]) for r in got.collect())
         assert rows == [("00:00", 3), ("00:10", 2), ("00:20", 1)]
-        assert rows_dropped_by_watermark(q) == 1
     finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
