@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from loglake.session import work_root
 
+#: Lets Spark delete a query's shuffle files when it ends, not when their handles are collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_table_path(spark, name: str) -> str:
     """A fresh path below ``spark.checkpoint.dir`` for one intermediate table."""
@@ -20,8 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor repeats only what follows, and
     several readers share one computation.
     """
-    path = new_table_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    # Spark deletes shuffle files once their handles are collected; a busy disk shouldn't wait for that.
-    df.sparkSession._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
