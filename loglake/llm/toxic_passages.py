@@ -1,24 +1,29 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-Learning compares how many toxic and how many other labelled texts hold a term:
-a word, or the first letters of one, which inflected forms share.  The log-odds
-have a Dirichlet prior: each term starts with its share of all labelled texts,
-so evidence from few texts counts little, and at most one in twenty texts with a
-toxic term may be labelled clean.  A word scores the log-odds of its
-clearest toxic term, and a small penalty if it has none.
-
-A linear-time scan then finds all maximal segments of a text with a positive
-sum.  By chance alone the best segment of a clean text follows an extreme-value
-(Gumbel) distribution whose location grows with the logarithm of the length.
-A segment counts if chance reaches its sum in under half of the clean texts,
-and the text's score is the chance that a clean text has no such segment.
+Learning compares how many toxic and how many clean labelled texts hold a term:
+a word, or the first letters of one, which inflected forms share.  A word scores
+its log-odds against those of all texts, positive or negative.  Each term starts
+with ``PRIOR`` texts of average toxicity, so evidence from few texts counts little.
+Words that no labelled text holds score as their longest known beginning does.
+
+Words of one language or subject lean the same way by chance, so their small
+scores would add up over a long text; each word therefore costs ``DRIFT``.  A
+linear-time scan finds all maximal segments of a text with a positive sum.
+
+A text's score is the chance that it is toxic, given the sum of its best segment.
+Logistic regression learns this from the labelled texts, each scored without its
+own share in the counts.  The passages listed are those that alone make a text more
+likely toxic than not.
+
+The model holds 16 bytes for each distinct term of the labelled texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,31 +31,42 @@ from pyspark.sql import functions as F
 
 from loglake.llm.arrow_text import Remembered, slices, words
 
-PRIOR = 20.0
-LEAST_Z = 3.0
-LEAST_SCORE = 4.0
-STEMS = (4, 5, 6)
-PENALTY = -0.05
-#: Terms of a model; of more, those with the clearest evidence stay.
-MOST_TERMS = 100_000
+PRIOR = 100.0
+DRIFT = 0.2
+STEMS = (6, 5, 4)
 
 
 @dataclass
 class ToxicityModel:
-    """Toxic terms with their scores, clearest first, and the Gumbel scale and size factor of clean texts."""
-
-    terms: pa.Array
-    scores: np.ndarray
-    decay: float = 1.0
-    factor: float = 0.0
-
-    def word_scores(self, pieces: pa.Array) -> np.ndarray:
-        """Scores of distinct words; 0 for those without a toxic term."""
-        at = np.full(len(pieces), len(self.terms))
+    """Term hashes, ascending, with the clean and toxic texts that hold each, and the regression of the best sum."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+    toxic_share: float = 0.0
+    slope: float = 0.0
+    offset: float = -np.inf
+
+    def word_scores(self, pieces: pa.Array, without: int | None = None) -> np.ndarray:
+        """Scores of distinct words, as if one text with the label ``without`` that holds them had not been counted."""
+        scores, unknown = np.zeros(len(pieces)), np.ones(len(pieces), bool)
+        if not len(self.terms):
+            return scores
+        prior = PRIOR * np.array([1 - self.toxic_share, self.toxic_share])
         for terms in word_terms(pieces):
-            found = pc.fill_null(pc.index_in(terms, self.terms), len(self.terms))
-            at = np.minimum(at, found.to_numpy(zero_copy_only=False))
-        return np.append(self.scores, 0)[at]
+            hashes = term_hashes(terms)
+            at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+            held = np.where(self.terms[at] == hashes, self.counts[:, at], 0)
+            if without is not None:
+                held[without] = np.maximum(held[without] - 1, 0)
+            known = np.flatnonzero(unknown & (held.sum(0) > 0))
+            clean, toxic = np.log1p(held[:, known] / prior[:, None])
+            scores[known] = toxic - clean
+            unknown[known] = False
+        return scores
+
+    def chance(self, sums: np.ndarray) -> np.ndarray:
+        """How likely texts with these best sums are toxic."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * sums + self.offset, -500, 500)))
 
 
 def word_terms(pieces: pa.Array) -> list[pa.Array]:
@@ -60,6 +76,12 @@ def word_terms(pieces: pa.Array) -> list[pa.Array]:
     return [pieces, *[pc.if_else(pc.greater_equal(sizes, n), x, None) for n, x in zip(STEMS, starts, strict=True)]]
 
 
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """64-bit hashes of terms; null counts as the empty term."""
+    texts = pc.fill_null(terms, "").to_numpy(zero_copy_only=False).astype(object)
+    return pd.util.hash_array(texts, categorize=False).view(np.int64)
+
+
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-case words of letters only, and each one's row."""
     return words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\s]+", " "))
@@ -87,93 +109,120 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
             total = [int((labels == i).sum()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.concat_arrays([terms.dictionary, pa.array([""])]),
+                    pa.array(term_hashes(pa.concat_arrays([terms.dictionary, pa.array([""])]))),
                     *[pa.array(np.append(s, t).astype(np.int64)) for s, t in zip(sums, total, strict=True)],
                 ],
                 ["term", "clean", "toxic"],
             )
 
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
-    counted = rows.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
-    counts = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist()
-    try:
-        totals = counts.where("term = ''").select("clean", "toxic").first()
-        if not totals or not totals[0] or not totals[1]:
-            return ToxicityModel(pa.array([], pa.string()), np.zeros(0))
-        share = PRIOR * (F.col("clean") + F.col("toxic")) / sum(totals)
-
-        def odds(column: str, total: int) -> Column:
-            held = F.col(column) + share
-            return F.log(held) - F.log(F.greatest(total + PRIOR - held, F.lit(0.5)))
-
-        score = odds("toxic", totals[1]) - odds("clean", totals[0])
-        spread = F.sqrt(1 / (F.col("toxic") + share) + 1 / (F.col("clean") + share))
-        chosen = (
-            counts.where("term != '' and toxic > 0")
-            .select("term", "clean", "toxic", score.alias("score"), (score / spread).alias("z"))
-            .where((F.col("z") >= LEAST_Z) & (F.col("score") >= LEAST_SCORE) & (F.col("clean") * 20 <= F.col("toxic")))
-            .orderBy(F.desc("z"), "term")
-            .limit(MOST_TERMS)
-            .toPandas()
-            .sort_values(["z", "term"], ascending=[False, True])
-        )
-    finally:
-        counts.unpersist()
-    model = ToxicityModel(pa.array(chosen["term"], pa.string()), chosen["score"].to_numpy())
-    return calibrated(model, rows.where("toxic = 0")) if len(chosen) else model
-
-
-def calibrated(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
-    """Fit the extreme-value distribution of the best segment to clean texts.
-
-    With a share ``p`` of scoring words and mean score ``m``, sums above a level
-    become rarer by ``exp(-1 / m)`` a unit, and starts of segments are as frequent
-    as scoring words: chance reaches ``s`` in ``n`` words with the expectation
-    ``n * factor * exp(-decay * s)``.
-    """
-    shared = clean.sparkSession.sparkContext.broadcast(model)
+    counted = rows.mapInArrow(count, "term long, clean long, toxic long").groupBy("term")
+    found = counted.agg(*[F.sum(c).cast("int").alias(c) for c in ("clean", "toxic")]).toArrow()
+    terms = found.column("term").to_numpy()
+    order = np.argsort(terms)
+    terms, counts = terms[order], np.stack([found.column(c).to_numpy()[order] for c in ("clean", "toxic")])
+    # The empty term counts the texts.
+    is_total = terms == term_hashes(pa.array([""]))[0]
+    clean_texts, toxic_texts = counts[:, is_total].sum(1).tolist()
+    if not clean_texts or not toxic_texts:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros((2, 0), np.int32))
+    share = toxic_texts / (clean_texts + toxic_texts)
+    return calibrated(ToxicityModel(terms[~is_total], counts[:, ~is_total], share), rows)
+
+
+def calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
+    """Fit the chance of being toxic to the best sums of the labelled texts, in hundredths."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def sums(batches):
+        remembered = Remembered(lambda x: np.stack([shared.value.word_scores(x, without=i) for i in (0, 1)], 1))
         for batch in slices(batches):
-            flat, _ = plain_words(batch.column("text"))
-            coded = flat.dictionary_encode()
-            own = shared.value.word_scores(coded.dictionary)[coded.indices.to_numpy()]
-            own = own[own > 0]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([len(flat)]), pa.array([len(own)]), pa.array([float(own.sum())])], ["n", "hits", "score"]
-            )
+            flat, owner = plain_words(batch.column("text"))
+            coded, labels = flat.dictionary_encode(), batch.column("toxic").to_numpy()
+            scores = remembered(coded.dictionary)[coded.indices.to_numpy(), labels[owner]] - DRIFT
+            best = best_sums(scores, np.bincount(owner, minlength=batch.num_rows))
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(best * 100).astype(np.int64)), pa.array(labels)], ["best", "toxic"])
+
+    found = labelled.mapInArrow(sums, "best long, toxic int").groupBy("best", "toxic").count().toArrow()
+    best, toxic, n = (found.column(c).to_numpy() for c in ("best", "toxic", "count"))
+    slope, offset = logistic(best / 100, toxic, n)
+    if slope <= 0:  # the words tell nothing
+        slope, offset = 0.0, float(np.log(model.toxic_share / (1 - model.toxic_share)))
+    return replace(model, slope=slope, offset=offset)
 
-    totals = clean.select("text").mapInArrow(sums, "n long, hits long, score double")
-    n, hits, score = totals.agg(F.sum("n"), F.sum("hits"), F.sum("score")).first()
-    mean = score / hits if hits else float(model.scores.min())
-    decay = 1 / mean
-    return ToxicityModel(model.terms, model.scores, decay, ((hits or 0) + 0.5) / ((n or 0) + 1) * float(np.e))
 
+def logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic regression of labels that occur ``n`` times, by Newton's method.
 
-def maximal_segments(positions: list[int], scores: list[float], penalty: float = PENALTY) -> list[tuple[int, int, float]]:
+    One more text of each kind is assumed for either label (Platt), so the slope stays finite.
+    """
+    ones = float(n[label == 1].sum())
+    zeros = float(n.sum()) - ones
+    target = np.where(label == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    columns = np.stack([x, np.ones(len(x))], 1)
+
+    def loss(w: np.ndarray) -> float:
+        return float((n * (np.logaddexp(0, columns @ w) - target * (columns @ w))).sum())
+
+    weights = np.array([0.0, np.log((ones + 1) / (zeros + 1))])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(columns @ weights, -500, 500)))
+        curve = (columns * (n * p * (1 - p))[:, None]).T @ columns + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curve, columns.T @ (n * (p - target)))
+        before = loss(weights)
+        while loss(weights - step) > before and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(weights[0]), float(weights[1])
+
+
+def best_sums(scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The greatest sum of neighbouring scores in each text, or 0."""
+    best, end = np.zeros(len(sizes)), 0
+    for row in np.flatnonzero(sizes).tolist():
+        sums = np.concatenate([[0], np.cumsum(scores[end : end + sizes[row]])])
+        best[row] = (sums - np.minimum.accumulate(sums)).max()
+        end += sizes[row]
+    return best
+
+
+def maximal_segments(
+    positions: list[int], scores: list[float], between: list[float] | None = None
+) -> list[tuple[int, int, float]]:
     """All maximal segments with a positive sum, as (first, last, sum), in linear time.
 
-    ``positions`` are the words with a positive score, ascending; every other
-    word scores ``penalty``.
+    ``positions`` are the words with a positive score, ascending.  ``between`` is
+    what the other words before each of them add, by default ``-DRIFT`` each.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum at its end
-    total, expected = 0.0, 0
-    for at, score in zip(positions, scores, strict=True):
-        total += penalty * (at - expected)
-        expected = at + 1
+    if between is None:
+        between = [-DRIFT * (at - before - 1) for at, before in zip(positions, [-1, *positions], strict=False)]
+    # First, last, sum before it, sum at its end, and the last earlier segment that starts from a lower sum.
+    found: list[tuple[int, int, float, float, int]] = []
+    total = 0.0
+    for at, score, others in zip(positions, scores, between, strict=True):
+        total += others
         first, before = at, total
         total += score
         while True:
-            # The last earlier segment that starts from a lower sum; those after it can't grow any more.
             j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
-                found.append((first, at, before, total))
+                found.append((first, at, before, total, j))
                 break
             first, before = found[j][0], found[j][2]
             del found[j:]
-    return [(first, last, end - start) for first, last, start, end in found]
+    return [(first, last, end - start) for first, last, start, end, _ in found]
+
+
+def significant_passages(scores: np.ndarray, model: ToxicityModel) -> list[dict]:
+    """The maximal segments of one text that alone make it more likely toxic than not."""
+    hits, sums = np.flatnonzero(scores > 0), np.cumsum(scores)
+    between = sums[hits] - scores[hits] - np.concatenate([[0], sums[hits][:-1]])
+    segments = maximal_segments(hits.tolist(), scores[hits].tolist(), between.tolist())
+    return [{"first": a, "last": b, "sum": s} for a, b, s in segments if model.slope * s + model.offset >= 0]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: dict[str, Column], text: str = "text") -> DataFrame:
@@ -192,20 +241,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: dict[str, Col
         for batch in slices(batches):
             flat, owner = plain_words(batch.column("text"))
             coded = flat.dictionary_encode()
-            scores = remembered(coded.dictionary)[coded.indices.to_numpy()]
+            scores = remembered(coded.dictionary)[coded.indices.to_numpy()] - DRIFT
             sizes = np.bincount(owner, minlength=batch.num_rows)
-            starts, hits = np.cumsum(sizes) - sizes, np.flatnonzero(scores)
-            chances, passages = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
-            rows, first = np.unique(owner[hits], return_index=True)
-            for row, own in zip(rows.tolist(), np.split(hits, first[1:]), strict=False):
-                segments = maximal_segments((own - starts[row]).tolist(), scores[own].tolist())
-                expected = sizes[row] * model.factor * np.exp(-model.decay * np.array([s[2] for s in segments]))
-                chances[row] = np.exp(-expected.min())
-                passages[row] = [
-                    {"first": a, "last": b, "sum": s}
-                    for (a, b, s), e in zip(segments, expected.tolist(), strict=True)
-                    if np.exp(-e) >= 0.5
-                ]
+            starts = np.cumsum(sizes) - sizes
+            chances = np.where(sizes > 0, model.chance(best_sums(scores, sizes)), 0)
+            passages = [[] for _ in range(batch.num_rows)]
+            for row in np.flatnonzero(chances >= 0.5).tolist():
+                passages[row] = significant_passages(scores[starts[row] : starts[row] + sizes[row]], model)
             own = [batch.column(f"own_{i}") for i in range(len(taken))]
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("sum", pa.float64())]))
             yield pa.RecordBatch.from_arrays(
