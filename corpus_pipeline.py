@@ -21,7 +21,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current quality policy; null texts fail as empty ones do."""
-    return quality_rules.measure(docs).where(quality_rules.passes("2")).select(*COLUMNS)
+    return quality_rules.measure(docs).where(quality_rules.passes("3")).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,10 +25,13 @@ RULES = {
     "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "long_words": "word_chars > 25 * n_words",
     "marks": "100 * n_marks > 20 * word_chars",
+    "symbols_to_words": "10 * n_symbols > n_words",
 }
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "2": tuple(RULES),
+    "2": ("few_words", "repeated_words", "symbols", "repeated_lines", "long_words", "marks"),
+    # A text with a symbol between most words has few symbols for its characters, but many for its words.
+    "3": ("few_words", "repeated_words", "symbols_to_words", "repeated_lines", "long_words", "marks"),
 }
 
 

@@ -85,7 +85,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality_rules.measure(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
-    return ledger.withColumns({"base_failed": ~quality_rules.passes("base"), "kept": quality_rules.passes("2")})
+    return ledger.withColumns({"base_failed": ~quality_rules.passes("base"), "kept": quality_rules.passes("3")})
 
 
 #: Weights of the mixed corpus; whatever isn't named weighs 1.
