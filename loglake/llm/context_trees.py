@@ -11,9 +11,14 @@ Contexts start at the space before a word, and each word ends with a space, so
 a word's code length doesn't depend on its neighbours and is computed once.
 The empty word stands for the end of a text.
 
-Trees are learnt by Spark from all words.  Contexts seen less than once in
-``most`` bytes are left out, so a tree has at most ``most`` entries for each depth
-whatever the corpus, and can be sent to every task.
+Trees are learnt by Spark from all words (``all_contexts``).  There are two ways to use them:
+
+* ``spelled`` codes words under the whole tree, which stays a table.  The contexts of a
+  byte all end with the same bytes, so bytes and contexts meet by the last ``SHALLOW + 1``
+  of these; only contexts of up to ``SHALLOW`` bytes, whose number the alphabet
+  bounds, are sent to every task.
+* ``common_contexts`` leaves out contexts seen less than once in ``most`` bytes, so a tree
+  has at most ``most`` entries for each depth and can be sent to every task.
 """
 
 from __future__ import annotations
@@ -24,8 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.arrow_text import text_bytes
+from loglake.llm.hash_exchange import by_bucket, joined
 
 DEPTH = 5
+SHALLOW = 2
 
 
 def byte_contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,21 +63,23 @@ def count_contexts(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.
     return (kinds & 7).astype(np.int32), kinds >> 3, n
 
 
-def common_contexts(counted: DataFrame, most: int, *tree: str) -> DataFrame:
-    """Add up ``(depth, gram, n)`` rows of each tree, derive all shorter contexts, and leave out the rare ones.
-
-    The result is small by construction: at most ``most`` rows for each tree and depth.
-    """
+def all_contexts(counted: DataFrame, *tree: str) -> DataFrame:
+    """Add up ``(depth, gram, n)`` rows of each tree and derive all shorter contexts."""
     full = counted.groupBy(*tree, "depth", "gram").agg(F.sum("n").alias("n"))
     levels = F.transform(
         F.sequence(F.lit(0), F.col("depth")),
         lambda k: F.struct(k.alias("depth"), F.col("gram").bitwiseAND(_mask(k)).alias("gram")),
     )
-    summed = (
+    return (
         full.select(*tree, F.explode(levels).alias("at"), "n")
         .groupBy(*tree, "at.depth", "at.gram")
         .agg(F.sum("n").alias("n"))
     )
+
+
+def common_contexts(counted: DataFrame, most: int, *tree: str) -> DataFrame:
+    """``all_contexts`` without the rare ones: at most ``most`` rows for each tree and depth."""
+    summed = all_contexts(counted, *tree)
     total = summed.where("depth = 0").groupBy(*tree).agg(F.sum("n").alias("total"))
     total = F.broadcast(total)  # one row for each tree
     return (summed.join(total, list(tree)) if tree else summed.crossJoin(total)).where(
@@ -123,6 +132,10 @@ class ContextTree:
     def log10(self, words: pa.Array) -> np.ndarray:
         """log10 probability of each word with its final space."""
         word, depth, gram = byte_contexts(words)
+        return np.bincount(word, self.log10_bytes(depth, gram), len(words))
+
+    def log10_bytes(self, depth: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """log10 probability of each byte in its context."""
         out = np.zeros(len(gram))
         left, below = np.arange(len(gram)), np.full(len(gram), -1)
         for k in range(DEPTH, -1, -1):
@@ -149,10 +162,61 @@ class ContextTree:
                 below = np.full(len(left), -1)
             left, below = np.concatenate([left, waiting]), np.concatenate([below, waiting_below])
         out[left] += self.unseen
-        return np.bincount(word, out, len(words))
+        return out
 
 
 def gathered(contexts: DataFrame) -> ContextTree:
     """The tree of a bounded table from ``common_contexts``."""
     rows = contexts.select("depth", "gram", "n").toPandas()
     return ContextTree(*(rows[c].to_numpy() for c in ("depth", "gram", "n")))
+
+
+def spelled(words: DataFrame, contexts: DataFrame, buckets: int) -> DataFrame:
+    """``(id, log10)`` of distinct words ``(id, word)`` under all ``contexts``, a stored table of one tree."""
+    rows = contexts.where(F.col("depth") <= SHALLOW).select("depth", "gram", "n").toArrow()
+    shallow = [rows.column(c).to_numpy() for c in ("depth", "gram", "n")]
+    shared = words.sparkSession.sparkContext.broadcast(shallow)
+
+    def packed(depth: np.ndarray, gram: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        """One row for each bucket that the last context bytes fall into."""
+        ending = (gram >> 8 & (1 << 8 * (SHALLOW + 1)) - 1).astype(np.uint64)
+        bucket = ((ending * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(ends))
+        arrays = [(gram << 3 | depth)[order], values[order]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32))]
+            + [pa.array([x[ends[b] : ends[b + 1]].tobytes() for b in used], pa.binary()) for x in arrays],
+            ["bucket", "grams", "values"],
+        )
+
+    def bytes_of_words(batches):
+        for batch in batches:
+            word, depth, gram = byte_contexts(batch.column("word"))
+            yield packed(depth, gram, batch.column("id").to_numpy()[word])
+
+    def deep_contexts(batches):
+        for batch in batches:
+            yield packed(*(batch.column(c).to_numpy().astype(np.int64) for c in ("depth", "gram", "n")))
+
+    def code(coded: pa.Table, known: pa.Table) -> pa.Table:
+        grams, ids = joined(coded, "grams", np.int64), joined(coded, "values", np.int64)
+        deep, n = joined(known, "grams", np.int64), joined(known, "values", np.int64)
+        own = (deep & 7, deep >> 3, n)
+        tree = ContextTree(*(np.concatenate(x) for x in zip(shared.value, own, strict=True)))
+        kinds, which = np.unique(grams, return_inverse=True)
+        costs = tree.log10_bytes(kinds & 7, kinds >> 3)[which]
+        found, at = np.unique(ids, return_inverse=True)
+        sums = np.bincount(at, costs, len(found))
+        return pa.Table.from_batches(list(by_bucket(found.view(np.uint64), sums, buckets)))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        found, at = np.unique(joined(table, "hashes", np.int64), return_inverse=True)
+        return pa.table({"id": found, "log10": np.bincount(at, joined(table, "owners", np.float64), len(found))})
+
+    schema = "bucket int, grams binary, values binary"
+    coded = words.select("id", "word").mapInArrow(bytes_of_words, schema).groupBy("bucket")
+    known = contexts.where(F.col("depth") > SHALLOW).select("depth", "gram", "n").mapInArrow(deep_contexts, schema)
+    sums = coded.cogroup(known.groupBy("bucket")).applyInArrow(code, "bucket int, hashes binary, owners binary")
+    return sums.groupBy("bucket").applyInArrow(add_up, "id long, log10 double")
