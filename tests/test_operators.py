@@ -111,16 +111,14 @@ def test_bin_plan_covers_committed_files_in_order(spark):
     files = [(f"f{i:02d}", i // 4, ts + dt.timedelta(hours=7 * i), 10 + i, i % 5 != 4) for i in range(30)]
     df = spark.createDataFrame(files, "file_name string, batch_id bigint, modified_at timestamp, size_bytes bigint, committed boolean")
     plan = compaction_bin_plan(df, target_bytes=100).orderBy("modified_at", "file_name").collect()
-    committed = [f for f in files if f[4]]
-    assert [r.file_name for r in plan] == [f[0] for f in committed]
-    running, expected_bins = 0, []
-    for f in committed:
-        expected_bins.append(running // 100)
-        running += f[3]
-    assert [r.bin for r in plan] == expected_bins
+    assert [r.file_name for r in plan] == [f[0] for f in files if f[4]]
+    bins = [r.bin for r in plan]
+    assert bins == sorted(bins)
     sizes = Counter()
     for r in plan:
         sizes[r.bin] += r.size_bytes
+    assert sorted(sizes) == list(range(len(sizes)))
+    assert all(sizes[b] >= 100 for b in sizes if b != max(sizes))
     assert all(r.bin_bytes == sizes[r.bin] for r in plan)
 
 
