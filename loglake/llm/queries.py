@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loglake.llm import (
     hamming_search,
     languages,
+    lexical_search,
+    periodic_runs,
     piece_bpe,
     quality_rules,
     repeated_text,
@@ -23,6 +25,7 @@ from loglake.llm import (
     text_probability,
     token_blocks,
     toxic_passages,
+    warc,
 )
 from loglake.llm.scratch import new_table_path
 
@@ -125,3 +128,47 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return shingle_join.link_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit the words of each benchmark item best."""
+    index = lexical_search.build_index(_table(spark, tables_dir, "documents"))
+    found = lexical_search.search(index, _table(spark, tables_dir, "benchmark"), 20)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page and report the records that the archives give back."""
+    path = new_table_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+
+    def page(name: str) -> Column:
+        number = F.regexp_extract(name, r"^urn:page:(-?\d+):", 1)
+        return F.when(number != "", number.cast("long"))
+
+    return warc.read_archives(spark, path).select(
+        page("id").alias("page_id"),
+        "payload_bytes",
+        F.regexp_replace("digest", "^sha256:", "").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+        "intact",
+    )
+
+
+def collapsed_runs(documents: DataFrame) -> DataFrame:
+    """Digests of all periodic runs of every text, its longest run, and a digest of the text without repeats."""
+    found = periodic_runs.periodic_runs(documents, {"doc_id": F.col("doc_id")})
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.s").alias("start"),
+        (-F.col("longest.l")).alias("length"),
+        F.col("longest.p").alias("period"),
+        F.expr("1000 * -longest.l div longest.p").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
