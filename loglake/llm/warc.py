@@ -88,8 +88,15 @@ def _written(segment: int, chunk: int) -> Callable[[Iterator[pa.RecordBatch]], I
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = {"id": None, "digest": None}
         for batch in slices(batches, text="payload", most=4 << 20):
-            records = [record for page in batch.to_pylist() for record in _records(page, date, segment, chunk)]
+            records = []
+            for page in batch.to_pylist():
+                if page["is_page"]:
+                    later = page["digest"] == stored["digest"] and page["id"] != stored["id"]
+                    records += _records(page | {"refers_to": stored["id"] if later else None}, date, segment, chunk)
+                else:
+                    stored = page
             yield pa.RecordBatch.from_pydict({"record": pa.array(records, pa.binary())})
 
     return run
@@ -114,19 +121,17 @@ def write_archives(
     """
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), body.alias("payload")).withColumns(
-        {"digest": F.sha2("payload", 256), "part": F.pmod(F.xxhash64("key"), F.lit(PARTS))}
+        {"digest": F.sha2("payload", 256), "part": F.pmod(F.xxhash64("key"), F.lit(PARTS)), "is_page": F.lit(True)}
     )
     long = rows.where(F.octet_length("payload") >= LEAST_REVISITED)
-    firsts = long.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    firsts = firsts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-    name = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("key").cast("string"), F.lit("")), "digest")
-    first_name = F.concat_ws(":", F.lit("urn:page"), F.col("first").cast("string"), "digest")
-    later = F.col("first").isNotNull() & ~F.col("key").eqNullSafe(F.col("first"))
-    named = rows.join(firsts, ["digest", "part"], "left").select(
-        name.alias("id"), "url", "digest", F.when(later, first_name).alias("refers_to"), "payload"
-    )
+    firsts = long.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = firsts.withColumns({"part": F.explode(F.expr(f"sequence(0L, {PARTS - 1}L)")), "is_page": F.lit(False)})
     size = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    records = named.repartition(size // ARCHIVE_BYTES + 1, "id").mapInArrow(_written(segment_bytes, chunk_bytes), "record binary")
+    # Each page meets the first one with its payload as the row before it, in one shuffle of the payloads.
+    dealt = rows.unionByName(firsts, allowMissingColumns=True).repartition(size // ARCHIVE_BYTES + 1, "digest", "part")
+    name = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("key").cast("string"), F.lit("")), "digest")
+    named = dealt.sortWithinPartitions("digest", "part", "is_page").select(name.alias("id"), "url", "digest", "is_page", "payload")
+    records = named.mapInArrow(_written(segment_bytes, chunk_bytes), "record binary")
     # The text sink ends each row with what ends a record.
     records.select(F.col("record").cast("string")).write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
 
