@@ -29,7 +29,7 @@ from loglake.llm.arrow_text import slices, text_bytes, words
 from loglake.llm.scratch import stored
 from loglake.llm.treap import Treap, build
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 QUERIES_PER_BLOCK = 1000
 
 TREE = ("height", "blocks", "largest", "masks", "drops")
