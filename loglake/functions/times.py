@@ -27,8 +27,9 @@ DAY_FORMAT = "yyyy-MM-dd"
 def event_time(text: Column) -> Column:
     """Parse log timestamp text to a UTC timestamp, NULL when unparseable."""
     # The cast reads a zone only after seconds.
-    whole = F.regexp_replace(F.trim(text), r"([ T]\d{1,2}:\d{1,2})(Z|[+-][\d:]+)$", "$1:00$2")
-    return F.when(text.rlike(EVENT_TIME_PATTERN), whole.try_cast(T.TimestampType()))
+    with_seconds = F.regexp_replace(text, r"([ T]\d{1,2}:\d{1,2})(Z|[+-][\d:]+)\s*$", "$1:00$2")
+    read = F.coalesce(text.try_cast(T.TimestampType()), with_seconds.try_cast(T.TimestampType()))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), read)
 
 
 def event_day(ts: Column) -> Column:

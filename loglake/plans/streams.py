@@ -202,21 +202,6 @@ def sink_console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.read_preview_report(spark, f"{run}/report")
 
 
-def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart landing from the offset log: land each message after it once.
-
-    Per partition the resume offset is the end of its last committed batch;
-    uncommitted batches are replayed.
-    """
-    tables = LakeTables(spark, tables_dir)
-    source = tables.topic_source()
-    offsets = LD.resume_offsets(tables.read("stream_offsets"), tables.topic(), "land_logs", source.topic)
-    resumed = LD.resumed_topic_stream(spark, source, offsets)
-    run = new_run_dir(spark, "resume_landing_after_stop")
-    drain(LD.start_landing(parse(resumed), f"{run}/logs", f"{run}/checkpoint", available_now=True))
-    return read_landing(spark, f"{run}/logs")
-
-
 def batch_stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address: batch hits, hits in written stream windows, and the gap.
 

@@ -60,16 +60,6 @@ DEDUPE_RETRIED_MESSAGES_STREAM_SQL = (
     f"ORDER BY \"timestamp\", \"partition\", \"offset\") AS rn FROM topic_records WHERE topic = 'logs') WHERE rn = 1"
 )
 
-RESUME_LANDING_AFTER_STOP_SQL = (
-    "WITH l AS (SELECT DISTINCT * FROM stream_offsets WHERE query_name = 'land_logs'), "
-    "c AS (SELECT \"partition\", max({'b': batch_id, 'e': end_offset}) FILTER (WHERE committed).e AS r "
-    "FROM l GROUP BY 1), m AS (SELECT * FROM topic_records WHERE topic = 'logs'), "
-    "e AS (SELECT \"partition\", min(\"offset\") AS earliest FROM m GROUP BY 1) "
-    f'SELECT {field("value", 0)} AS "timestamp", {field("value", 1)} AS ip, {field("value", 2)} AS agent '
-    "FROM m JOIN e USING (\"partition\") LEFT JOIN c USING (\"partition\") WHERE m.\"offset\" >= coalesce(r, earliest)"
-)
-
-
 IP_SESSION_STREAM_SQL = (
     f"WITH t AS (SELECT ip, et FROM {PARSED_LOGS} WHERE et IS NOT NULL), "
     f"g AS (SELECT ip, et, CASE WHEN epoch_us(et) - epoch_us(lag(et) OVER (PARTITION BY ip ORDER BY et)) "

@@ -28,12 +28,28 @@ def state_partitions(spark: SparkSession, n: int | None):
     first checkpoint fixes the shuffle partition count of its state for
     good, so the setting is changed only around ``start()`` and restored.
     """
-    if not n:
+    with _setting(spark, "spark.sql.shuffle.partitions", n):
+        yield
+
+
+def closing_batches(spark: SparkSession, wanted: bool):
+    """Whether queries started inside write windows that close once all input is taken.
+
+    Spark does so in a last micro-batch without data.  Without it these
+    windows stay in the query's state, and the next run on the checkpoint
+    judges late rows as if there had been no stop.
+    """
+    return _setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", str(wanted).lower())
+
+
+@contextlib.contextmanager
+def _setting(spark: SparkSession, key: str, value: object):
+    """A session setting changed inside this block; left alone without a value."""
+    if not value:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    spark.conf.set(key, str(value))
     try:
         yield
     finally:

@@ -26,6 +26,8 @@ def test_event_time_layouts(spark):
         "2024-01-01T23:30:00-02:00": dt.datetime(2024, 1, 2, 1, 30),
         "2024-01-01T23:30:00Z": dt.datetime(2024, 1, 1, 23, 30),
         "2024-01-01 00:00:00.123": dt.datetime(2024, 1, 1, 0, 0, 0, 123000),
+        "2024-01-01T10:00Z\t": dt.datetime(2024, 1, 1, 10),
+        "\n2024-01-01 10:00+01:00 ": dt.datetime(2024, 1, 1, 9),
         "2024-01-02": dt.datetime(2024, 1, 2),
         "2024-03": dt.datetime(2024, 3, 1),
         "2024": dt.datetime(2024, 1, 1),

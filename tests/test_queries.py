@@ -74,7 +74,6 @@ CASES = [
     (streams.sink_json_stream, streams_sql.SINK_JSON_STREAM_SQL),
     (streams.batch_stream_reconcile, streams_sql.BATCH_STREAM_RECONCILE_SQL),
     (streams.dedupe_retried_messages_stream, streams_sql.DEDUPE_RETRIED_MESSAGES_STREAM_SQL),
-    (streams.resume_landing_after_stop, streams_sql.RESUME_LANDING_AFTER_STOP_SQL),
     (landing.hot_address_share, landing_sql.HOT_ADDRESS_SHARE_SQL),
     (landing.agent_case_variants, landing_sql.AGENT_CASE_VARIANTS_SQL),
     (landing.landing_freshness, landing_sql.LANDING_FRESHNESS_SQL),
