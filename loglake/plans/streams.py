@@ -18,6 +18,7 @@ from loglake.schemas import RECORD_SCHEMA, TOPIC_SCHEMA, windowed_metric_schema
 from loglake.session import new_run_dir, path_exists
 from loglake.sources.landing import read_landing
 from loglake.sources.topic import read_topic_stream
+from loglake.streaming import backlog
 from loglake.streaming import dedupe as D
 from loglake.streaming import landing as LD
 from loglake.streaming import windowed as W
@@ -175,6 +176,20 @@ def land_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, landing)
 
 
+def land_topic_backlog(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Land the whole topic from its earliest offsets, ``limit`` messages at a time.
+
+    Without a limit a micro-batch takes a tenth of the topic.  The query runs
+    twice on its checkpoint; the second run finds nothing left to land.
+    """
+    tables = LakeTables(spark, tables_dir)
+    run = new_run_dir(spark, "land_topic_backlog")
+    limit = limit or max(1, -(-tables.topic().count() // 10))
+    for _ in range(2):
+        drain(backlog.start_backlog_landing(spark, tables.topic_source(), f"{run}/logs", f"{run}/checkpoint", limit))
+    return backlog.read_landed(spark, f"{run}/logs")
+
+
 def sink_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream all landing rows into a new JSON Lines directory, then read it back."""
     tables = LakeTables(spark, tables_dir)

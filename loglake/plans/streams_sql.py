@@ -73,3 +73,9 @@ SINK_CONSOLE_PREVIEW_SQL = (
     "SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS rows_read, least(CAST(10 AS BIGINT), count(*)) AS rows_shown "
     "FROM topic_records WHERE topic = 'logs'"
 )
+
+# Without batch_id: which messages share a micro-batch is open.
+LAND_TOPIC_BACKLOG_SQL = (
+    f"SELECT \"partition\", \"offset\", {field('value', 0)} AS \"timestamp\", {field('value', 1)} AS ip, "
+    f"{field('value', 2)} AS agent FROM topic_records WHERE topic = 'logs'"
+)

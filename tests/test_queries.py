@@ -138,3 +138,13 @@ def test_bin_plan_covers_each_committed_file_once(spark, dataset):
     for b in bins[:-1]:
         total = next(r.bin_bytes for r in plan if r.bin == b)
         assert total >= 64 * 1024
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_backlog_lands_every_message(spark, dataset):
+    landed = streams.land_topic_backlog(spark, tables_dir(dataset))
+    extra, missing = compare(landed.drop("batch_id"), duck(tables_dir(dataset)), streams_sql.LAND_TOPIC_BACKLOG_SQL)
+    assert not extra and not missing
+    sizes = [r["count"] for r in landed.groupBy("batch_id").count().collect()]
+    n_partitions = landed.select("partition").distinct().count()
+    assert len(sizes) >= 10 and max(sizes) <= -(-sum(sizes) // 10) + n_partitions

@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +203,34 @@ def test_stream_sessions_merge_hits_exactly_one_gap_apart(spark, scratch):
     got = spark.read.schema("ip string, session_start timestamp, session_end timestamp, hits bigint").json(f"{scratch}/out")
     rows = sorted((r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.hits) for r in got.collect())
     assert rows == [("00:00", "00:30", 2), ("01:10", "01:10", 1)]
+
+
+def test_backlog_lands_in_limited_steps(spark, scratch):
+    from loglake.streaming.backlog import read_landed, start_backlog_landing
+
+    # Made-up messages: two partitions of unequal size that start above 0, one with a gap.
+    offsets = [(0, o) for o in range(50, 97)] + [(1, o) for o in (*range(7, 12), *range(20, 24))]
+
+    def write(some, name):
+        rows = [(None, f"t{o},ip{p},a".encode(), "logs", p, o, T0, 0) for p, o in some]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(2).write.parquet(f"{scratch}/topic/load={name}")
+
+    def land(limit):
+        source = TopicSource(fmt="parquet", path=f"{scratch}/topic")
+        drain(start_backlog_landing(spark, source, f"{scratch}/logs", f"{scratch}/checkpoint", limit))
+        rows = read_landed(spark, f"{scratch}/logs").collect()
+        assert all((r.timestamp, r.ip, r.agent) == (f"t{r.offset}", f"ip{r.partition}", "a") for r in rows)
+        return sorted((r.partition, r.offset, r.batch_id) for r in rows)
+
+    write(offsets, "first")
+    landed = land(10)
+    assert [r[:2] for r in landed] == offsets
+    assert max(Counter(r[2] for r in landed).values()) <= 12
+    assert landed == sorted(landed, key=lambda r: (r[0], r[2], r[1]))
+    assert land(10) == landed
+    later = [(0, 97), (1, 24), (1, 25), (2, 0)]
+    write(later, "second")
+    again = land(3)
+    assert [r for r in again if r[:2] in offsets] == landed
+    assert [r[:2] for r in again] == sorted(offsets + later)
+    assert min(r[2] for r in again if r[:2] in later) > max(r[2] for r in landed)
