@@ -74,3 +74,25 @@ def ip_kind(ip: Column) -> Column:
 def ipv4_subnet(ip: Column) -> Column:
     """The /24 network of an IPv4 text: its first three parts, as written."""
     return F.substring_index(ip, ".", 3)
+
+
+def _groups_of(text: Column) -> Column:
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ":"))
+
+
+def ipv6_groups(ip: Column) -> Column:
+    """The eight groups of an IPv6 text, in lower-case hex without leading zeros."""
+    parts = [F.regexp_extract(ip, r"(\d+)\.(\d+)\.(\d+)\.(\d+)$", i).try_cast("int") for i in range(1, 5)]
+    last = [F.hex(high * 256 + low) for high, low in (parts[:2], parts[2:])]
+    text = F.when(ip.contains("."), F.concat(F.regexp_extract(ip, "^(.*:)", 1), F.concat_ws(":", *last))).otherwise(ip)
+    # A '::' stands for as many zero groups as are missing.
+    sides = F.split(F.lower(text), "::", 2)
+    left, right = _groups_of(F.get(sides, F.lit(0))), _groups_of(F.coalesce(F.get(sides, F.lit(1)), F.lit("")))
+    zeros = F.array_repeat(F.lit("0"), (8 - F.size(left) - F.size(right)).cast("int"))
+    return F.transform(F.concat(left, zeros, right), lambda group: F.regexp_replace(group, "^0+(?=.)", ""))
+
+
+def network_of(ip: Column) -> Column:
+    """An address cut to its network: the /24 of IPv4, the /48 of IPv6, NULL for anything else."""
+    ipv6 = F.concat(F.array_join(F.slice(ipv6_groups(ip), 1, 3), ":"), F.lit("::"))
+    return F.when(is_ipv4(ip), F.concat(ipv4_subnet(ip), F.lit(".0"))).when(is_ipv6(ip), ipv6)

@@ -155,11 +155,25 @@ def dedupe_retried_messages_stream(spark: SparkSession, tables_dir: str) -> Data
     tables = LakeTables(spark, tables_dir)
     run = new_run_dir(spark, "dedupe_retried_messages_stream")
     stream = read_topic_stream(spark, tables.topic_source())
-    drain(D.start_dedupe(stream, f"{run}/out", f"{run}/seen", f"{run}/checkpoint", available_now=True))
+    with _sized(spark, tables_dir):
+        q = D.start_dedupe(stream, f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
     schema = "partition int, offset bigint, timestamp string, ip string, agent string, batch int"
     return spark.read.schema(schema).parquet(f"{run}/out").drop("batch")
 
 
+def alert_unknown_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client addresses on the topic that the log table has never held, each with its first message."""
+    tables = LakeTables(spark, tables_dir)
+    run = new_run_dir(spark, "alert_unknown_clients")
+    stream = read_topic_stream(spark, tables.topic_source())
+    with _sized(spark, tables_dir):
+        q = D.start_client_alerts(stream, lambda: tables.read("lake_logs"), f"{run}/out", f"{run}/checkpoint", available_now=True)
+    drain(q)
+    schema = "ip string, arrived_at timestamp, partition int, offset bigint, batch int"
+    return spark.read.schema(schema).parquet(f"{run}/out").drop("batch")
+
+
 def land_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every message of the topic as a parsed JSON record.
 

@@ -79,3 +79,9 @@ LAND_TOPIC_BACKLOG_SQL = (
     f"SELECT \"partition\", \"offset\", {field('value', 0)} AS \"timestamp\", {field('value', 1)} AS ip, "
     f"{field('value', 2)} AS agent FROM topic_records WHERE topic = 'logs'"
 )
+
+ALERT_UNKNOWN_CLIENTS_SQL = (
+    "WITH m AS (SELECT ip, {'t': bt, 'p': \"partition\", 'o': \"offset\"} AS place "
+    f"FROM {PARSED_LOGS} WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM lake_logs WHERE ip IS NOT NULL)) "
+    "SELECT ip, min(place).t AS arrived_at, min(place).p AS \"partition\", min(place).o AS \"offset\" FROM m GROUP BY ip"
+)

@@ -13,6 +13,9 @@ RECORD_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in RECORD_COLUMNS]
 )
 
+# A log table partitioned by the UTC day of its records.
+DATED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("day", T.StringType(), True)])
+
 # The columns a message-topic source delivers (the Kafka source's layout).
 TOPIC_SCHEMA = T.StructType(
     [

@@ -1,45 +1,53 @@
-"""Dropping repeated payloads (producer retries) from the topic stream.
-
-Each micro-batch keeps, per distinct payload, its earliest message by
-(broker timestamp, partition, offset), then drops payloads kept by an earlier
-batch.  Kept payloads are remembered in a table of their own, written per
-batch and partitioned by arrival day: a replayed batch overwrites its own
-folder and compares only with batches before it, so a restart neither loses
-nor repeats a message.  All NULL payloads count as one payload.
-
-With ``retention`` a batch compares only with payloads that arrived within
-that long before its earliest message; day partitions outside it are
-pruned, so a batch's cost stays bounded however long the stream has run.
-Producer retries repeat a message within seconds, so an hour loses none of
-them.  Without it every earlier payload is compared.
+"""First occurrences on the topic stream: payloads without retries, and clients never seen before.
+
+A stateful count keeps, for every key, its first message and the micro-batches
+in which it first and last came.  A key whose first batch is the present one
+is new; no other key gives a row.  The state is read for the keys of a batch
+only, outlives restarts, and never forgets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.lines import decode_payload, line_field, split_line
-from loglake.session import path_exists
+from loglake.operators.records import parse
 from loglake.streaming.runner import with_trigger
 
-DAY_FORMAT = "yyyy-MM-dd"
+PLACE = ("timestamp", "partition", "offset")
 
 
-def earliest_per_payload(messages: DataFrame) -> DataFrame:
-    """One message per payload: the earliest by timestamp, partition, offset.
+def start_first_messages(
+    messages: DataFrame,
+    key: str,
+    finish: Callable[[DataFrame], DataFrame],
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Write ``finish(new)`` as Parquet, where ``new`` has the first message of each new key.
 
-    A partial then final aggregate; a hot payload reduces inside each task.
+    Its columns are the key and the message's ``timestamp, partition,
+    offset``, by which the earliest in a micro-batch is first.  NULL is a key.
+    A replayed batch replaces its own output.
     """
-    first = F.min(F.struct("timestamp", "partition", "offset"))
-    return messages.groupBy("value").agg(first.alias("_first")).select(
-        "value",
-        F.col("_first.timestamp").alias("timestamp"),
-        F.col("_first.partition").alias("partition"),
-        F.col("_first.offset").alias("offset"),
+    # Spark gives all rows of a micro-batch one current time, and a replayed batch the same again.
+    batch_time = F.current_timestamp()
+    firsts = messages.withColumn("_batch", batch_time).groupBy(key).agg(
+        F.min(F.struct(*PLACE)).alias("_first"), F.min("_batch").alias("_since"), F.max("_batch").alias("_latest")
     )
 
+    def write(counted: DataFrame, batch_id: int) -> None:
+        new = counted.where("_since = _latest").select(key, *(F.col("_first")[name].alias(name) for name in PLACE))
+        finish(new).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write)
+    return with_trigger(writer, available_now).start()
+
 
 def kept_records(kept: DataFrame) -> DataFrame:
     """``partition, offset, timestamp, ip, agent`` of kept messages."""
@@ -53,43 +61,30 @@ def kept_records(kept: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_payloads(spark, seen_path: str, batch_id: int, batch: DataFrame, retention_s: int | None) -> DataFrame:
-    schema = "value binary, timestamp timestamp, batch int, day string"
-    seen = spark.read.schema(schema).parquet(seen_path).where(F.col("batch") < batch_id)
-    if retention_s is not None:
-        start = batch.agg(F.min("timestamp").alias("t")).first().t
-        if start is not None:
-            since = F.lit(start) - F.make_dt_interval(secs=F.lit(retention_s))
-            seen = seen.where((F.col("day") >= F.date_format(since, DAY_FORMAT)) & (F.col("timestamp") >= since))
-    return seen.select("value")
+def start_dedupe(messages: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = False) -> StreamingQuery:
+    """Write the records of the topic without repeated payloads; return the query.
+
+    All NULL payloads count as one payload.
+    """
+    return start_first_messages(messages, "value", kept_records, output_path, checkpoint_path, available_now)
 
 
-def start_dedupe(
+def start_client_alerts(
     messages: DataFrame,
+    known: Callable[[], DataFrame],
     output_path: str,
-    seen_path: str,
     checkpoint_path: str,
     available_now: bool = False,
-    retention_s: int | None = None,
 ) -> StreamingQuery:
-    """Write first occurrences of each payload as Parquet; return the query."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = earliest_per_payload(batch)
-        if batch_id > 0 and path_exists(spark, seen_path):
-            seen = _earlier_payloads(spark, seen_path, batch_id, batch, retention_s)
-            fresh = firsts.join(seen, firsts["value"].eqNullSafe(seen["value"]), "left_anti")
-        else:
-            fresh = firsts
-        fresh = fresh.persist()
-        try:
-            day = F.coalesce(F.date_format("timestamp", DAY_FORMAT), F.lit("none"))
-            remembered = fresh.select("value", "timestamp", day.alias("day")).hint("rebalance", "day")
-            remembered.write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
-            kept_records(fresh).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
-        finally:
-            fresh.unpersist()
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
-    return with_trigger(writer, available_now).start()
+    """Announce each client address once, with its first message, unless a row of ``known()`` has it as ``ip``.
+
+    Addresses are compared as exact text; messages without one are left out.
+    """
+    clients = parse(messages.withColumn("arrived_at", F.col("timestamp")), keep=("arrived_at", "partition", "offset"))
+    clients = clients.select("ip", F.col("arrived_at").alias("timestamp"), "partition", "offset").where(F.col("ip").isNotNull())
+
+    def unknown(new: DataFrame) -> DataFrame:
+        alerts = new.join(known().select("ip").where(F.col("ip").isNotNull()).distinct(), "ip", "left_anti")
+        return alerts.withColumnRenamed("timestamp", "arrived_at")
+
+    return start_first_messages(clients, "ip", unknown, output_path, checkpoint_path, available_now)

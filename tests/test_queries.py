@@ -63,6 +63,7 @@ CASES = [
     (maintenance.drop_duplicates, maintenance_sql.DROP_DUPLICATES_SQL),
     (maintenance.preview_rows, maintenance_sql.PREVIEW_ROWS_SQL),
     (streams.source_line_stream, streams_sql.SOURCE_LINE_STREAM_SQL),
+    (streams.alert_unknown_clients, streams_sql.ALERT_UNKNOWN_CLIENTS_SQL),
     (streams.stream_counts_by_ip, streams_sql.STREAM_COUNTS_BY_IP_SQL),
     (streams.stream_counts_by_agent, streams_sql.STREAM_COUNTS_BY_AGENT_SQL),
     (streams.stream_counts_by_day, streams_sql.STREAM_COUNTS_BY_DAY_SQL),

@@ -151,7 +151,7 @@ def test_dedupe_keeps_first_payload_across_batches(spark, scratch):
     batch(0, [(b"a,1,x", 1, 10, 5), (b"a,1,x", 0, 20, 5), (b"a,1,x", 0, 3, 9), (None, 0, 4, 1)])
     batch(1, [(b"a,1,x", 2, 1, 0), (b"b,2,y", 0, 30, 20), (None, 1, 7, 0)])
     source = TopicSource(fmt="parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
-    drain(start_dedupe(read_topic_stream(spark, source), f"{scratch}/out", f"{scratch}/seen", f"{scratch}/ck", available_now=True))
+    drain(start_dedupe(read_topic_stream(spark, source), f"{scratch}/out", f"{scratch}/ck", available_now=True))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").drop("batch").collect())
     assert got == [(0, 4, None, None, None), (0, 20, "a", "1", "x"), (0, 30, "b", "2", "y")]
 
@@ -170,27 +170,24 @@ def test_console_preview_prints_at_most_ten_rows(spark, scratch, capsys):
     assert len([line for line in printed.splitlines() if line.startswith("|")]) == 1 + 10
 
 
-def test_dedupe_retention_forgets_old_payloads(spark, scratch):
+def test_each_client_is_announced_once_over_batches_and_a_restart(spark, scratch):
     from loglake.sources.topic import read_topic_stream
-    from loglake.streaming.dedupe import start_dedupe
-
-    # Made-up messages: the same line two hours apart, in two batches.
-    for index, (offset, hours) in enumerate([(1, 0), (2, 2)]):
-        data = [(None, b"a,1,x", "logs", 0, offset, T0 + dt.timedelta(hours=hours), 0)]
-        path = os.path.join(f"{scratch}/topic", f"batch={index:03d}")
-        spark.createDataFrame(data, TOPIC_SCHEMA).coalesce(1).write.parquet(path)
-        for f in glob.glob(os.path.join(path, "*.parquet")):
-            os.utime(f, (1_000_000 + index, 1_000_000 + index))
-    source = TopicSource(fmt="parquet", path=f"{scratch}/topic", max_files_per_trigger=1)
-    for name, retention in (("all", None), ("hour", 3600)):
-        drain(
-            start_dedupe(
-                read_topic_stream(spark, source), f"{scratch}/{name}/out", f"{scratch}/{name}/seen",
-                f"{scratch}/{name}/ck", available_now=True, retention_s=retention,
-            )
-        )
-    assert spark.read.parquet(f"{scratch}/all/out").count() == 1
-    assert spark.read.parquet(f"{scratch}/hour/out").count() == 2
+    from loglake.streaming.dedupe import start_client_alerts
+
+    # Made-up messages; the broker time is the second number.
+    def deliver(index, rows):
+        data = [(None, v.encode(), "logs", p, o, T0 + dt.timedelta(seconds=s), 0) for v, s, p, o in rows]
+        spark.createDataFrame(data, TOPIC_SCHEMA).repartition(2).write.parquet(f"{scratch}/topic/load={index}")
+        stream = read_topic_stream(spark, TopicSource(fmt="parquet", path=f"{scratch}/topic"))
+        known = spark.createDataFrame([("known",), (None,)], "ip string")
+        drain(start_client_alerts(stream, lambda: known, f"{scratch}/out", f"{scratch}/ck", available_now=True))
+        alerts = spark.read.parquet(f"{scratch}/out").collect()
+        return sorted((r.ip, (r.arrived_at - T0).seconds, r.partition, r.offset) for r in alerts)
+
+    first = [("", 1, 0, 5), ("a", 3, 1, 9)]
+    assert deliver(0, [("t,a,x", 3, 1, 9), ("t,a,x", 4, 0, 1), ("t,known,x", 1, 0, 2), ("t,,x", 1, 0, 5), ("t", 0, 0, 6)]) == first
+    assert deliver(1, [("t,a,x", 1, 0, 7), ("t,,x", 1, 0, 8), ("t,A,x", 2, 0, 9)]) == [first[0], ("A", 2, 0, 9), first[1]]
+    assert len(deliver(2, [("t,a,x", 9, 0, 10), ("t,A,x", 9, 0, 11)])) == 3
 
 
 def test_stream_sessions_merge_hits_exactly_one_gap_apart(spark, scratch):
