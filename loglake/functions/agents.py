@@ -23,3 +23,13 @@ def is_bot(agent: Column) -> Column:
     A NULL agent is not a bot.
     """
     return F.coalesce(agent.rlike(BOT_PATTERN), F.lit(False))
+
+
+# Browsers by the marks in their user agents; the first that applies counts, as later ones also name earlier ones.
+BROWSER_MARKS = {"Edge": "(?i)edge?/", "Chrome": "(?i)chrome/", "Firefox": "(?i)firefox/", "Safari": "(?i)safari/"}
+
+
+def browser(agent: Column) -> Column:
+    """``Edge``, ``Chrome``, ``Firefox``, ``Safari`` or ``other`` for a whole user agent; NULL is ``other``."""
+    names = [F.when(agent.rlike(mark), F.lit(name)) for name, mark in BROWSER_MARKS.items()]
+    return F.coalesce(*names, F.lit("other"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglake.functions.agents import browser
 from loglake.functions.lines import comma_count, decode_payload, is_valid_utf8, line_field, split_line
-from loglake.functions.times import event_day, event_time, window_bounds
+from loglake.functions.times import event_day, event_time, other_event_time, window_bounds
 from loglake.operators.counts import group_without_nulls, top_n
-from loglake.operators.traffic import first_last_by_ip
+from loglake.operators.traffic import first_last_by_ip, peak_rates
 
 ET = "event_time"
 MICROS = 1_000_000
@@ -85,6 +86,34 @@ def classify_lines(messages: DataFrame) -> DataFrame:
     )
 
 
+def recover_times(judged: DataFrame) -> DataFrame:
+    """Read the times of messages that :func:`classify_lines` rejected as ``bad_time`` in further layouts.
+
+    ``partition, offset, status, event_time, timestamp, ip, agent``; the status
+    is ``recovered``, or ``quarantined`` with a NULL time.
+    """
+    time = other_event_time(F.col("timestamp"))
+    read = judged.where(F.col("reason") == "bad_time").withColumn(ET, time)
+    status = F.when(F.col(ET).isNull(), F.lit("quarantined")).otherwise(F.lit("recovered"))
+    return read.select("partition", "offset", status.alias("status"), ET, "timestamp", "ip", "agent")
+
+
+def browser_share_by_day(messages: DataFrame) -> DataFrame:
+    """``day, browser, hits, share``: how each day's hits split among browsers.
+
+    The browser is read from everything after a line's second comma, because
+    agents hold commas themselves.
+    """
+    text = decode_payload(F.col("value"))
+    lines = messages.select(
+        event_day(event_time(line_field(split_line(text), 0))).alias("day"),
+        browser(F.get(F.split(text, ",", 3), F.lit(2))).alias("browser"),
+    )
+    counts = group_without_nulls(lines, ["day", "browser"], ["day"], F.count(F.lit(1)).alias("hits"))
+    # At most one row for each day and browser.
+    return counts.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("day")))
+
+
 def retried_message_groups(messages: DataFrame) -> DataFrame:
     """Groups of two or more messages with the same payload in one partition."""
     nonempty = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
@@ -215,3 +244,8 @@ def top_agents(messages: DataFrame, n: int = 10) -> DataFrame:
 def first_last_seen(messages: DataFrame) -> DataFrame:
     """``ip, first_seen, last_seen, hits`` of topic messages by event time."""
     return first_last_by_ip(timed_records(messages))
+
+
+def peak_request_rate(messages: DataFrame, seconds: int = 60) -> DataFrame:
+    """``ip, hits, peak_hits, peak_at``: the most requests of each address within any ``seconds``."""
+    return peak_rates(timed_records(messages), seconds)

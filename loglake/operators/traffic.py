@@ -209,6 +209,32 @@ def ip_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     ).drop("_session")
 
 
+def peak_rates(timed: DataFrame, seconds: int = 60, slice_seconds: int = 3600) -> DataFrame:
+    """``ip, hits, peak_hits, peak_at``: each address's greatest number of hits within ``seconds``, and when first.
+
+    The span slides with the hits: it ends at a hit and leaves out what is
+    exactly ``seconds`` older.  A hit adds to a running sum at its time and
+    leaves it ``seconds`` later.  The sums run over slices of time, and a hit
+    also enters the next slice if it still counts there.  So a busy address is
+    spread over its slices, and none holds more rows than it has distinct times.
+    """
+    span, width = seconds * 1_000_000, slice_seconds * 1_000_000
+    counts = group_without_nulls(timed, ["ip", ET], ["ip", ET], F.count(F.lit(1)).alias("n"))
+    at = F.unix_micros(ET)
+    counts = counts.select("ip", "n", at.alias("at"), F.floor(at / width).alias("own"), F.floor((at + span) / width).alias("last"))
+    spread = counts.withColumn("slice", F.explode(F.array_distinct(F.array("own", "last"))))
+    hits = F.when(F.col("slice") == F.col("own"), F.col("n")).otherwise(F.lit(0))
+    enters = F.struct(F.col("at").alias("at"), F.col("n").alias("change"), hits.alias("hits"))
+    leaves = F.struct((F.col("at") + span).alias("at"), (-F.col("n")).alias("change"), F.lit(0).cast("long").alias("hits"))
+    changes = spread.select("ip", "slice", F.explode(F.array(enters, leaves)).alias("c")).select("ip", "slice", "c.*")
+    # All changes of one time count together.
+    until = Window.partitionBy("ip", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rates = changes.withColumn("rate", F.sum("change").over(until)).where(F.col("hits") > 0)
+    best = F.max(F.struct("rate", (-F.col("at")).alias("before")))
+    peaks = rates.groupBy("ip").agg(F.sum("hits").alias("hits"), best.alias("best"))
+    return peaks.select("ip", "hits", F.col("best.rate").alias("peak_hits"), F.timestamp_micros(-F.col("best.before")).alias("peak_at"))
+
+
 def tumbling_windows(records: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Records with a non-NULL event time and their epoch-aligned window."""
     timed = _timed(records).where(F.col(ET).isNotNull())

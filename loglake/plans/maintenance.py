@@ -16,7 +16,7 @@ from loglake.jobs.filelog import FileLog
 from loglake.jobs.maintenance import DEFAULT_TARGET_BYTES, compact_new_files
 from loglake.operators import files as FL
 from loglake.operators.lake import copy_count_differences
-from loglake.operators.messages import classify_lines
+from loglake.operators.messages import classify_lines, recover_times
 from loglake.operators.ordering import with_position
 from loglake.operators.records import drop_duplicates as dedupe_rows
 from loglake.operators.records import drop_incomplete as drop_incomplete_rows
@@ -111,6 +111,23 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("partition", "offset", "status", "reason", "timestamp", "ip", "agent")
 
 
+def recover_unreadable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read quarantined times in further layouts; land the records recovered, keep the rest in quarantine.
+
+    Landed records carry the time read, in the layout that all jobs read.
+    """
+    run = new_run_dir(spark, "recover_unreadable_times")
+    recover_times(classify_lines(LakeTables(spark, tables_dir).topic())).write.partitionBy("status").parquet(f"{run}/judged")
+    schema = "partition int, offset bigint, event_time timestamp, timestamp string, ip string, agent string, status string"
+    judged = spark.read.schema(schema).parquet(f"{run}/judged")
+    recovered = judged.where(F.col("status") == "recovered")
+    landed = recovered.withColumn("timestamp", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss")).select(*RECORD_COLUMNS)
+    landed.write.mode("append").json(f"{run}/logs")
+    left = judged.where(F.col("status") == "quarantined").select("partition", "offset", *RECORD_COLUMNS)
+    left.write.mode("append").parquet(f"{run}/quarantine")
+    return judged.select("partition", "offset", "status", "event_time", "ip", "agent")
+
+
 def reconcile_landing_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose copy counts differ between the landing table and the log table."""
     tables = LakeTables(spark, tables_dir)

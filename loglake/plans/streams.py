@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from loglake.operators.records import parse
 from loglake.plans.catalog import LakeTables
+from loglake.plans.maintenance import batch_metrics
 from loglake.schemas import RECORD_SCHEMA, TOPIC_SCHEMA, windowed_metric_schema
 from loglake.session import new_run_dir, path_exists
 from loglake.sources.landing import read_landing
@@ -103,6 +104,16 @@ def stream_metrics_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def serve_combined_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of each ip, agent and day in all: batch counts plus streamed counts of newer messages."""
+    batch = batch_metrics(spark, tables_dir).select("metric", "value", F.col("count").alias("b"), F.lit(0).alias("s"))
+    streamed = stream_metrics_fan_out(spark, tables_dir).select("metric", "value", F.lit(0).alias("b"), F.col("count").alias("s"))
+    sums = batch.unionByName(streamed).groupBy("metric", "value").agg(
+        F.sum("b").alias("batch_count"), F.sum("s").alias("stream_count")
+    )
+    return sums.withColumn("total", F.col("batch_count") + F.col("stream_count"))
+
+
 def sliding_window_counts_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per address in 10-minute windows sliding every 5 minutes."""
     run = new_run_dir(spark, "sliding_window_counts_by_ip")

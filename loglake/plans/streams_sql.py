@@ -7,6 +7,7 @@ minus 10 minutes.
 
 from __future__ import annotations
 
+from loglake.plans.landing_sql import BATCH_COUNTS_SQL
 from loglake.plans.sql_fragments import PARSED_LOGS, closed_windows, field
 
 SOURCE_LINE_STREAM_SQL = (
@@ -85,3 +86,10 @@ ALERT_UNKNOWN_CLIENTS_SQL = (
     f"FROM {PARSED_LOGS} WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM lake_logs WHERE ip IS NOT NULL)) "
     "SELECT ip, min(place).t AS arrived_at, min(place).p AS \"partition\", min(place).o AS \"offset\" FROM m GROUP BY ip"
 )
+
+SERVE_COMBINED_METRICS_SQL = (
+    f"WITH u AS (SELECT metric, value, \"count\" AS b, 0 AS s FROM ({BATCH_COUNTS_SQL}) "
+    f"UNION ALL SELECT metric, value, 0, \"count\" FROM ({STREAM_METRICS_FAN_OUT_SQL})) "
+    "SELECT metric, value, CAST(sum(b) AS BIGINT) AS batch_count, CAST(sum(s) AS BIGINT) AS stream_count, "
+    "CAST(sum(b) + sum(s) AS BIGINT) AS total FROM u GROUP BY metric, value"
+)

@@ -71,3 +71,13 @@ def peak_minute_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def traffic_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-minute windows with at least 10 hits and three times their day's mean."""
     return M.traffic_spikes(LakeTables(spark, tables_dir).topic())
+
+
+def peak_request_rate_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests each address sent within any 60 seconds."""
+    return M.peak_request_rate(LakeTables(spark, tables_dir).topic())
+
+
+def browser_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's hits split among browsers."""
+    return M.browser_share_by_day(LakeTables(spark, tables_dir).topic())

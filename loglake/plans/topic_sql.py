@@ -83,3 +83,36 @@ APPROX_TOP_AGENTS_SQL = (
     f'GROUP BY agent ORDER BY approx_count DESC, agent LIMIT 10'
 )
 
+
+PEAK_REQUEST_RATE_BY_IP_SQL = (
+    "WITH r AS (SELECT ip, et, count(*) OVER (PARTITION BY ip ORDER BY et "
+    f"RANGE BETWEEN INTERVAL 59999999 MICROSECOND PRECEDING AND CURRENT ROW) AS rate FROM {_TIMED} WHERE ip IS NOT NULL) "
+    "SELECT ip, count(*) AS hits, max(rate) AS peak_hits, "
+    "make_timestamp(-max({'r': rate, 'e': -epoch_us(et)}).e) AS peak_at FROM r GROUP BY ip"
+)
+
+_WHOLE_AGENT = f"regexp_extract({decoded('value')}, '^[^,]*,[^,]*,(.*)$', 1, 's')"
+
+BROWSER_SHARE_BY_DAY_SQL = (
+    f"WITH a AS (SELECT strftime(et, '%Y-%m-%d') AS day, lower({_WHOLE_AGENT}) AS agent FROM {_TIMED}), "
+    "b AS (SELECT day, CASE WHEN contains(agent, 'edg/') OR contains(agent, 'edge/') THEN 'Edge' "
+    "WHEN contains(agent, 'chrome/') THEN 'Chrome' WHEN contains(agent, 'firefox/') THEN 'Firefox' "
+    "WHEN contains(agent, 'safari/') THEN 'Safari' ELSE 'other' END AS browser FROM a) "
+    "SELECT day, browser, count(*) AS hits, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share FROM b GROUP BY ALL"
+)
+
+_BAD_TIMES = (
+    f"(SELECT *, trim(ts_text, ' \t\n\r\f\v') AS t FROM ({QUARANTINE_BAD_LINES_SQL.replace('ts_text AS', 'ts_text, ts_text AS')}) "
+    "WHERE reason = 'bad_time')"
+)
+
+RECOVER_UNREADABLE_TIMES_SQL = (
+    "WITH r AS (SELECT \"partition\", \"offset\", ip, agent, CASE "
+    "WHEN regexp_full_match(t, '\\d{10}') THEN make_timestamp(CAST(t AS BIGINT) * 1000000) "
+    "WHEN regexp_full_match(t, '\\d{2}/[A-Za-z]{3}/\\d{4}:\\d{2}:\\d{2}:\\d{2} [+-](0\\d|1[0-7])[0-5]\\d') "
+    "THEN timezone('UTC', try_strptime(t, '%d/%b/%Y:%H:%M:%S %z')::TIMESTAMPTZ) "
+    "WHEN regexp_full_match(t, '\\d{2}\\.\\d{2}\\.\\d{4} \\d{2}:\\d{2}:\\d{2}') THEN try_strptime(t, '%d.%m.%Y %H:%M:%S') "
+    f"END AS et FROM {_BAD_TIMES}) "
+    "SELECT \"partition\", \"offset\", CASE WHEN et IS NULL THEN 'quarantined' ELSE 'recovered' END AS status, "
+    "et AS event_time, ip, agent FROM r"
+)

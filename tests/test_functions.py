@@ -1,12 +1,17 @@
 """Column functions on small hand-made rows, including malformed ones."""
 
 import datetime as dt
+import ipaddress
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loglake.functions import agent_product, event_day, event_time, ip_kind, ipv4_subnet, is_bot
+from loglake.functions.addresses import network_of
+from loglake.functions.agents import browser
+from loglake.functions.times import other_event_time
 from loglake.operators.records import encode, parse
 
 UTC = dt.timezone.utc
@@ -133,3 +138,57 @@ def test_parse_inverts_encode(spark, rows):
     df = spark.createDataFrame(rows, "timestamp string, ip string, agent string")
     back = [tuple(r) for r in parse(encode(df)).collect()]
     assert back == rows
+
+
+def test_further_time_layouts(spark):
+    cases = {
+        "1771894800": dt.datetime(2026, 2, 24, 1),
+        " \t0000000000\n": dt.datetime(1970, 1, 1),
+        "24/Feb/2026:08:15:00 +0130": dt.datetime(2026, 2, 24, 6, 45),
+        "24/dEC/2026:08:15:00 -1800": dt.datetime(2026, 12, 25, 2, 15),
+        "24.02.2026 08:15:00": dt.datetime(2026, 2, 24, 8, 15),
+        "177189480": None,
+        "17718948000": None,
+        "30/Feb/2026:08:15:00 +0000": None,
+        "24/Feb/2026:25:15:00 +0000": None,
+        "24/Feb/2026:08:15:00 +1801": None,
+        "24/Feb/2026:08:15:00 +1900": None,
+        "24/Feb/2026:08:15:00 +0060": None,
+        "24/Feb/2026:08:15:00  +0000": None,
+        "24/Fev/2026:08:15:00 +0000": None,
+        "4.02.2026 08:15:00": None,
+        "29.02.2026 08:15:00": None,
+        "24.13.2026 08:15:00": None,
+        "": None,
+        None: None,
+    }
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = _one_col(spark, list(cases), lambda c: F.date_format(other_event_time(c), "yyyy-MM-dd HH:mm:ss"))
+    assert dict(zip(cases, got)) == {text: want and str(want) for text, want in cases.items()}
+
+
+def test_networks_of_addresses(spark):
+    draw = random.Random(5)
+    whole = [ipaddress.IPv6Address(draw.getrandbits(128) & draw.getrandbits(128)) for _ in range(50)]
+    texts = {str(a) for a in whole} | {a.exploded.upper() for a in whole}
+    texts |= {"::", "::1", "1::", "2001:DB8:0:1::7", "::ffff:10.1.2.3", "1:2:3:4:5:6:10.1.2.3", "::2:3:4:5:6:7:8", "1:2:3:4:5:6:7::"}
+    expected = {"10.1.2.3": "10.1.2.0", "010.1.2.255": "010.1.2.0", "10.1.2.256": None, "[::1]": None, "-": None, "": None, None: None}
+    for text in texts:
+        expected[text] = ":".join(f"{int(group, 16):x}" for group in ipaddress.IPv6Address(text).exploded.split(":")[:3]) + "::"
+    got = _one_col(spark, list(expected), network_of)
+    assert dict(zip(expected, got)) == expected
+    again = _one_col(spark, got, network_of)
+    assert again == got
+
+
+def test_browsers(spark):
+    cases = {
+        "Mozilla/5.0 (KHTML, like Gecko) Chrome/120 Safari/537 Edg/120": "Edge",
+        "x EDGE/18": "Edge",
+        "Chrome/1 Safari/2": "Chrome",
+        "firefox/3": "Firefox",
+        "Safari": "other",
+        "Safari/5": "Safari",
+        None: "other",
+    }
+    assert _one_col(spark, list(cases), browser) == list(cases.values())

@@ -13,9 +13,10 @@ from loglake.jobs.batch import metric_counts, read_batch_metrics, read_increment
 from loglake.jobs.batch import update_metrics_incrementally, write_batch_metrics
 from loglake.jobs.filelog import FileLog
 from loglake.jobs.maintenance import append_missing_rows, append_new_files, clean_and_append, compact_new_files
+from loglake.jobs.retention import LogArchive, anonymise_old_rows
 from loglake.operators.lake import distinct_rows
-from loglake.schemas import RECORD_SCHEMA
-from loglake.sinks.lake import SchemaMismatch, append_to_table, replace_table_contents
+from loglake.schemas import DATED_SCHEMA, RECORD_SCHEMA
+from loglake.sinks.lake import SchemaMismatch, append_to_table, replace_days, replace_table_contents
 from loglake.sinks.lines import publish_lines
 from loglake.sources.landing import read_landing, read_landing_inferred
 from loglake.sources.tables import read_lake_table
@@ -237,3 +238,69 @@ def test_small_files_fill_bins_to_the_target(spark):
         bins.setdefault(r.bin, []).append(r.size_bytes)
     assert sum(map(len, bins.values())) == len(sizes) and sorted(bins) == list(range(len(bins)))
     assert all(sum(bins[b]) >= 100 for b in sorted(bins)[:-1]) and [250] in bins.values()
+
+
+def _dated_table(spark, path, days):
+    rows = [(f"{day} 00:00:0{i}" if day else "?", "10.1.2.3", "a", day) for day in days for i in range(3)]
+    spark.createDataFrame(rows, DATED_SCHEMA).write.partitionBy("day").parquet(path)
+
+
+def _dated_rows(df):
+    return sorted(map(str, map(tuple, df.select("timestamp", "ip", "agent", "day").collect())))
+
+
+def test_replacing_days_leaves_other_days_alone(spark, scratch):
+    path = f"{scratch}/table"
+    _dated_table(spark, path, ["2026-02-01", "2026-02-02", "2026-02-03", "2026-02-04", None])
+    new = spark.createDataFrame([("2026-02-02 09:00", "x", None, "2026-02-02")] * 2, DATED_SCHEMA)
+
+    def files():
+        return {f for f in glob.glob(f"{path}/*/*.parquet") if "day=2026-02-02" not in f and "day=2026-02-03" not in f}
+
+    before, table = files(), spark.read.schema(DATED_SCHEMA).parquet(path)
+    kept = _dated_rows(table.where("day is null or day not between '2026-02-02' and '2026-02-03'"))
+    for _ in range(2):
+        replace_days(new, path, "2026-02-02", "2026-02-03", "parquet")
+        assert files() == before
+        assert _dated_rows(spark.read.schema(DATED_SCHEMA).parquet(path)) == sorted(kept + _dated_rows(new))
+
+
+@pytest.mark.parametrize("stop", ["_record", "empty_moved_days"])
+def test_a_stopped_archive_run_is_repeated_without_loss(spark, scratch, monkeypatch, stop):
+    path = f"{scratch}/live"
+    _dated_table(spark, path, ["2026-02-01", "2026-02-02", "2026-02-03", "2026-02-04", None])
+    archive = LogArchive(spark, path, f"{scratch}/archive")
+    everything = _dated_rows(archive.live())
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LogArchive, stop, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            archive.move_before("2026-02-04")
+        assert sorted(_dated_rows(archive.live()) + _dated_rows(archive.archived())) == everything
+    # A row arrives for a day that is being archived, and the next run has another limit.
+    late = spark.createDataFrame([("2026-02-01 23:00", "late", "a", "2026-02-01")], DATED_SCHEMA)
+    late.write.mode("append").partitionBy("day").parquet(path)
+    everything = sorted(everything + _dated_rows(late))
+    archive.move_before("2026-02-03")
+    assert sorted(_dated_rows(archive.live()) + _dated_rows(archive.archived())) == everything
+    assert archive.live().where("day < '2026-02-03'").count() == 0
+    assert spark.read.schema(DATED_SCHEMA).parquet(path).where("day < '2026-02-03'").count() == 0
+    archived = _dated_rows(archive.archived())
+    assert archive.move_before("2026-02-03") == 0
+    assert _dated_rows(archive.archived()) == archived
+    assert archive.move_before("2026-02-05") > 0
+    assert len(_dated_rows(archive.live())) == 3
+    assert sorted(_dated_rows(archive.live()) + _dated_rows(archive.archived())) == everything
+
+
+def test_old_addresses_are_cut_once(spark, scratch):
+    path = f"{scratch}/table"
+    rows = [("2026-02-01", "10.1.2.3", "a"), ("2026-02-09", "10.1.2.3", "a"), ("?", "2001:DB8::7", None), (None, "-", "a")]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(path)
+    expected = [("2026-02-01", "10.1.2.0", "a"), rows[1], ("?", "2001:db8:0::", None), (None, None, "a")]
+    for _ in range(2):
+        anonymise_old_rows(spark, path, "2026-02-09", "parquet")
+        assert sorted(map(str, map(tuple, spark.read.parquet(path).collect()))) == sorted(map(str, expected))

@@ -14,7 +14,7 @@ from loglake.operators.lake import copy_count_differences, rows_missing_from
 from loglake.operators.offsets import consumer_lag, count_below, offset_findings, uncommitted_batches
 from loglake.operators.ordering import with_position
 from loglake.operators.records import clean, drop_duplicates, drop_incomplete
-from loglake.operators.traffic import ip_sessions
+from loglake.operators.traffic import ip_sessions, peak_rates
 
 REC = "timestamp string, ip string, agent string"
 
@@ -193,3 +193,19 @@ def test_join_small_broadcasts_only_under_the_limit(spark):
         assert under.count() == over.count() == len(range(0, 1000, 7))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_peak_rates_slide_with_the_hits(spark):
+    draw = random.Random(4)
+    start = dt.datetime(2026, 2, 1)
+    # Made-up hits in bursts; many fall on borders of the one-minute slices, and some exactly a span apart.
+    hits = [(draw.choice(["a", "b", ""]), start + dt.timedelta(seconds=draw.choice([0, 59, 60, 61, 300]) + draw.randrange(0, 130) / 2)) for _ in range(400)]
+    rows = [*hits, (None, start), ("never", None), ("once", start)]
+    got = peak_rates(spark.createDataFrame(rows, "ip string, event_time timestamp"), 60, 60).collect()
+    expected = set()
+    for ip in ("a", "b", "", "once"):
+        times = [t for who, t in rows if who == ip]
+        rates = {t: sum(t - dt.timedelta(seconds=60) < u <= t for u in times) for t in times}
+        peak = max(rates.values())
+        expected.add((ip, len(times), peak, min(t for t in rates if rates[t] == peak)))
+    assert set(map(tuple, got)) == expected

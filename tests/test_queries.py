@@ -64,6 +64,10 @@ CASES = [
     (maintenance.preview_rows, maintenance_sql.PREVIEW_ROWS_SQL),
     (streams.source_line_stream, streams_sql.SOURCE_LINE_STREAM_SQL),
     (streams.alert_unknown_clients, streams_sql.ALERT_UNKNOWN_CLIENTS_SQL),
+    (topic.peak_request_rate_by_ip, topic_sql.PEAK_REQUEST_RATE_BY_IP_SQL),
+    (topic.browser_share_by_day, topic_sql.BROWSER_SHARE_BY_DAY_SQL),
+    (maintenance.recover_unreadable_times, topic_sql.RECOVER_UNREADABLE_TIMES_SQL),
+    (streams.serve_combined_metrics, streams_sql.SERVE_COMBINED_METRICS_SQL),
     (streams.stream_counts_by_ip, streams_sql.STREAM_COUNTS_BY_IP_SQL),
     (streams.stream_counts_by_agent, streams_sql.STREAM_COUNTS_BY_AGENT_SQL),
     (streams.stream_counts_by_day, streams_sql.STREAM_COUNTS_BY_DAY_SQL),
