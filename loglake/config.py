@@ -85,6 +85,10 @@ class LakeLayout:
     def quarantine(self) -> str:
         return self._p("quarantine")
 
+    @property
+    def client_alerts(self) -> str:
+        return self._p("alerts", "clients")
+
     def batch_metric(self, name: str) -> str:
         return self._p("metrics", "batch", name)
 

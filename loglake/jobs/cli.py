@@ -6,6 +6,11 @@
     python -m loglake.jobs.cli compact --lake /lake
     python -m loglake.jobs.cli lake-append --lake /lake --table-format delta
     python -m loglake.jobs.cli clean-append --staged /drops --table /lake/delta
+    python -m loglake.jobs.cli land-backlog --lake /lake --topic-path /export --max-offsets 1000000
+    python -m loglake.jobs.cli client-alerts --lake /lake --servers broker:9092
+    python -m loglake.jobs.cli backfill --table /lake/by_day --from-day 2026-02-23 --to-day 2026-02-25 --servers broker:9092
+    python -m loglake.jobs.cli archive --table /lake/by_day --archive /archive --before 2026-02-09
+    python -m loglake.jobs.cli anonymise --table /lake/delta --before 2026-02-09
 
 Streaming jobs run until stopped, or drain what is available with ``--once``.
 The batch jobs are meant to run every minute; each takes only what it has
@@ -20,10 +25,14 @@ from loglake.config import DEFAULT_TOPIC, LakeLayout, TopicSource
 from loglake.jobs.batch import write_batch_metrics
 from loglake.jobs.filelog import FileLog
 from loglake.jobs.maintenance import DEFAULT_TARGET_BYTES, append_new_files, clean_and_append, compact_new_files
+from loglake.jobs.retention import LogArchive, anonymise_old_rows, backfill_days
 from loglake.session import DELTA_SETTINGS, build_session, work_root
 from loglake.sources.landing import landing_catalog, read_landing
-from loglake.sources.tables import read_staged
+from loglake.sources.tables import read_lake_table, read_staged
+from loglake.sources.topic import read_topic, read_topic_stream
 from loglake.streaming import windowed as W
+from loglake.streaming.backlog import start_backlog_landing
+from loglake.streaming.dedupe import start_client_alerts
 from loglake.streaming.landing import parsed_topic_stream, start_console_preview, start_landing
 from loglake.streaming.runner import await_all
 
@@ -46,6 +55,24 @@ def land(spark, args) -> None:
     await_all(spark, queries)
 
 
+def land_backlog(spark, args) -> None:
+    """Land all that the topic holds, a limited number of messages at a time."""
+    layout = LakeLayout(args.lake, topic=args.topic)
+    landed, checkpoint = f"{layout.landing}-backlog", layout.checkpoint("land_backlog")
+    await_all(spark, [start_backlog_landing(spark, _source(args), landed, checkpoint, args.max_offsets)])
+
+
+def client_alerts(spark, args) -> None:
+    """Announce client addresses that the log table has never held."""
+    layout = LakeLayout(args.lake, topic=args.topic, table_format=args.table_format)
+    messages = read_topic_stream(spark, _source(args))
+
+    def known():
+        return read_lake_table(spark, layout.lake_table, args.table_format)
+
+    await_all(spark, [start_client_alerts(messages, known, layout.client_alerts, layout.checkpoint("client_alerts"), args.once)])
+
+
 def stream_metrics(spark, args) -> None:
     """Run the three windowed counts as concurrent streaming queries."""
     layout = LakeLayout(args.lake, topic=args.topic)
@@ -93,6 +120,22 @@ def clean_append(spark, args) -> None:
     print(f"clean_append: {cleaned.count()} rows appended")
 
 
+def backfill(spark, args) -> None:
+    """Replace a range of days in a day-partitioned log table with the topic's messages."""
+    backfill_days(read_topic(spark, _source(args)), args.table, args.from_day, args.to_day, args.table_format)
+
+
+def archive(spark, args) -> None:
+    """Move days before a limit from a day-partitioned log table to the archive."""
+    files = LogArchive(spark, args.table, args.archive).move_before(args.before)
+    print(f"archive: {files} files moved")
+
+
+def anonymise(spark, args) -> None:
+    """Cut the client addresses of old rows to their networks."""
+    anonymise_old_rows(spark, args.table, args.before, args.table_format)
+
+
 JOBS = {
     "land": land,
     "stream-metrics": stream_metrics,
@@ -100,6 +143,11 @@ JOBS = {
     "compact": compact,
     "lake-append": lake_append,
     "clean-append": clean_append,
+    "land-backlog": land_backlog,
+    "client-alerts": client_alerts,
+    "backfill": backfill,
+    "archive": archive,
+    "anonymise": anonymise,
 }
 
 
@@ -111,7 +159,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", default=DEFAULT_TOPIC)
     p.add_argument("--servers", help="Kafka bootstrap servers")
     p.add_argument("--topic-path", help="folder of messages in the Kafka column layout (instead of Kafka)")
-    p.add_argument("--max-offsets", type=int, help="most Kafka messages in one micro-batch (default: all there are)")
+    p.add_argument("--max-offsets", type=int, help="most messages in one micro-batch (default: all there are)")
     p.add_argument("--once", action="store_true", help="drain available input, then stop")
     p.add_argument("--preview", action="store_true", help="also print each landed batch (10 rows)")
     p.add_argument("--window", default="10 minutes")
@@ -120,6 +168,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--target-bytes", type=int, default=DEFAULT_TARGET_BYTES)
     p.add_argument("--staged", help="folder of staged Parquet drops")
     p.add_argument("--table", help="log table path")
+    p.add_argument("--from-day", help="first day to replace, yyyy-MM-dd")
+    p.add_argument("--to-day", help="last day to replace")
+    p.add_argument("--archive", help="archive folder")
+    p.add_argument("--before", help="the first day that counts as recent")
     p.add_argument("--master", help="Spark master (spark-submit sets it otherwise)")
     return p
 

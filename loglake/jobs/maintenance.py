@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.jobs.filelog import FileLog, new_files
@@ -87,10 +87,9 @@ def append_new_files(
     chosen = rows_of_files(rows, taken)
     n_rows = 0
     if n_files:
-        appended = Observation()
-        counted = chosen.observe(appended, F.count(F.lit(1)).alias("rows"))
-        append_to_table(counted, table_path, fmt, txn=(f"loglake-{query_name}", batch_id))
-        n_rows = appended.get["rows"]
+        append_to_table(chosen, table_path, fmt, txn=(f"loglake-{query_name}", batch_id))
+        # Counted from the files, because Delta skips an append that it has already committed.
+        n_rows = chosen.count()
         log.record(taken, query_name, batch_id)
     return RunSummary(batch_id, n_files, n_rows), chosen
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.session import work_root
-from loglake.sources.tables import check_table_format
+from loglake.sources.tables import check_table_format, is_missing_table
 
 
 class SchemaMismatch(ValueError):
@@ -24,8 +24,7 @@ def _table_schema(spark: SparkSession, path: str, fmt: str):
     try:
         return spark.read.format(fmt).load(path).schema
     except Exception as err:
-        text = str(err)
-        if "PATH_NOT_FOUND" in text or "is not a Delta table" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+        if is_missing_table(err):
             return None
         raise
 

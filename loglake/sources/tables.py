@@ -15,6 +15,12 @@ def check_table_format(fmt: str) -> str:
     return fmt
 
 
+def is_missing_table(err: Exception) -> bool:
+    """Whether a read failed because there is no table at the path."""
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "is not a Delta table" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 def read_lake_table(spark: SparkSession, path: str, fmt: str = "delta") -> DataFrame:
     """Current contents of the log table at ``path``, in format ``fmt``.
 
@@ -25,7 +31,9 @@ def read_lake_table(spark: SparkSession, path: str, fmt: str = "delta") -> DataF
     try:
         return spark.read.format(fmt).load(path).select(*RECORD_COLUMNS)
     except Exception as err:
-        raise FileNotFoundError(f"no {fmt} table at {path}: {err}") from err
+        if is_missing_table(err):
+            raise FileNotFoundError(f"no {fmt} table at {path}: {err}") from err
+        raise
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

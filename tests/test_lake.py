@@ -304,3 +304,19 @@ def test_old_addresses_are_cut_once(spark, scratch):
     for _ in range(2):
         anonymise_old_rows(spark, path, "2026-02-09", "parquet")
         assert sorted(map(str, map(tuple, spark.read.parquet(path).collect()))) == sorted(map(str, expected))
+
+
+def test_rows_are_counted_even_if_the_append_is_skipped(spark, scratch, monkeypatch):
+    """A transactional table skips an append that it has committed before."""
+    files, rows = _landing(spark)
+    monkeypatch.setattr("loglake.jobs.maintenance.append_to_table", lambda *_, **__: None)
+    summary, appended = append_new_files(rows, files, FileLog(spark, f"{scratch}/log"), f"{scratch}/table", "parquet")
+    assert summary.rows_written == appended.count() > 0
+
+
+def test_only_an_absent_table_is_reported_as_missing(spark, scratch):
+    with pytest.raises(FileNotFoundError, match="no parquet table"):
+        read_lake_table(spark, f"{scratch}/none", "parquet")
+    spark.createDataFrame([(1,)], "other int").write.parquet(f"{scratch}/other")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        read_lake_table(spark, f"{scratch}/other", "parquet")
