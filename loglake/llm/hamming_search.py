@@ -54,9 +54,11 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     codes = few.select("code").distinct()
     segments = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment("code", i).alias("value")) for i in range(SEGMENTS)]))
     index = stored(codes.select("code", segments.alias("at")).select("code", "at.*"), "code-index")
-    reachable = min(k, max(0, few.count() - 1))
     queries = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).dropna().dropDuplicates(["query_id"])
-    open_queries = stored(queries, "queries")
+    # A query that is a row has one neighbour less.
+    own = few.select(F.col("id").alias("query_id"), F.lit(1).alias("own"))
+    reachable = F.least(F.lit(k), F.lit(few.count()) - F.coalesce("own", F.lit(0))).alias("reachable")
+    open_queries = stored(queries.join(own, "query_id", "left").select("query_id", "query", reachable).where("reachable > 0"), "queries")
     best, done = None, []
     by_query = Window.partitionBy("query_id").orderBy("distance", "id")
     for radius in range(SEGMENT_BITS + 1):
@@ -80,10 +82,11 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         best = stored(found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k).drop("rank"), "nearest")
         covered = SEGMENTS * (radius + 1) - 1
         ends = best.groupBy("query_id").agg(F.count("*").alias("n"), F.max("distance").alias("last"))
-        closed = ends.where((F.col("n") >= reachable) & (F.col("last") <= covered))
+        ends = ends.join(open_queries.select("query_id", "reachable"), "query_id")
+        closed = ends.where((F.col("n") >= F.col("reachable")) & (F.col("last") <= covered)).select("query_id")
         done.append(best.join(closed, "query_id", "left_semi"))
         open_queries = stored(open_queries.join(closed, "query_id", "left_anti"), "queries")
-        if reachable == 0 or open_queries.isEmpty():
+        if open_queries.isEmpty():
             break
     result = done[0]
     for more in done[1:]:

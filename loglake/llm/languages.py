@@ -18,13 +18,16 @@ from loglake.llm.context_trees import ContextTree, common_contexts, count_contex
 
 UNDETERMINED = "und"
 MOST_CONTEXTS = 100_000
+# What one worker holds at a time.
+SLICE_BYTES = 4 << 20
+WORDS_REMEMBERED = 200_000
 
 
 def learn_languages(texts: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, ContextTree]:
     """A frozen tree for each language, from all rows whose text and language aren't null."""
 
     def contexts(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             for value in pc.unique(batch.column("lang")).to_pylist():
                 own = batch.column("text").filter(pc.equal(batch.column("lang"), value))
                 found = pc.value_counts(words(pc.utf8_lower(own))[0])
@@ -57,8 +60,8 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast([trees[x] for x in names])
 
     def identify(batches):
-        remembered = Remembered(lambda pieces: np.stack([tree.log10(pieces) for tree in shared.value], 1))
-        for batch in slices(batches):
+        remembered = Remembered(lambda pieces: np.stack([tree.log10(pieces) for tree in shared.value], 1), most=WORDS_REMEMBERED)
+        for batch in slices(batches, most=SLICE_BYTES):
             n, texts = batch.num_rows, pc.utf8_lower(batch.column("text"))
             real = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(names)
             best, share = np.zeros(n, np.int64), np.zeros(n)

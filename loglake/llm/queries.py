@@ -108,11 +108,19 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed(_table(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "n_chars", "epoch")
 
 
+#: About how many labelled texts toxicity is learnt from.
+MOST_LABELS = 500_000
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; a fifth is held out of learning."""
     documents, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id")
+    labels = labels.select("doc_id", "toxic").where(~held_out).dropna()
+    # A share of the labels by hash of the id, all if there are few: they go to the texts, which stay where they are.
+    share = MOST_LABELS / max(labels.count(), MOST_LABELS)
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+    labelled = documents.select("doc_id", "text").join(F.broadcast(labels.where(chosen)), "doc_id")
     model = toxic_passages.learn_toxicity(labelled)
     carried = {"doc_id": F.col("doc_id"), "held_out": held_out}
     scored = toxic_passages.score_toxicity(documents, model, carried)

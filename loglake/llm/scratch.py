@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,25 @@ def new_table_path(spark, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_watched: list[list[str]] = []
+
+
+@contextmanager
+def noted(paths: list[str]) -> Iterator[None]:
+    """Add the path of every table stored inside to ``paths``."""
+    _watched.append(paths)
+    try:
+        yield
+    finally:
+        _watched.remove(paths)
+
+
+def emptied(spark, paths: list[str]) -> None:
+    """Free the space of stored tables that nothing reads any more."""
+    while paths:
+        spark.range(0).write.mode("overwrite").parquet(paths.pop())
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once and read it back.
 
@@ -25,6 +46,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
+    for paths in _watched:
+        paths.append(path)
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:

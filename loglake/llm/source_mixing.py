@@ -75,12 +75,12 @@ def mix_sources(
     ``levels`` names the tree's levels from the top with the expression of
     each; null values form a node named ''.  ``weights`` gives weights by level
     and node.  The budget is ``share`` of all tokens.  Returns the columns of
-    ``docs`` with ``epoch`` (from 1), one row for each use of a document.  A
+    ``docs`` with ``epoch`` (from 1, in place of a column of that name), one row for each use of a document.  A
     leaf takes documents until its budget is reached, so it exceeds it by less
     than one document.  Documents without tokens are left out.
     """
     names = [f"_level_{i}" for i in range(len(levels))]
-    own = docs.columns
+    own = [name for name in docs.columns if name.lower() != "epoch"]
     rows = docs.select(
         F.struct(*[docs[c] for c in own]).alias("row"),
         *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)],
