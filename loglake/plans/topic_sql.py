@@ -97,8 +97,9 @@ BROWSER_SHARE_BY_DAY_SQL = (
     f"WITH a AS (SELECT strftime(et, '%Y-%m-%d') AS day, lower({_WHOLE_AGENT}) AS agent FROM {_TIMED}), "
     "b AS (SELECT day, CASE WHEN contains(agent, 'edg/') OR contains(agent, 'edge/') THEN 'Edge' "
     "WHEN contains(agent, 'chrome/') THEN 'Chrome' WHEN contains(agent, 'firefox/') THEN 'Firefox' "
-    "WHEN contains(agent, 'safari/') THEN 'Safari' ELSE 'other' END AS browser FROM a) "
-    "SELECT day, browser, count(*) AS hits, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share FROM b GROUP BY ALL"
+    "WHEN contains(agent, 'safari/') THEN 'Safari' ELSE 'other' END AS browser FROM a), "
+    "c AS (SELECT day, browser, count(*) AS hits FROM b GROUP BY day, browser) "
+    "SELECT day, browser, hits, hits / sum(hits) OVER (PARTITION BY day) AS share FROM c"
 )
 
 _BAD_TIMES = (
