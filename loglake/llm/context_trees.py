@@ -17,8 +17,7 @@ Trees are learnt by Spark from all words (``all_contexts``).  There are two ways
   byte all end with the same bytes, so bytes and contexts meet by the last ``SHALLOW + 1``
   of these; only contexts of up to ``SHALLOW`` bytes, whose number the alphabet
   bounds, are sent to every task.
-* ``common_contexts`` leaves out contexts seen less than once in ``most`` bytes, so a tree
-  has at most ``most`` entries for each depth and can be sent to every task.
+* ``ContextTree`` holds a whole tree in memory, for trees learnt from a bounded number of texts.
 """
 
 from __future__ import annotations
@@ -77,16 +76,6 @@ def all_contexts(counted: DataFrame, *tree: str) -> DataFrame:
     )
 
 
-def common_contexts(counted: DataFrame, most: int, *tree: str) -> DataFrame:
-    """``all_contexts`` without the rare ones: at most ``most`` rows for each tree and depth."""
-    summed = all_contexts(counted, *tree)
-    total = summed.where("depth = 0").groupBy(*tree).agg(F.sum("n").alias("total"))
-    total = F.broadcast(total)  # one row for each tree
-    return (summed.join(total, list(tree)) if tree else summed.crossJoin(total)).where(
-        F.col("n") * most >= F.col("total")
-    )
-
-
 def _mask(depth: Column) -> Column:
     masks = F.array(*[F.lit((1 << 8 * (k + 1)) - 1).cast("long") for k in range(DEPTH + 1)])
     return F.get(masks, depth)
@@ -131,8 +120,7 @@ class ContextTree:
 
     def log10(self, words: pa.Array) -> np.ndarray:
         """log10 probability of each word with its final space."""
-        word, depth, gram = byte_contexts(words)
-        return np.bincount(word, self.log10_bytes(depth, gram), len(words))
+        return words_log10([self], words)[:, 0]
 
     def log10_bytes(self, depth: np.ndarray, gram: np.ndarray) -> np.ndarray:
         """log10 probability of each byte in its context."""
@@ -165,8 +153,16 @@ class ContextTree:
         return out
 
 
+def words_log10(trees: list[ContextTree], words: pa.Array) -> np.ndarray:
+    """log10 probability of each word (rows) under each tree (columns); a byte's context is looked up once for all words."""
+    word, depth, gram = byte_contexts(words)
+    coded = pa.array(gram << 3 | depth).dictionary_encode()
+    kinds, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    return np.stack([np.bincount(word, tree.log10_bytes(kinds & 7, kinds >> 3)[which], len(words)) for tree in trees], 1)
+
+
 def gathered(contexts: DataFrame) -> ContextTree:
-    """The tree of a bounded table from ``common_contexts``."""
+    """The tree of a bounded table from ``all_contexts``."""
     rows = contexts.select("depth", "gram", "n").toPandas()
     return ContextTree(*(rows[c].to_numpy() for c in ("depth", "gram", "n")))
 

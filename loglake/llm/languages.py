@@ -1,7 +1,8 @@
 """Language identification by code length.
 
 One context tree for each language (``context_trees``) is learnt from labelled
-texts and then frozen.  A text belongs to the language whose tree codes all of
+texts and then frozen.  It keeps every context of at most about ``MOST_TEXTS`` texts
+of its language, which are chosen by hash.  A text belongs to the language whose tree codes all of
 its words in the fewest digits.
 """
 
@@ -14,17 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.arrow_text import Remembered, slices, words
-from loglake.llm.context_trees import ContextTree, common_contexts, count_contexts
+from loglake.llm.context_trees import ContextTree, all_contexts, count_contexts, words_log10
 
 UNDETERMINED = "und"
-MOST_CONTEXTS = 100_000
+MOST_TEXTS = 2_000
 # What one worker holds at a time.
 SLICE_BYTES = 4 << 20
 WORDS_REMEMBERED = 200_000
 
 
-def learn_languages(texts: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, ContextTree]:
-    """A frozen tree for each language, from all rows whose text and language aren't null."""
+def learn_languages(
+    texts: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id", most_texts: int = MOST_TEXTS
+) -> dict[str, ContextTree]:
+    """A frozen tree for each language, from rows whose text and language aren't null.
+
+    A language with more than ``most_texts`` of them is learnt from about that many, chosen
+    by a hash of key and text; repeated rows are chosen together.  An empty table gives no tree.
+    """
 
     def contexts(batches):
         for batch in slices(batches, most=SLICE_BYTES):
@@ -37,9 +44,13 @@ def learn_languages(texts: DataFrame, lang: str = "lang", text: str = "text") ->
                     ["lang", "depth", "gram", "n"],
                 )
 
-    labelled = texts.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    labelled = texts.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(key, text).alias("hash"))
+    labelled = labelled.dropna(subset=["lang", "text"])
+    sizes = labelled.groupBy("lang").agg((most_texts / F.count("*")).alias("share"))  # one row for each language
+    chosen = F.pmod("hash", F.lit(1_000_000)) < F.col("share") * 1_000_000
+    labelled = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text")
     counted = labelled.mapInArrow(contexts, "lang string, depth int, gram long, n long")
-    rows = common_contexts(counted, MOST_CONTEXTS, "lang").select("lang", "depth", "gram", "n").toPandas()
+    rows = all_contexts(counted, "lang").select("lang", "depth", "gram", "n").toPandas()
     return {
         value: ContextTree(*(own[c].to_numpy() for c in ("depth", "gram", "n"))) for value, own in rows.groupby("lang")
     }
@@ -60,7 +71,7 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast([trees[x] for x in names])
 
     def identify(batches):
-        remembered = Remembered(lambda pieces: np.stack([tree.log10(pieces) for tree in shared.value], 1), most=WORDS_REMEMBERED)
+        remembered = Remembered(lambda pieces: words_log10(shared.value, pieces), most=WORDS_REMEMBERED)
         for batch in slices(batches, most=SLICE_BYTES):
             n, texts = batch.num_rows, pc.utf8_lower(batch.column("text"))
             real = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(names)

@@ -10,10 +10,13 @@ Words of one language or subject lean the same way by chance, so their small
 scores would add up over a long text; each word therefore costs ``DRIFT``.  A
 linear-time scan finds all maximal segments of a text with a positive sum.
 
-A text's score is the chance that it is toxic, given the sum of its best segment.
-Logistic regression learns this from the labelled texts, each scored without its
-own share in the counts.  The passages listed are those that alone make a text more
-likely toxic than not.
+The best of many segments is large by chance in long texts.  The best sums of clean
+texts follow an extreme-value (Gumbel) distribution, whose location grows with the
+logarithm of the text's length.  It is fitted to the clean labelled texts and says how
+surprising a segment would be in a clean text of the same length.  A text's score is the
+chance that it is toxic, given the surprise of its best segment; logistic regression
+learns this last step.  All labelled texts are scored without their own share in the
+counts.  The passages listed are those that alone make a text more likely toxic than not.
 
 The model holds 16 bytes for each distinct term of the labelled texts.
 """
@@ -38,11 +41,17 @@ STEMS = (6, 5, 4)
 
 @dataclass
 class ToxicityModel:
-    """Term hashes, ascending, with the clean and toxic texts that hold each, and the regression of the best sum."""
+    """Term hashes, ascending, with the clean and toxic texts that hold each.
+
+    In a clean text of ``n`` words the best sum stays below ``s`` with probability
+    ``exp(-rate * n * exp(-decay * s))``; ``slope`` and ``offset`` turn surprise into a chance.
+    """
 
     terms: np.ndarray
     counts: np.ndarray
     toxic_share: float = 0.0
+    decay: float = 1.0
+    rate: float = 1.0
     slope: float = 0.0
     offset: float = -np.inf
 
@@ -64,9 +73,15 @@ class ToxicityModel:
             unknown[known] = False
         return scores
 
-    def chance(self, sums: np.ndarray) -> np.ndarray:
-        """How likely texts with these best sums are toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * sums + self.offset, -500, 500)))
+    def surprise(self, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Minus the logarithm of the chance that a clean text of that many words has such a best sum."""
+        excess = np.log(self.rate * np.maximum(sizes, 1)) - self.decay * sums
+        # Far out the chance is exp(excess) itself.
+        return np.where(excess < -30, -excess, -np.log(-np.expm1(-np.exp(np.clip(excess, -30, 6)))))
+
+    def chance(self, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How likely texts of that many words with these best sums are toxic."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.surprise(sums, sizes) + self.offset, -500, 500)))
 
 
 def word_terms(pieces: pa.Array) -> list[pa.Array]:
@@ -131,7 +146,10 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
 
 
 def calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
-    """Fit the chance of being toxic to the best sums of the labelled texts, in hundredths."""
+    """Fit the extreme-value distribution to the clean texts, and the chance of being toxic to all labelled ones.
+
+    Best sums are gathered in hundredths and lengths in eighths of a doubling; texts without a word don't count.
+    """
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def sums(batches):
@@ -140,17 +158,41 @@ def calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
             flat, owner = plain_words(batch.column("text"))
             coded, labels = flat.dictionary_encode(), batch.column("toxic").to_numpy()
             scores = remembered(coded.dictionary)[coded.indices.to_numpy(), labels[owner]] - DRIFT
-            best = best_sums(scores, np.bincount(owner, minlength=batch.num_rows))
-            yield pa.RecordBatch.from_arrays([pa.array(np.round(best * 100).astype(np.int64)), pa.array(labels)], ["best", "toxic"])
-
-    found = labelled.mapInArrow(sums, "best long, toxic int").groupBy("best", "toxic").count().toArrow()
-    best, toxic, n = (found.column(c).to_numpy() for c in ("best", "toxic", "count"))
-    slope, offset = logistic(best / 100, toxic, n)
+            sizes = np.bincount(owner, minlength=batch.num_rows)
+            best, spoken = best_sums(scores, sizes), sizes > 0
+            columns = (np.round(best * 100)[spoken], np.round(8 * np.log2(sizes[spoken])), labels[spoken])
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in columns], ["best", "size", "toxic"])
+
+    found = labelled.mapInArrow(sums, "best int, size int, toxic int").groupBy("best", "size", "toxic").count().toArrow()
+    best, size, toxic, n = (found.column(c).to_numpy() for c in ("best", "size", "toxic", "count"))
+    best, size, clean = best / 100, 2 ** (size / 8), toxic == 0
+    if not clean.any() or clean.all():
+        return model
+    decay, rate = extreme_values(best[clean], size[clean], n[clean])
+    model = replace(model, decay=decay, rate=rate)
+    slope, offset = logistic(model.surprise(best, size), toxic, n)
     if slope <= 0:  # the words tell nothing
         slope, offset = 0.0, float(np.log(model.toxic_share / (1 - model.toxic_share)))
     return replace(model, slope=slope, offset=offset)
 
 
+def extreme_values(best: np.ndarray, size: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Decay and rate under which best sums that occur ``n`` times in texts of ``size`` words are likeliest."""
+    mean = float((n * best).sum() / n.sum())
+
+    def weights(decay: float) -> np.ndarray:
+        return n * size * np.exp(-decay * (best - best.min()))
+
+    # The derivative of the likelihood falls with the decay, so halving finds its only root.
+    low, high = 1e-3, 1e3
+    for _ in range(60):
+        decay = float(np.sqrt(low * high))
+        w = weights(decay)
+        rising = 1 / decay - mean + float((w * best).sum() / w.sum()) > 0
+        low, high = (decay, high) if rising else (low, decay)
+    return decay, float(n.sum() / weights(decay).sum() * np.exp(decay * best.min()))
+
+
 def logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic regression of labels that occur ``n`` times, by Newton's method.
 
@@ -222,7 +264,8 @@ def significant_passages(scores: np.ndarray, model: ToxicityModel) -> list[dict]
     hits, sums = np.flatnonzero(scores > 0), np.cumsum(scores)
     between = sums[hits] - scores[hits] - np.concatenate([[0], sums[hits][:-1]])
     segments = maximal_segments(hits.tolist(), scores[hits].tolist(), between.tolist())
-    return [{"first": a, "last": b, "sum": s} for a, b, s in segments if model.slope * s + model.offset >= 0]
+    chances = model.chance(np.array([s for _, _, s in segments]), np.full(len(segments), len(scores)))
+    return [{"first": a, "last": b, "sum": s} for (a, b, s), chance in zip(segments, chances, strict=True) if chance >= 0.5]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: dict[str, Column], text: str = "text") -> DataFrame:
@@ -244,7 +287,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: dict[str, Col
             scores = remembered(coded.dictionary)[coded.indices.to_numpy()] - DRIFT
             sizes = np.bincount(owner, minlength=batch.num_rows)
             starts = np.cumsum(sizes) - sizes
-            chances = np.where(sizes > 0, model.chance(best_sums(scores, sizes)), 0)
+            chances = np.where(sizes > 0, model.chance(best_sums(scores, sizes), sizes), 0)
             passages = [[] for _ in range(batch.num_rows)]
             for row in np.flatnonzero(chances >= 0.5).tolist():
                 passages[row] = significant_passages(scores[starts[row] : starts[row] + sizes[row]], model)
