@@ -37,6 +37,9 @@ from loglake.llm.arrow_text import Remembered, slices, words
 PRIOR = 100.0
 DRIFT = 0.2
 STEMS = (6, 5, 4)
+# What one worker holds at a time.
+SLICE_BYTES = 4 << 20
+WORDS_REMEMBERED = 200_000
 
 
 @dataclass
@@ -109,7 +112,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     """
 
     def count(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             flat, rows = plain_words(batch.column("text"))
             coded = flat.dictionary_encode()
             # Terms of the distinct words; each counts once for a text, so that one text cannot speak for many.
@@ -153,8 +156,8 @@ def calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def sums(batches):
-        remembered = Remembered(lambda x: np.stack([shared.value.word_scores(x, without=i) for i in (0, 1)], 1))
-        for batch in slices(batches):
+        remembered = Remembered(lambda x: np.stack([shared.value.word_scores(x, without=i) for i in (0, 1)], 1), most=WORDS_REMEMBERED)
+        for batch in slices(batches, most=SLICE_BYTES):
             flat, owner = plain_words(batch.column("text"))
             coded, labels = flat.dictionary_encode(), batch.column("toxic").to_numpy()
             scores = remembered(coded.dictionary)[coded.indices.to_numpy(), labels[owner]] - DRIFT
@@ -280,8 +283,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: dict[str, Col
 
     def score(batches):
         model = shared.value
-        remembered = Remembered(model.word_scores)
-        for batch in slices(batches):
+        remembered = Remembered(model.word_scores, most=WORDS_REMEMBERED)
+        for batch in slices(batches, most=SLICE_BYTES):
             flat, owner = plain_words(batch.column("text"))
             coded = flat.dictionary_encode()
             scores = remembered(coded.dictionary)[coded.indices.to_numpy()] - DRIFT
