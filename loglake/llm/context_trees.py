@@ -22,6 +22,8 @@ Trees are learnt by Spark from all words (``all_contexts``).  There are two ways
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,10 +84,17 @@ def _mask(depth: Column) -> Column:
 
 
 class ContextTree:
-    """Frozen statistics of one tree, ready to code whole columns of words."""
+    """Frozen statistics of one tree, ready to code whole columns of words.
+
+    Only the counts travel to the tasks; what coding needs is derived from them at its first use.
+    """
 
     def __init__(self, depth: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        self.levels = []
+        self.counts = depth, gram, n
+
+    @cached_property
+    def levels(self) -> list[dict[str, np.ndarray]]:
+        (depth, gram, n), levels = self.counts, []
         for k in range(DEPTH + 1):
             here = np.flatnonzero(depth == k)
             here = here[np.argsort(gram[here])]
@@ -103,7 +112,7 @@ class ContextTree:
                 "escape": np.log10(kinds) - np.log10(sums + kinds),
             }
             if k and len(grams):
-                above = self.levels[-1]
+                above = levels[-1]
                 mask = (1 << 8 * k) - 1
                 parent = np.searchsorted(above["contexts"], contexts & (mask >> 8))
                 ruled_out = np.bincount(
@@ -115,8 +124,8 @@ class ContextTree:
                 # In the next shorter context, without what this one rules out.
                 level["total_above"] = np.log10(left)
                 level["escape_above"] = np.where(kinds_left > 0, np.log10(np.maximum(kinds_left, 1)) - np.log10(left), 0)
-            self.levels.append(level)
-        self.unseen = -np.log10(max(1, 256 - len(self.levels[0]["grams"])))
+            levels.append(level)
+        return levels
 
     def log10(self, words: pa.Array) -> np.ndarray:
         """log10 probability of each word with its final space."""
@@ -149,7 +158,7 @@ class ContextTree:
             else:
                 below = np.full(len(left), -1)
             left, below = np.concatenate([left, waiting]), np.concatenate([below, waiting_below])
-        out[left] += self.unseen
+        out[left] -= np.log10(max(1, 256 - len(self.levels[0]["grams"])))
         return out
 
 

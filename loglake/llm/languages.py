@@ -50,10 +50,12 @@ def learn_languages(
     chosen = F.pmod("hash", F.lit(1_000_000)) < F.col("share") * 1_000_000
     labelled = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text")
     counted = labelled.mapInArrow(contexts, "lang string, depth int, gram long, n long")
-    rows = all_contexts(counted, "lang").select("lang", "depth", "gram", "n").toPandas()
-    return {
-        value: ContextTree(*(own[c].to_numpy() for c in ("depth", "gram", "n"))) for value, own in rows.groupby("lang")
-    }
+    rows = all_contexts(counted, "lang").select("lang", "depth", "gram", "n").toArrow()
+    trees = {}
+    for value in pc.unique(rows["lang"]).to_pylist():
+        own = rows.filter(pc.equal(rows["lang"], value))
+        trees[value] = ContextTree(*(own[c].to_numpy() for c in ("depth", "gram", "n")))
+    return trees
 
 
 def identify_languages(
