@@ -2,8 +2,8 @@
 
 Each query starts the streaming job with ``trigger(availableNow)`` in a fresh
 run folder under the session's work folder, waits for it to drain the topic,
-and returns the job's output table read back with its declared schema.  The
-topic file is one input file, so it arrives as one micro-batch.
+and returns the job's output table read back with its declared schema.  All
+files of the topic table arrive in one micro-batch.
 """
 
 from __future__ import annotations

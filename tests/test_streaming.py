@@ -231,3 +231,21 @@ def test_backlog_lands_in_limited_steps(spark, scratch):
     assert [r for r in again if r[:2] in offsets] == landed
     assert [r[:2] for r in again] == sorted(offsets + later)
     assert min(r[2] for r in again if r[:2] in later) > max(r[2] for r in landed)
+
+
+def _topic_table(spark, folder, *files):
+    """A topic table stored as a folder of files; each file has ``(payload, offset)`` rows, one second apart."""
+    os.makedirs(f"{folder}/topic_records.parquet")
+    for rows in files:
+        messages = [(None, v, "logs", 0, o, T0 + dt.timedelta(seconds=o), 0) for v, o in rows]
+        spark.createDataFrame(messages, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+
+
+def test_clients_of_a_topic_in_several_files_are_announced(spark, scratch):
+    from loglake.plans.streams import alert_unknown_clients
+
+    # Made-up messages; 1.1.1.1 is known.
+    _topic_table(spark, scratch, [(b"t,1.1.1.1,x", 0), (b"t,2.2.2.2,x", 1)], [(b"t,2.2.2.2,x", 2), (b"t,3.3.3.3,x", 3)])
+    spark.createDataFrame([("t", "1.1.1.1", "x")], "timestamp string, ip string, agent string").write.parquet(f"{scratch}/lake_logs.parquet")
+    got = alert_unknown_clients(spark, scratch).select("ip", "offset").collect()
+    assert sorted(map(tuple, got)) == [("2.2.2.2", 1), ("3.3.3.3", 3)]
