@@ -37,6 +37,13 @@ def _parsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.parsed_topic_stream(spark, LakeTables(spark, tables_dir).topic_source())
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream's micro-batches wrote below ``path``; no rows if it had no micro-batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch int").parquet(path).drop("batch")
+
+
 def source_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of topic ``logs``, its seven columns unchanged, in offset order within a partition."""
     tables = LakeTables(spark, tables_dir)
@@ -143,11 +150,7 @@ def top_ips_per_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame
         q = W.start_top_per_window_query(counts, "ip", 3, f"{run}/out", f"{run}/checkpoint", available_now=True)
     drain(q)
     schema = "window_start timestamp, window_end timestamp, rank int, ip string, count bigint"
-    if not path_exists(spark, f"{run}/out"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch int").parquet(f"{run}/out").select(
-        "window_start", "window_end", "rank", "ip", "count"
-    )
+    return _written(spark, f"{run}/out", schema)
 
 
 def ip_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +172,8 @@ def dedupe_retried_messages_stream(spark: SparkSession, tables_dir: str) -> Data
     with _sized(spark, tables_dir):
         q = D.start_dedupe(stream, f"{run}/out", f"{run}/checkpoint", available_now=True)
     drain(q)
-    schema = "partition int, offset bigint, timestamp string, ip string, agent string, batch int"
-    return spark.read.schema(schema).parquet(f"{run}/out").drop("batch")
+    schema = "partition int, offset bigint, timestamp string, ip string, agent string"
+    return _written(spark, f"{run}/out", schema)
 
 
 def alert_unknown_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +184,8 @@ def alert_unknown_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     with _sized(spark, tables_dir):
         q = D.start_client_alerts(stream, lambda: tables.read("lake_logs"), f"{run}/out", f"{run}/checkpoint", available_now=True)
     drain(q)
-    schema = "ip string, arrived_at timestamp, partition int, offset bigint, batch int"
-    return spark.read.schema(schema).parquet(f"{run}/out").drop("batch")
+    schema = "ip string, arrived_at timestamp, partition int, offset bigint"
+    return _written(spark, f"{run}/out", schema)
 
 
 def land_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import threading
 import time
 from collections import defaultdict
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
@@ -94,11 +95,9 @@ def await_all(
             return
         if deadline is not None and time.monotonic() > deadline:
             raise TimeoutError(f"{len(pending)} streaming queries still running after {timeout_s}s")
-        try:
+        # Raises the failure of any query of the session; whether it is one of these is seen next round.
+        with contextlib.suppress(StreamingQueryException):
             spark.streams.awaitAnyTermination(poll_s)
-        except Exception as err:
-            _stop_all(queries)
-            raise RuntimeError(f"a streaming query failed: {err}") from err
         spark.streams.resetTerminated()
 
 

@@ -95,6 +95,20 @@ def test_fan_out_fails_when_one_query_fails(spark, scratch):
         await_all(spark, [good, bad])
 
 
+def test_failures_of_other_streams_do_not_end_a_job(spark, scratch):
+    _write_batch(spark, f"{scratch}/topic", ["2024-01-01 00:00:00,1.1.1.1,a"], 0)
+    parsed = parsed_topic_stream(spark, TopicSource(fmt="parquet", path=f"{scratch}/topic"))
+
+    def explode(batch, batch_id):
+        raise ValueError("made-up sink failure")
+
+    other = parsed.writeStream.foreachBatch(explode).trigger(availableNow=True).start()
+    with pytest.raises(Exception, match="made-up"):
+        other.awaitTermination()
+    await_all(spark, [start_landing(parsed, f"{scratch}/logs", f"{scratch}/ckpt", available_now=True)])
+    assert read_landing(spark, f"{scratch}/logs").count() == 1
+
+
 def test_source_format_is_explicit():
     with pytest.raises(ValueError):
         TopicSource(fmt="csv", path="/x")
@@ -249,3 +263,14 @@ def test_clients_of_a_topic_in_several_files_are_announced(spark, scratch):
     spark.createDataFrame([("t", "1.1.1.1", "x")], "timestamp string, ip string, agent string").write.parquet(f"{scratch}/lake_logs.parquet")
     got = alert_unknown_clients(spark, scratch).select("ip", "offset").collect()
     assert sorted(map(tuple, got)) == [("2.2.2.2", 1), ("3.3.3.3", 3)]
+
+
+def test_retries_are_dropped_from_a_topic_in_several_files_or_none(spark, scratch):
+    from loglake.plans.streams import dedupe_retried_messages_stream
+
+    # Made-up messages; the second file repeats a payload of the first.
+    _topic_table(spark, f"{scratch}/two", [(b"t,1,x", 0), (b"t,2,x", 1)], [(b"t,1,x", 2), (b"t,3,x", 3)])
+    got = dedupe_retried_messages_stream(spark, f"{scratch}/two").select("offset", "ip").collect()
+    assert sorted(map(tuple, got)) == [(0, "1"), (1, "2"), (3, "3")]
+    _topic_table(spark, f"{scratch}/none")
+    assert dedupe_retried_messages_stream(spark, f"{scratch}/none").collect() == []
