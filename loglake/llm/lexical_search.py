@@ -30,6 +30,8 @@ from loglake.llm.scratch import stored
 from loglake.llm.treap import Treap, build
 
 SHARD_BYTES = 4 << 20
+# A shard takes about as much memory as its texts; a task may read hundreds of them.
+SHARDS_TOGETHER = 2
 QUERIES_PER_BLOCK = 1000
 
 TREE = ("height", "blocks", "largest", "masks", "drops")
@@ -114,7 +116,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     ).first()
     schema = T.StructType([T.StructField("ids", T.ArrayType(texts.schema["id"].dataType))])
     schema = T.StructType(schema.fields + T.StructType.fromDDL(SHARD_COLUMNS).fields)
-    return Index(stored(texts.mapInArrow(_shards(sizes.documents, sizes.terms), schema), "word-index"), sizes.documents)
+    return Index(stored(texts.mapInArrow(_shards(sizes.documents, sizes.terms), schema), "word-index", SHARDS_TOGETHER), sizes.documents)
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

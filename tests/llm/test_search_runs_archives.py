@@ -6,8 +6,10 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ def test_search_equals_brute_force(spark, texts, monkeypatch):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, ranked(texts, items, 20)))
 
 
+def test_few_shards_are_read_together(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SHARD_BYTES", 1)
+    documents = spark.createDataFrame([(i, f"word {i}") for i in range(7)], "doc_id long, text string").coalesce(1)
+    shards = lexical_search.build_index(documents).shards
+    files = [pq.ParquetFile(urlparse(path).path).metadata for path in shards.inputFiles()]
+    assert sum(f.num_rows for f in files) == 7
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) == lexical_search.SHARDS_TOGETHER
+
+
 def test_search_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "the")], "item_id long, text string")
