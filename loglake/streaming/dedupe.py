@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.lines import decode_payload, line_field, split_line
 from loglake.operators.records import parse
-from loglake.streaming.runner import with_trigger
+from loglake.streaming.runner import state_on_disk, with_trigger
 
 PLACE = ("timestamp", "partition", "offset")
 
@@ -46,7 +46,8 @@ def start_first_messages(
         finish(new).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
     writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write)
-    return with_trigger(writer, available_now).start()
+    with state_on_disk(messages.sparkSession):
+        return with_trigger(writer, available_now).start()
 
 
 def kept_records(kept: DataFrame) -> DataFrame:

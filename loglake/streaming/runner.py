@@ -18,7 +18,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from loglake.session import path_exists
+from loglake.session import STATE_ON_DISK, path_exists
 
 
 @contextlib.contextmanager
@@ -33,6 +33,15 @@ def state_partitions(spark: SparkSession, n: int | None):
         yield
 
 
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession):
+    """Start queries inside this block with state that needn't fit the executors' heap, whatever the session's setting."""
+    with contextlib.ExitStack() as settings:
+        for key, value in STATE_ON_DISK.items():
+            settings.enter_context(_setting(spark, key, value))
+        yield
+
+
 def closing_batches(spark: SparkSession, wanted: bool):
     """Whether queries started inside write windows that close once all input is taken.
 
@@ -49,12 +58,15 @@ def _setting(spark: SparkSession, key: str, value: object):
     if not value:
         yield
         return
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None = None) -> DataStreamWriter:
