@@ -1,4 +1,4 @@
-"""Prediction by partial matching (PPM) over the bytes of words.
+"""Prediction by partial matching (PPM) over the bytes of words and texts.
 
 A context tree holds, for each context of up to ``DEPTH`` bytes, how often each
 byte followed it.  A byte is coded in the longest known context.  If it never
@@ -7,30 +7,36 @@ without the bytes that the longer one has already ruled out (symbol
 exclusion); the last resort is an even share for each byte not seen at all.
 The escape gets the weight of the number of different bytes seen (method C).
 
-Contexts start at the space before a word, and each word ends with a space, so
-a word's code length doesn't depend on its neighbours and is computed once.
-The empty word stands for the end of a text.
+Contexts reach back in one of two ways:
 
-Trees are learnt by Spark from all words (``all_contexts``).  There are two ways to use them:
+* over a whole text, across its words (``running_contexts``);
+* to the space before a word (``byte_contexts``), so that its code length doesn't depend on its
+  neighbours and is computed once.
 
-* ``spelled`` codes words under the whole tree, which stays a table.  The contexts of a
-  byte all end with the same bytes, so bytes and contexts meet by the last ``SHALLOW + 1``
-  of these; only contexts of up to ``SHALLOW`` bytes, whose number the alphabet
+Each word ends with a space.  The empty word stands for the end of a text.
+
+Trees are learnt by Spark from all contexts (``all_contexts``).  There are two ways to use them:
+
+* ``coded`` and ``spelled`` code bytes and words under the whole tree, which stays a table.  The
+  contexts of a byte all end with the same bytes, so bytes and contexts meet by the last
+  ``SHALLOW + 1`` of these; only contexts of up to ``SHALLOW`` bytes, whose number the alphabet
   bounds, are sent to every task.
 * ``ContextTree`` holds a whole tree in memory, for trees learnt from a bounded number of texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.arrow_text import text_bytes
-from loglake.llm.hash_exchange import by_bucket, joined
+from loglake.llm.hash_exchange import joined
 
 DEPTH = 5
 SHALLOW = 2
@@ -48,11 +54,25 @@ def byte_contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spaced[inner] = data
     word = np.repeat(np.arange(len(sizes)), sizes)
     depth = np.arange(len(spaced)) - np.repeat(ends - sizes, sizes) + 1
-    gram = spaced.astype(np.int64)
-    before = np.concatenate([np.full(DEPTH, 0x20, np.uint8), spaced]).astype(np.int64)
-    for k in range(1, DEPTH + 1):
-        gram |= np.where(depth >= k, before[DEPTH - k : len(before) - k] << 8 * k, 0)
-    return word, np.minimum(depth, DEPTH), gram
+    depth = np.minimum(depth, DEPTH)
+    # The eight bytes up to each one, as a number.
+    before = np.concatenate([np.full(7, 0x20, np.uint8), spaced])
+    gram = np.ndarray(len(spaced), ">i8", before, strides=(1,)).astype(np.int64)
+    gram &= ((1 << 8 * np.arange(1, DEPTH + 2)) - 1)[depth]
+    return word, depth, gram
+
+
+def running_contexts(kinds: pa.Array, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for the words of whole texts, where contexts reach back to the start of the text.
+
+    ``which`` numbers the words of all texts in ``kinds``; an empty word ends each text.
+    """
+    spelt = pc.if_else(pc.equal(kinds, ""), "", pc.binary_join_element_wise(kinds, "", " "))
+    data, offsets = text_bytes(spelt.take(pa.array(which)))
+    sizes = np.diff(offsets)
+    starts = np.append(0, offsets[:-1][sizes == 0]).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return np.repeat(np.arange(len(which)), np.maximum(sizes, 1)), *byte_contexts(texts)[1:]
 
 
 def count_contexts(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,52 +196,83 @@ def gathered(contexts: DataFrame) -> ContextTree:
     return ContextTree(*(rows[c].to_numpy() for c in ("depth", "gram", "n")))
 
 
-def spelled(words: DataFrame, contexts: DataFrame, buckets: int) -> DataFrame:
-    """``(id, log10)`` of distinct words ``(id, word)`` under all ``contexts``, a stored table of one tree."""
+def packed(keys: np.ndarray, arrays: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row ``(bucket, grams, values)`` for each bucket that the keys fall into."""
+    bucket = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    used = np.flatnonzero(np.diff(ends))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int32))]
+        + [pa.array([x[ends[b] : ends[b + 1]].tobytes() for b in used], pa.binary()) for x in (y[order] for y in arrays)],
+        ["bucket", "grams", "values"],
+    )
+
+
+def _by_ending(depth: np.ndarray, gram: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    return packed(gram >> 8 & (1 << 8 * (SHALLOW + 1)) - 1, [gram << 3 | depth, values], buckets)
+
+
+PACKED = "bucket int, grams binary, values binary"
+
+
+def _met(asked: DataFrame, contexts: DataFrame, buckets: int, result: Callable) -> DataFrame:
+    """Code the bytes of ``asked``, packed by their endings, under all ``contexts``, a stored table of one tree.
+
+    ``result`` packs the values and log10 probabilities of the bytes of one bucket.
+    """
     rows = contexts.where(F.col("depth") <= SHALLOW).select("depth", "gram", "n").toArrow()
     shallow = [rows.column(c).to_numpy() for c in ("depth", "gram", "n")]
-    shared = words.sparkSession.sparkContext.broadcast(shallow)
-
-    def packed(depth: np.ndarray, gram: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """One row for each bucket that the last context bytes fall into."""
-        ending = (gram >> 8 & (1 << 8 * (SHALLOW + 1)) - 1).astype(np.uint64)
-        bucket = ((ending * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        used = np.flatnonzero(np.diff(ends))
-        arrays = [(gram << 3 | depth)[order], values[order]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32))]
-            + [pa.array([x[ends[b] : ends[b + 1]].tobytes() for b in used], pa.binary()) for x in arrays],
-            ["bucket", "grams", "values"],
-        )
-
-    def bytes_of_words(batches):
-        for batch in batches:
-            word, depth, gram = byte_contexts(batch.column("word"))
-            yield packed(depth, gram, batch.column("id").to_numpy()[word])
+    shared = asked.sparkSession.sparkContext.broadcast(shallow)
 
     def deep_contexts(batches):
         for batch in batches:
-            yield packed(*(batch.column(c).to_numpy().astype(np.int64) for c in ("depth", "gram", "n")))
+            yield _by_ending(*(batch.column(c).to_numpy().astype(np.int64) for c in ("depth", "gram", "n")), buckets)
 
     def code(coded: pa.Table, known: pa.Table) -> pa.Table:
-        grams, ids = joined(coded, "grams", np.int64), joined(coded, "values", np.int64)
+        grams, values = joined(coded, "grams", np.int64), joined(coded, "values", np.int64)
         deep, n = joined(known, "grams", np.int64), joined(known, "values", np.int64)
         own = (deep & 7, deep >> 3, n)
         tree = ContextTree(*(np.concatenate(x) for x in zip(shared.value, own, strict=True)))
         kinds, which = np.unique(grams, return_inverse=True)
-        costs = tree.log10_bytes(kinds & 7, kinds >> 3)[which]
+        return pa.Table.from_batches([result(values, tree.log10_bytes(kinds & 7, kinds >> 3)[which])])
+
+    known = contexts.where(F.col("depth") > SHALLOW).select("depth", "gram", "n").mapInArrow(deep_contexts, PACKED)
+    return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(code, PACKED)
+
+
+def coded(asked: DataFrame, contexts: DataFrame, buckets: int) -> DataFrame:
+    """The log10 probability of each byte of ``asked``, distinct rows ``(depth, gram)``, under all ``contexts``.
+
+    Rows are ``packed`` by the number ``gram << 3 | depth``; their values are floats.
+    """
+
+    def numbered(batches):
+        for batch in batches:
+            depth, gram = (batch.column(c).to_numpy().astype(np.int64) for c in ("depth", "gram"))
+            yield _by_ending(depth, gram, gram << 3 | depth, buckets)
+
+    def result(numbers: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        return packed(numbers, [numbers, costs.astype(np.float32)], buckets)
+
+    return _met(asked.select("depth", "gram").mapInArrow(numbered, PACKED), contexts, buckets, result)
+
+
+def spelled(words: DataFrame, contexts: DataFrame, buckets: int) -> DataFrame:
+    """``(id, log10)`` of distinct words ``(id, word)`` under all ``contexts``, a stored table of one tree."""
+
+    def bytes_of_words(batches):
+        for batch in batches:
+            word, depth, gram = byte_contexts(batch.column("word"))
+            yield _by_ending(depth, gram, batch.column("id").to_numpy()[word], buckets)
+
+    def result(ids: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
         found, at = np.unique(ids, return_inverse=True)
-        sums = np.bincount(at, costs, len(found))
-        return pa.Table.from_batches(list(by_bucket(found.view(np.uint64), sums, buckets)))
+        return packed(found, [found, np.bincount(at, costs, len(found))], buckets)
 
     def add_up(table: pa.Table) -> pa.Table:
-        found, at = np.unique(joined(table, "hashes", np.int64), return_inverse=True)
-        return pa.table({"id": found, "log10": np.bincount(at, joined(table, "owners", np.float64), len(found))})
+        found, at = np.unique(joined(table, "grams", np.int64), return_inverse=True)
+        return pa.table({"id": found, "log10": np.bincount(at, joined(table, "values", np.float64), len(found))})
 
-    schema = "bucket int, grams binary, values binary"
-    coded = words.select("id", "word").mapInArrow(bytes_of_words, schema).groupBy("bucket")
-    known = contexts.where(F.col("depth") > SHALLOW).select("depth", "gram", "n").mapInArrow(deep_contexts, schema)
-    sums = coded.cogroup(known.groupBy("bucket")).applyInArrow(code, "bucket int, hashes binary, owners binary")
+    sums = _met(words.select("id", "word").mapInArrow(bytes_of_words, PACKED), contexts, buckets, result)
     return sums.groupBy("bucket").applyInArrow(add_up, "id long, log10 double")

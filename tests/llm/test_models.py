@@ -1,6 +1,7 @@
 """What language, probability and toxicity models learn, on texts that are made up for the tests."""
 
 import random
+from collections import Counter
 from math import log10
 
 import numpy as np
@@ -33,6 +34,57 @@ def test_base_scores_equal_their_formula(spark):
         assert found[key].base_score == pytest.approx(base)
 
 
+def test_words_are_likelier_after_words_they_followed(spark):
+    known = [(i, "red apple" if i % 2 else "blue stone", False) for i in range(20)]
+    asked = [(100, "red apple", True), (101, "red stone", True), (102, "blue stone", True), (103, "blue apple", True)]
+    docs = spark.createDataFrame(known + asked, "doc_id long, text string, held boolean")
+    found = {r.doc_id: r for r in text_probability.text_probabilities(docs, F.col("held")).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 1 and found[102].score > found[103].score + 1
+
+
+def test_every_byte_of_a_text_is_coded_by_partial_matching(spark, monkeypatch):
+    # Made-up texts; small parts, so that several meet the same contexts.
+    monkeypatch.setattr(text_probability, "PART_BYTES", 100)
+    monkeypatch.setattr(text_probability, "CODED_BYTES", 50)
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["ab", "abc", "Bca", "é", "cab", "x" * 9], k=draw.randrange(12))) for _ in range(40)] + ["new é qab ab", None]
+    held = [i % 4 == 0 or i >= 40 for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(zip(texts, held))], "doc_id long, text string, held boolean")
+    found = {r.doc_id: r.score for r in text_probability.text_probabilities(docs.repartition(3), F.col("held")).collect()}
+
+    def contexts(text):
+        """Each byte with all contexts before it, the longest first; a text starts after a space and ends with two."""
+        data = b" " + b"".join(w.encode() + b" " for w in (text or "").lower().split()) + b" "
+        return [(data[i], [data[i - k : i] for k in range(min(i, 5), -1, -1)]) for i in range(1, len(data))]
+
+    followed = {}
+    for text, out in zip(texts, held):
+        for byte, before in [] if out else contexts(text):
+            for context in before:
+                followed.setdefault(context, Counter())[byte] += 1
+
+    def byte_log10(byte, before):
+        total, ruled_out = 0.0, set()
+        for context in before:
+            left = {b: n for b, n in followed.get(context, {}).items() if b not in ruled_out}
+            if byte in left:
+                return total + log10(left[byte] / (sum(left.values()) + len(left)))
+            if left:
+                total += log10(len(left) / (sum(left.values()) + len(left)))
+            ruled_out |= set(left)
+        return total - log10(256 - len(ruled_out))
+
+    for i, text in enumerate(texts):
+        costs, expected, said = iter(contexts(text)), 0.0, Counter()
+        for word in [*(text or "").lower().split(), ""]:
+            spelt = sum(byte_log10(*next(costs)) for _ in range(len(word.encode()) + 1))
+            weight = text_probability.CORPUS_WEIGHT
+            expected += log10((said[word] + weight * 10**spelt) / (said.total() + weight))
+            said[word] += 1
+        assert found[i] == pytest.approx(expected), text
+
+
 def test_a_language_learns_from_a_bounded_number_of_texts(spark):
     rows = [(i, f"word{i}", "x") for i in range(2000)] + [(i, "ab", "y") for i in range(5)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
